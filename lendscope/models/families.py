@@ -64,8 +64,8 @@ class Family:
 
 def _logistic(settings: Settings, facts: TrainingFacts) -> Estimator:
     """MLlib averages the losses where ``c`` multiplies their sum, hence the total weight in the penalty."""
-    penalty = 1 / (settings["c"] * facts.total_weight)
-    return LogisticRegression(regParam=penalty, standardization=False, maxIter=MAX_ITERATIONS, tol=settings["tolerance"])
+    penalty, tolerance = 1 / (settings["c"] * facts.total_weight), settings["tolerance"]
+    return LogisticRegression(regParam=penalty, standardization=False, maxIter=MAX_ITERATIONS, tol=tolerance)
 
 
 def _forest(settings: Settings, facts: TrainingFacts) -> Estimator:

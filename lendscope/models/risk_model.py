@@ -39,7 +39,8 @@ class RiskModel:
 
     def score(self, applicants: DataFrame) -> DataFrame:
         """The id and default probability of each applicant, from the columns the model was trained on."""
-        return self.score_features(self.cleaner.apply(applicants).select(CLIENT, self.design.features().alias(FEATURES)))
+        cleaned = self.cleaner.apply(applicants)
+        return self.score_features(cleaned.select(CLIENT, self.design.features().alias(FEATURES)))
 
     def score_features(self, rows: DataFrame) -> DataFrame:
         """Replace the ``features`` of encoded rows by their default probability."""
@@ -59,9 +60,9 @@ class RiskModel:
 
     def first_trees(self, spark: SparkSession, count: int) -> RiskModel:
         """The boosted model as it stood after ``count`` trees, which is what fitting that many would give."""
-        fitted, head = self.classifier._java_obj, spark._jvm.java.util.Arrays.copyOf
+        fitted = self.classifier._java_obj
         construct = getattr(spark._jvm, "org.apache.spark.ml.classification.GBTClassificationModel")
-        shorter = construct(fitted.uid(), head(fitted.trees(), count), head(fitted.treeWeights(), count))
+        shorter = construct(fitted.uid(), fitted.trees()[:count], fitted.treeWeights()[:count])
         return replace(self, settings={**self.settings, TREES: count}, classifier=GBTClassificationModel(shorter))
 
     def save(self, store: Store, name: str = "model") -> None:

@@ -17,8 +17,8 @@ class Choice:
 
     options: Sequence
 
-    def draw(self, random: Random, best: Any = None) -> Any:
-        """Any option, whatever did best so far."""
+    def draw(self, random: Random) -> Any:
+        """Any of the options."""
         return random.choice(self.options)
 
 
@@ -30,8 +30,8 @@ class Interval:
     high: float
     log: bool = False
 
-    def draw(self, random: Random, best: float | None = None) -> float:
-        """Any value of the interval, whatever did best so far."""
+    def draw(self, random: Random) -> float:
+        """Any value of the interval."""
         if self.log:
             return math.exp(random.uniform(math.log(self.low), math.log(self.high)))
         return random.uniform(self.low, self.high)
@@ -39,23 +39,26 @@ class Interval:
 
 @dataclass(frozen=True)
 class Size:
-    """A whole number that the cost of a fit grows with, such as the depth or the number of trees.
-
-    Every level of every boosted tree is a pass over the training rows. So, as in frugal optimisation (Wu,
-    Wang and Huang, 2021), a search starts with small models and grows them only as far as the scores reward
-    it: candidates reach up to twice the size of the best so far.
-    """
+    """A whole number that the cost of a fit grows with, such as the depth or the number of trees."""
 
     low: int
     high: int
 
-    def within_reach(self, best: int | None = None) -> range:
-        """The sizes worth trying next."""
-        return range(self.low, min(2 * (best or self.low), self.high) + 1)
+    @property
+    def options(self) -> range:
+        """All sizes, both bounds included."""
+        return range(self.low, self.high + 1)
+
+    def draw(self, random: Random) -> int:
+        """Any of the sizes."""
+        return random.choice(self.options)
+
+    def one_step_beyond(self, proven: int | None) -> Size:
+        """The sizes worth trying once ``proven`` has paid off.
 
-    def draw(self, random: Random, best: int | None = None) -> int:
-        """Any size within reach."""
-        return random.choice(self.within_reach(best))
+        The first step goes half as far again as the least size, and three steps reach seven times it.
+        """
+        return Size(self.low, min(math.ceil(3 * ((proven or self.low) - self.low / 2)), self.high))
 
 
 Dimension = Choice | Interval | Size

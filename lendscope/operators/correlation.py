@@ -22,6 +22,8 @@ cloudpickle.register_pickle_by_value(comoments)
 
 # Correlations that agree to this many places are tied, so that rounding noise does not decide a ranking.
 _RANKING_PLACES = 9
+# A column whose deviation is at most this share of its mean is constant. Means of equal values differ so.
+_ROUNDING_NOISE = 1e-13
 
 
 def pairwise_correlations(df: DataFrame, names: Sequence[str]) -> DataFrame:
@@ -59,7 +61,11 @@ def _correlate(arrays: DataFrame, symmetric: bool) -> DataFrame:
         between = f"sum(n * d{a} * d{b}) - try_divide(sum(n * d{a}) * sum(n * d{b}), sum(n))"
         return F.expr(f"sum({a}{b}) + ({between})")
 
-    ratio = F.try_divide(spread("x", "y"), F.sqrt(spread("x", "x")) * F.sqrt(spread("y", "y")))
+    def length(side: str) -> Column:
+        noise = F.expr(f"sum(n * mean_{side} * mean_{side})") * _ROUNDING_NOISE**2
+        return F.when(spread(side, side) > noise, F.sqrt(spread(side, side)))
+
+    ratio = F.try_divide(spread("x", "y"), length("x") * length("y"))
     merged = (
         parts.withColumns(offsets)
         .groupBy("x", "y")

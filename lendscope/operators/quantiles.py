@@ -58,7 +58,7 @@ def select_ranks(
         ranks_of: Gives the zero-based ranks wanted in a series of a given size.
         rank_error: Accept a value whose rank is off by this share of the size, which saves passes.
     """
-    logarithm = F.log(F.abs("value")) - _BELOW_ANY_LOG
+    logarithm = F.log(F.abs(F.col("value").cast("double"))) - _BELOW_ANY_LOG
     cell = F.zeroifnull(F.signum("value") * F.rint(logarithm * _CELLS_PER_LOG_UNIT))
     cells = _count_cells(values.withColumnRenamed("series", "parent"), cell)
     found = {series: Selection(int(table["n"].sum()), {}) for series, table in cells.items()}

@@ -107,8 +107,8 @@ def _joined_codes(df: DataFrame, names: Sequence[str]) -> tuple[DataFrame, DataF
         codes = {row.level: row.code for row in frequent if row.column_name == name}
         known = F.get(constant_array(codes.values(), "int"), level_position(name, list(codes)) - 1)
         salt = F.when(column(name).isNull() | known.isNotNull(), F.hash(*map(column, df.columns))).otherwise(0)
-        lookup = levels.where(F.col("column_name") == name).select("level", "_salt", "code").toDF(name, "_salt", "_code")
-        joined = coded.withColumn("_salt", salt).join(lookup, [name, "_salt"], "left")
+        lookup = levels.where(F.col("column_name") == name).select("level", "_salt", "code")
+        joined = coded.withColumn("_salt", salt).join(lookup.toDF(name, "_salt", "_code"), [name, "_salt"], "left")
         coded = joined.withColumn(name, F.coalesce(known, "_code")).select(*map(column, df.columns))
     return coded, levels.select("column_name", "code", "level")
 

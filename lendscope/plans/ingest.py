@@ -10,12 +10,12 @@ from pyspark.sql import functions as F
 from lendscope.operators.keys import union_tagged
 from lendscope.operators.summaries import control_totals
 from lendscope.runtime import cached, concurrent_map
-from lendscope.sources.csv_files import find_csv, read_csv, write_csv
+from lendscope.sources.csv_files import find_csv, write_csv
 from lendscope.sources.csv_lines import OK, infer_file_schemas, parse_lines
 from lendscope.sources.filesystem import join_path
 from lendscope.sources.schemas import CLIENT, DELIVERED_APPLICATION, SOURCE_TABLES
 from lendscope.sources.store import Store
-from lendscope.sources.tables import order_column_of, read_table, read_tables
+from lendscope.sources.tables import read_csv_table, read_table, read_tables
 
 
 def load_csv_folder(
@@ -28,8 +28,8 @@ def load_csv_folder(
 ) -> dict[str, DataFrame]:
     """Store each ``<table>.csv`` of a folder as a typed table. The store then serves as a ``data_dir``.
 
-    ``columns`` gives each table's names and types; without it they are inferred. Every file and header is
-    checked before any table is replaced.
+    ``columns`` gives each table's names and types; without it, all columns are loaded and the types of
+    unfamiliar ones are inferred. Every file and header is checked before any table is replaced.
     """
     paths = {table: find_csv(spark, csv_dir, table) for table in tables}
     absent = [f"{table}.csv" for table, path in paths.items() if path is None]
@@ -37,8 +37,7 @@ def load_csv_folder(
         raise FileNotFoundError(f"{csv_dir} lacks {', '.join(absent)}.")
 
     def open_table(table: str) -> tuple[str, DataFrame]:
-        declared = columns[table] if columns else None
-        return table, read_csv(spark, paths[table], declared, order_column=order_column_of(table), multiline=multiline)
+        return table, read_csv_table(spark, paths[table], table, columns[table] if columns else None, multiline)
 
     return store.write_all(dict(concurrent_map(spark, open_table, tables)))
 

@@ -36,6 +36,7 @@ def read_csv(
     path: str,
     columns: Mapping[str, str] | None = None,
     *,
+    known_types: Mapping[str, str] | None = None,
     order_column: str | None = None,
     multiline: bool = False,
 ) -> DataFrame:
@@ -43,7 +44,8 @@ def read_csv(
 
     Args:
         columns: Names and types to read. A column that the header lacks, or a field that is not of its
-            type, is an error. Without it, every column is read and the types cost one more pass.
+            type, is an error. Without it, every column of the header is read.
+        known_types: Without ``columns``, the types that need no inference. Any others cost one more pass.
         order_column: A column to hold each row's place in the files, unless they have it already.
         multiline: Whether quoted text may hold line breaks. Spark cannot split such files, so leave it off
             for a few very large ones.
@@ -60,7 +62,8 @@ def read_csv(
     if absent:
         raise ValueError(f"{path} lacks the column(s) {', '.join(absent)}.")
     text = written.select(*(field.alias(name) for name, field in fields.items()))
-    return text.select(*(_typed(name, kind) for name, kind in (columns or _infer_columns(text)).items()))
+    types = columns or _complete_types(text, known_types or {})
+    return text.select(*(_typed(name, kind) for name, kind in types.items()))
 
 
 def _typed(name: str, data_type: str) -> Column:
@@ -68,13 +71,19 @@ def _typed(name: str, data_type: str) -> Column:
     if data_type == "string":
         return field
     complaint = F.raise_error(F.concat(F.lit(f"Column {name} holds a field that is no {data_type}: "), field))
-    return F.when(field.isNotNull(), F.coalesce(field.try_cast(data_type), complaint)).alias(name)
-
-
-def _infer_columns(text: DataFrame) -> dict[str, str]:
-    fields = text.select(F.posexplode(F.array(*map(column, text.columns))).alias("position", "field"))
-    types = dict(fields.groupBy("position").agg(inferred_type(F.col("field"))).collect())
-    return {name: types.get(position, "string") for position, name in enumerate(text.columns)}
+    # Tools without nullable integers write a whole number as 7.0 if its column has gaps.
+    whole = F.regexp_replace(field, r"(?<=[0-9])\.0*\z", "")
+    value = F.coalesce(field.try_cast(data_type), whole.try_cast(data_type), complaint)
+    return F.when(field.isNotNull(), value).alias(name)
+
+
+def _complete_types(text: DataFrame, known: Mapping[str, str]) -> dict[str, str]:
+    types, unknown = dict(known), [name for name in text.columns if name not in known]
+    if unknown:
+        fields = text.select(F.posexplode(F.array(*map(column, unknown))).alias("position", "field"))
+        inferred = fields.groupBy("position").agg(inferred_type(F.col("field")))
+        types |= {unknown[position]: kind for position, kind in inferred.collect()}
+    return {name: types.get(name, "string") for name in text.columns}
 
 
 def _numbered(rows: DataFrame, name: str) -> DataFrame:

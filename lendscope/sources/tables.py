@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,9 +14,13 @@ from lendscope.sources.schemas import COLUMNS, ROW_ORDER
 from lendscope.sources.store import Store
 
 
-def order_column_of(table: str) -> str | None:
-    """The column that holds the file order, for the tables in which that order matters."""
-    return ROW_ORDER if ROW_ORDER in COLUMNS.get(table, ()) else None
+def read_csv_table(
+    spark: SparkSession, path: str, table: str, columns: Mapping[str, str] | None = None, multiline: bool = False
+) -> DataFrame:
+    """One of the lender's tables from CSV, with its standard types and, where it matters, its file order."""
+    standard = COLUMNS.get(table, {})
+    order_column = ROW_ORDER if ROW_ORDER in standard else None
+    return read_csv(spark, path, columns, known_types=standard, order_column=order_column, multiline=multiline)
 
 
 def read_raw(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -28,7 +32,7 @@ def read_raw(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     csv = find_csv(spark, data_dir, table)
     if csv is None:
         raise FileNotFoundError(f"{data_dir} holds no table {table}, neither as Parquet nor as CSV.")
-    return read_csv(spark, csv, order_column=order_column_of(table))
+    return read_csv_table(spark, csv, table)
 
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
