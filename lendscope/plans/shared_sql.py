@@ -115,7 +115,7 @@ def indicators(source: str, columns: Iterable[str], keys: str) -> str:
     cells = stack(source, {name: f"coalesce({name}, 'nan')" for name in columns}, "column_name", "VARCHAR")
     return f"""(
     SELECT {keys}, column_name || '_' || level AS feature, (v = level)::DOUBLE AS v
-    FROM {cells} JOIN (SELECT DISTINCT column_name, v AS level FROM {cells}) USING (column_name))"""
+    FROM {cells} JOIN (SELECT DISTINCT column_name, unnest([v, 'nan']) AS level FROM {cells}) USING (column_name))"""
 
 
 def packed(long_features: str, key: str, columns: Iterable[str]) -> str:
