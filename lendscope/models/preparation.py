@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from itertools import zip_longest
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
@@ -11,9 +12,10 @@ from pyspark.sql import functions as F
 
 from lendscope.functions.columns import constant_array
 from lendscope.models.examples import FEATURES
-from lendscope.operators.design import CATEGORY, Design
-from lendscope.operators.scaling import Scale, learn_scales
+from lendscope.operators.design import CATEGORY, NUMBER, Design
+from lendscope.operators.scaling import Scale, filled_scale, learn_medians
 from lendscope.operators.series import SeriesSet
+from lendscope.runtime import concurrently
 
 VECTOR = "vector"
 # Trees consider this many quantile bins of a number, or more if a category has more levels.
@@ -32,8 +34,13 @@ class Standardiser:
 
     @classmethod
     def learn(cls, rows: DataFrame, design: Design, n_rows: int) -> Standardiser:
-        """Learn from ``n_rows`` training rows."""
-        return cls(learn_scales(_entries(rows, design), n_rows))
+        """Learn from ``n_rows`` training rows. The indicators follow the numbers and need no medians."""
+        moments, medians = concurrently(
+            rows.sparkSession,
+            _leading_entries(rows, design).moments,
+            lambda: learn_medians(_leading_entries(rows, design.only(NUMBER))),
+        )
+        return cls([filled_scale(*learned, n_rows) for learned in zip_longest(moments, medians, fillvalue=0.0)])
 
     @classmethod
     def from_document(cls, document: Mapping) -> Standardiser:
@@ -72,7 +79,7 @@ class GapMarker:
     def learn(cls, rows: DataFrame, design: Design, n_rows: int) -> GapMarker:
         """Learn from ``n_rows`` training rows."""
         arities = [max(len(p.levels) + 1, 2) if p.kind == CATEGORY else 0 for p in design.predictors]
-        gaps = (n_rows - moments.n for moments in _entries(rows, design).moments())
+        gaps = (n_rows - moments.n for moments in _leading_entries(rows, design).moments())
         return cls(arities, [at for at, n_gaps in enumerate(gaps) if 0 < n_gaps < n_rows / TREE_BINS])
 
     @classmethod
@@ -103,5 +110,5 @@ class GapMarker:
 Preparation = Standardiser | GapMarker
 
 
-def _entries(rows: DataFrame, design: Design) -> SeriesSet:
-    return SeriesSet.of_array(rows, F.col(FEATURES), [{"feature": name} for name in design.names])
+def _leading_entries(rows: DataFrame, design: Design) -> SeriesSet:
+    return SeriesSet.of_array(rows, F.slice(FEATURES, 1, len(design)), [{"feature": name} for name in design.names])

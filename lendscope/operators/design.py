@@ -10,7 +10,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendscope.functions.columns import constant_array, double_array, numeric_columns
+from lendscope.functions.columns import column, constant_array, double_array, numeric_columns
 from lendscope.operators.vocabulary import Vocabulary, indicator_name, level_position
 from lendscope.operators.wide import WideTable
 from lendscope.runtime import small_table
@@ -110,11 +110,9 @@ def _category_block(run: Sequence[Predictor]) -> Column:
 
 
 def _indicator_block(run: Sequence[Predictor]) -> Column:
-    """Slide a window along zeros with a single 1: one expression per column, however many levels it has."""
-    width = len(run)
-    ruler = constant_array([0] * (width - 1) + [1] + [0] * width, "double")
-    position = level_position(run[0].source, [predictor.levels[0] for predictor in run])
-    return F.slice(ruler, width + 1 - position, width)
+    """One small expression per column, however many levels it has."""
+    levels = constant_array((predictor.levels[0] for predictor in run), "string")
+    return F.transform(levels, lambda level: level.eqNullSafe(column(run[0].source)).cast("double"))
 
 
 _BLOCKS = {NUMBER: _number_block, CATEGORY: _category_block, INDICATOR: _indicator_block}

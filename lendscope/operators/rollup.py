@@ -16,11 +16,12 @@ from lendscope.functions.names import unique_names
 from lendscope.operators.vocabulary import indicator_name, level_position
 from lendscope.operators.wide import WideTable
 
-# All but size skip nulls. A sum without values is 0, and last is the last value that is not null.
+# All but size skip nulls. A sum without values is 0, and last is the last value that is not null. The mean is
+# spelt out so that it shares its running total with the sum.
 _STATISTICS = {
     "min": "min({value})",
     "max": "max({value})",
-    "mean": "avg({value})",
+    "mean": "try_divide(sum(double({value})), count({value}))",
     "std": "stddev_samp({value})",
     "sum": "coalesce(sum({value}), 0)",
     "size": "count(1)",

@@ -7,7 +7,7 @@ the sample deviation. These statistics are exact and use the population deviatio
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -39,7 +39,7 @@ def learn_scales(series: SeriesSet, n_rows: int) -> list[Scale]:
     """
     spark = series.values.sparkSession
     moments, medians = concurrently(spark, series.moments, lambda: learn_medians(series))
-    return [_filled_scale(present, median, n_rows) for present, median in zip(moments, medians)]
+    return [filled_scale(present, median, n_rows) for present, median in zip(moments, medians)]
 
 
 def fill_columns(df: DataFrame, medians: Mapping[str, float | None]) -> DataFrame:
@@ -53,17 +53,14 @@ def standardise_columns(df: DataFrame, scales: Mapping[str, Scale]) -> DataFrame
     def scaled(name: str, scale: Scale) -> str:
         if scale.median is None:
             return "double(NULL)"
-        median, mean, deviation = _literals(scale)
+        median, mean, deviation = (f"double('{number!r}')" for number in scale)
         return f"(coalesce(nanvl({quote(name)}, NULL), {median}) - {mean}) / {deviation}"
 
     return as_doubles(df, scales).withColumns({name: F.expr(scaled(name, x)) for name, x in scales.items()})
 
 
-def _literals(numbers: Sequence[float]) -> list[str]:
-    return [f"double('{number!r}')" for number in numbers]
-
-
-def _filled_scale(present: Moments, median: float | None, n_rows: int) -> Scale:
+def filled_scale(present: Moments, median: float | None, n_rows: int) -> Scale:
+    """The scale of a column of ``n_rows`` rows, from the moments and the median of its present values."""
     if not present.n:
         return Scale()
     if present.low == present.high:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import DataFrame
@@ -9,8 +10,11 @@ from pyspark.sql import functions as F
 
 from lendscope.functions.arithmetic import percent
 from lendscope.functions.columns import column, constant_array, quote
+from lendscope.operators.frequencies import value_counts
+from lendscope.operators.keys import union_all
 from lendscope.operators.quantiles import QUARTILES, quantiles
 from lendscope.operators.series import SeriesSet, per_series
+from lendscope.runtime import small_table
 
 # A value is an outlier if it lies more than this many interquartile ranges beyond a quartile.
 FENCE_DISTANCE = 1.5
@@ -46,21 +50,17 @@ def empty_columns(df: DataFrame) -> list[str]:
 
 
 def distinct_counts(df: DataFrame, names: Collection[str]) -> DataFrame:
-    """The exact number of distinct non-null values of each named column, in one shuffle.
+    """The exact number of distinct non-null values of each named column.
 
-    Values are stacked into one slot per type, so none is cast and the shuffled rows stay narrow.
+    Columns are stacked by type, so that no value is cast and each column is read once.
     """
-    kinds = {name: kind for name, kind in df.dtypes if name in names}
-    slots = sorted(set(kinds.values()))
-
-    def entry(position: int, name: str) -> str:
-        fields = (quote(name) if slot == kinds[name] else f"CAST(NULL AS {slot})" for slot in slots)
-        return f"struct({position} AS position, {', '.join(f'{x} AS slot{i}' for i, x in enumerate(fields))})"
-
-    stacked = df.selectExpr(f"inline(array({', '.join(entry(*pair) for pair in enumerate(kinds))}))")
-    present = " OR ".join(f"slot{i} IS NOT NULL" for i in range(len(slots)))
-    counted = stacked.distinct().groupBy("position").agg(F.count_if(F.expr(present)).alias("n_distinct"))
-    return counted.select(F.get(constant_array(kinds, "string"), "position").alias("column_name"), "n_distinct")
+    by_type = defaultdict(list)
+    for name, kind in df.dtypes:
+        if name in names:
+            by_type[kind].append(name)
+    found = [value_counts(df, alike).select("column_name", F.lit(1).alias("n")) for alike in by_type.values()]
+    zeros = small_table(df.sparkSession, [(c, 0) for c in df.columns if c in names], "column_name string, n int")
+    return union_all([*found, zeros]).groupBy("column_name").agg(F.sum("n").alias("n_distinct"))
 
 
 def control_totals(df: DataFrame) -> DataFrame:
@@ -80,19 +80,25 @@ def control_totals(df: DataFrame) -> DataFrame:
     figures = F.expr(f"array({', '.join(totals(*pair) for pair in df.dtypes)})")
     by_name = df.agg(F.map_from_arrays(constant_array(df.columns, "string"), figures).alias("totals"))
     listed = by_name.select(F.explode("totals").alias("column_name", "totals")).select("column_name", "totals.*")
-    return listed.join(distinct_counts(df, df.columns), "column_name", "left").fillna({"n_distinct": 0})
+    return listed.join(distinct_counts(df, df.columns), "column_name")
 
 
-def approx_distinct_counts(df: DataFrame, names: Sequence[str], relative_error: float = 0.01) -> DataFrame:
-    """Row and null counts and a HyperLogLog++ estimate of distinct values, for columns of one type."""
-    stacked = df.select(F.posexplode(F.array(*map(column, names))).alias("position", "value"))
-    counted = stacked.groupBy("position").agg(
-        F.count("*").alias("n_rows"),
-        F.count_if(F.col("value").isNull()).alias("n_missing"),
-        F.approx_count_distinct("value", relative_error).alias("approx_distinct"),
-    )
-    name = F.get(constant_array(names, "string"), "position")
-    return counted.select(name.alias("column_name"), "n_rows", "n_missing", "approx_distinct")
+def approx_distinct_counts(df: DataFrame, names: Sequence[str], log2_sketch_size: int = 14) -> DataFrame:
+    """Exact row and null counts of each named column, and an estimate of its distinct values.
+
+    The theta sketch keeps the least hashes, so the estimate does not depend on the order or repetition of rows.
+    It is exact up to the sketch size; beyond, its standard error is one over the root of that size.
+    """
+    figures = [
+        F.struct(
+            F.lit(name).alias("column_name"),
+            F.count("*").alias("n_rows"),
+            F.count_if(column(name).isNull()).alias("n_missing"),
+            F.theta_sketch_estimate(F.theta_sketch_agg(column(name), log2_sketch_size)).alias("approx_distinct"),
+        )
+        for name in names
+    ]
+    return df.agg(F.array(*figures).alias("columns")).select(F.inline("columns"))
 
 
 def describe(series: SeriesSet, probabilities: Mapping[str, float] = QUARTILES) -> DataFrame:

@@ -51,8 +51,11 @@ def build_bureau_features(credits: DataFrame, balances: DataFrame) -> WideTable:
     )
 
 
-def known_credit_months(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep the monthly bureau reports whose credit the bureau table knows."""
+def drop_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep the monthly bureau reports whose credit the bureau table knows.
+
+    Should one credit hold very many reports, adaptive execution splits its side of the join.
+    """
     credits, balances = read_tables(spark, data_dir, BUREAU_TABLES).values()
     return without_orphans(balances, credits, CREDIT)
 

@@ -2,7 +2,7 @@
 
 from lendscope.plans.shared_sql import STATISTICS, indicators, numbers, packed, stack, strings, table
 
-KNOWN_CREDIT_MONTHS = "SELECT * FROM bureau_balance WHERE sk_id_bureau IN (SELECT sk_id_bureau FROM bureau)"
+DROP_ORPHANS = "SELECT * FROM bureau_balance WHERE sk_id_bureau IN (SELECT sk_id_bureau FROM bureau)"
 
 BUREAU_CREDIT_COLUMNS = f"""
     SELECT sk_id_bureau, sk_id_curr, amt_credit_sum_debt / nullif(amt_credit_sum + 1, 0) AS debt_credit_ratio,
@@ -13,10 +13,10 @@ BUREAU_CREDIT_COLUMNS = f"""
 _SPANS = f"""(
     SELECT sk_id_bureau, min(months_balance) AS bb_months_balance_min, max(months_balance) AS bb_months_balance_max,
         count(*) AS bb_months_balance_size
-    FROM ({KNOWN_CREDIT_MONTHS}) GROUP BY ALL)"""
+    FROM ({DROP_ORPHANS}) GROUP BY ALL)"""
 
 _STATUS_MIX = f"""(
-    WITH months AS ({KNOWN_CREDIT_MONTHS}),
+    WITH months AS ({DROP_ORPHANS}),
     marked AS (
         SELECT sk_id_bureau, level, (status IS NOT DISTINCT FROM level)::DOUBLE AS hit
         FROM (SELECT *, unnest((SELECT list(DISTINCT status) FROM months)) AS level FROM months)

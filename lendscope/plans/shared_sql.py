@@ -96,7 +96,7 @@ def correlation(x: str, y: str) -> str:
 
 def rounded_percent(part: str, whole: str) -> str:
     """A percentage rounded half to even. In hundredths, an exact half is a double without error."""
-    return f"round_even(10000 * {part} / {whole}, 0) / 100"
+    return f"round_even(10000 * {part} / nullif({whole}, 0), 0) / 100"
 
 
 def gaps(name: str) -> str:
@@ -106,7 +106,8 @@ def gaps(name: str) -> str:
         for place, (column, kind) in enumerate(COLUMNS[name].items(), start=1)
     )
     return f"""(
-    SELECT '{name}' AS table_name, {len(COLUMNS[name])} AS n_columns, *, 100 * n_missing / n_rows AS missing_percent
+    SELECT '{name}' AS table_name, {len(COLUMNS[name])} AS n_columns, *,
+        100 * n_missing / nullif(n_rows, 0) AS missing_percent
     FROM (SELECT count(*) AS n_rows, unnest([{", ".join(entries)}], recursive := true) FROM {table(name)}))"""
 
 

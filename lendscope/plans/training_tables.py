@@ -14,7 +14,7 @@ from lendscope.operators.frequencies import label_shares
 from lendscope.operators.keys import union_tagged
 from lendscope.operators.scaling import fill_columns, learn_medians, learn_scales, standardise_columns
 from lendscope.operators.series import SeriesSet
-from lendscope.operators.summaries import SPARSE_SHARE, sparse_columns
+from lendscope.operators.summaries import SPARSE_SHARE, empty_columns, sparse_columns
 from lendscope.operators.vocabulary import Vocabulary, category_codes, null_level_to_null
 from lendscope.operators.wide import WideTable
 from lendscope.plans.features import build_feature_table
@@ -36,6 +36,18 @@ def write_training_table(store: Store, table: WideTable, design: Design) -> Data
     return stored["training_table"]
 
 
+def drop_sparse_columns(spark: SparkSession, data_dir: str, threshold: float = SPARSE_SHARE) -> DataFrame:
+    """Give the applications without the columns that are mostly missing."""
+    return without_sparse_columns(read_table(spark, data_dir, "application_train"), threshold)
+
+
+def drop_empty_columns(spark: SparkSession, data_dir: str, table: str = "previous_application") -> DataFrame:
+    """Give the numeric columns of a table that hold any value, which is what correlations and models can use."""
+    rows = read_table(spark, data_dir, table)
+    numbers = rows.select(*map(column, numeric_columns(rows)))
+    return numbers.drop(*empty_columns(numbers))
+
+
 def training_table_one_hot(
     spark: SparkSession,
     data_dir: str,

@@ -44,7 +44,8 @@ ENCODE_NEW_APPLICANTS = f"""
 
 _FILLED = f"""(
     SELECT dataset, sk_id_curr, column_name,
-        coalesce(v, median(v) FILTER (dataset = 'train') OVER (PARTITION BY column_name)) AS v
+        median(v) FILTER (dataset = 'train') OVER (PARTITION BY column_name) AS middle,
+        if(middle IS NULL, NULL, coalesce(v, middle)) AS v
     FROM (
         SELECT 'train' AS dataset, sk_id_curr, column_name, v FROM {stack(TRAIN, _NUMBERS, "column_name")}
         UNION ALL

@@ -18,6 +18,11 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 
+def runs_locally(spark: SparkSession) -> bool:
+    """Whether the whole session runs on this machine."""
+    return spark.sparkContext.master.startswith("local")
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach, named by ``spark.checkpoint.dir``.
 
@@ -26,7 +31,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
-        if not context.master.startswith("local"):
+        if not runs_locally(spark):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
         folder = tempfile.mkdtemp(prefix="lendscope-")
     if context.getCheckpointDir() is None:
@@ -55,11 +60,15 @@ def concurrent_map(
 ) -> list[Result]:
     """Submit independent Spark actions together, so that one's idle tail is filled by the others.
 
-    Results keep the order of ``items``. The actions inherit the caller's job group and tags.
+    Results keep the order of ``items``. The actions inherit the caller's job group and tags. If one fails,
+    those that have not begun are dropped.
     """
     with ThreadPoolExecutor(max_workers=limit) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
-        return [future.result() for future in futures]
+        try:
+            return [future.result() for future in futures]
+        finally:
+            pool.shutdown(cancel_futures=True)
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:

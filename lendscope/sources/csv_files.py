@@ -52,42 +52,44 @@ def read_csv(
     """
     reader = spark.read.options(**_DIALECT, multiLine=multiline, enforceSchema=False, mode="FAILFAST")
     written = reader.csv(path)
-    header = {name.lower(): name for name in written.columns}
-    fields = {name: missing_to_null(column(spelling)) for name, spelling in header.items()}
-    if order_column and order_column not in header:
+    if order_column and order_column not in map(str.lower, written.columns):
         written = _numbered(written, order_column)
-        fields = {order_column: column(order_column).cast("string"), **fields}
+    text = written.toDF(*map(str.lower, written.columns))
 
-    absent = [name for name in columns or () if name not in fields]
+    absent = [name for name in columns or () if name not in text.columns]
     if absent:
         raise ValueError(f"{path} lacks the column(s) {', '.join(absent)}.")
-    text = written.select(*(field.alias(name) for name, field in fields.items()))
     types = columns or _complete_types(text, known_types or {})
-    return text.select(*(_typed(name, kind) for name, kind in types.items()))
+    return text.select(*(_typed(name, kind).alias(name) for name, kind in types.items()))
 
 
 def _typed(name: str, data_type: str) -> Column:
     field = column(name)
     if data_type == "string":
-        return field
-    complaint = F.raise_error(F.concat(F.lit(f"Column {name} holds a field that is no {data_type}: "), field))
-    # Tools without nullable integers write a whole number as 7.0 if its column has gaps.
-    whole = F.regexp_replace(field, r"(?<=[0-9])\.0*\z", "")
-    value = F.coalesce(field.try_cast(data_type), whole.try_cast(data_type), complaint)
-    return F.when(field.isNotNull(), value).alias(name)
+        return missing_to_null(field)
+
+    def second_attempt(text: Column) -> Column:
+        """Tools without nullable integers write a whole number as 7.0 if its column has gaps."""
+        whole = F.regexp_replace(text, r"(?<=[0-9])\.0*\z", "").try_cast(data_type)
+        complaint = F.raise_error(F.concat(F.lit(f"Column {name} holds a field that is no {data_type}: "), text))
+        return F.when(missing_to_null(text).isNotNull(), F.coalesce(whole, complaint))
+
+    plain = F.nanvl(field.try_cast(data_type), F.lit(None)) if data_type == "double" else field.try_cast(data_type)
+    # As a lambda, the rare path stays out of the generated code, which would grow too long for the JIT compiler.
+    return F.when(field.isNotNull(), F.coalesce(plain, F.transform(F.array(field), second_attempt)[0]))
 
 
 def _complete_types(text: DataFrame, known: Mapping[str, str]) -> dict[str, str]:
     types, unknown = dict(known), [name for name in text.columns if name not in known]
     if unknown:
         fields = text.select(F.posexplode(F.array(*map(column, unknown))).alias("position", "field"))
-        inferred = fields.groupBy("position").agg(inferred_type(F.col("field")))
+        inferred = fields.groupBy("position").agg(inferred_type(missing_to_null(F.col("field"))))
         types |= {unknown[position]: kind for position, kind in inferred.collect()}
     return {name: types.get(name, "string") for name in text.columns}
 
 
 def _numbered(rows: DataFrame, name: str) -> DataFrame:
-    """Number freshly scanned rows from 1 in file order, without sorting them.
+    """Put a field in front of freshly scanned rows that numbers them from 1 in file order, without a sort.
 
     Rows keep their order inside a split, so only the table of splits has to be put in order.
     """
@@ -102,4 +104,4 @@ def _numbered(rows: DataFrame, name: str) -> DataFrame:
     splits = located.groupBy(*split).agg(F.count("*").alias("_rows"), F.max("_serial").alias("_last"))
     shift = F.sum("_rows").over(Window.orderBy(*split)) - F.col("_last")
     shifted = located.join(splits.select(*split, shift.alias("_shift")), split)
-    return shifted.select(*map(column, rows.columns), (F.col("_serial") + F.col("_shift")).alias(name))
+    return shifted.select(F.expr("string(_serial + _shift)").alias(name), *map(column, rows.columns))

@@ -25,7 +25,7 @@ def parse_lines(lines: DataFrame, columns: Mapping[str, str], key: str) -> DataF
     ``bad_number``, ``no_key`` and ``ok``. The typed columns are null unless it is ``ok``.
     """
     fields = F.col("_fields")
-    texts = {name: missing_to_null(F.get(fields, position)) for position, name in enumerate(columns)}
+    texts = {name: F.get(fields, position) for position, name in enumerate(columns)}
     unreadable = reduce(or_, (text.isNotNull() & column(name).isNull() for name, text in texts.items()))
     status = (
         F.when(F.coalesce("line_text", F.lit("")) == "", "blank")
@@ -37,7 +37,7 @@ def parse_lines(lines: DataFrame, columns: Mapping[str, str], key: str) -> DataF
     accepted = F.col("status") == OK
     return (
         lines.where(F.col("line_no") > 1)
-        .withColumn("_fields", split_fields(F.col("line_text")))
+        .withColumn("_fields", F.transform(split_fields(F.col("line_text")), missing_to_null))
         .withColumns({name: parse_field(texts[name], kind) for name, kind in columns.items()})
         .withColumn("status", status)
         .select(*lines.columns, "status", *(F.when(accepted, column(name)).alias(name) for name in columns))

@@ -5,7 +5,7 @@ Each job reads the files that have arrived in ``arrivals_dir``, or else replays
 reads only new files. The formulas are those of the batch jobs.
 
 Histories carry no clock time and no row is too late, so the rollups have no watermark and keep a state of
-fixed size per key. On a cluster, use the RocksDB state store, which holds that state outside the heap.
+fixed size per key. On a cluster that state lives in RocksDB, outside the heap.
 """
 
 from __future__ import annotations

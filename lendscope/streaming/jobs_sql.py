@@ -2,7 +2,7 @@
 
 from lendscope.plans.applications_sql import cleaned, derived
 from lendscope.plans.behaviour_sql import HIGH_UTILIZATION_RATE
-from lendscope.plans.bureau_sql import KNOWN_CREDIT_MONTHS
+from lendscope.plans.bureau_sql import DROP_ORPHANS
 from lendscope.plans.previous_loans_sql import INSTALLMENTS_ROLLUP, POS_ROLLUP
 from lendscope.plans.shared_sql import table
 
@@ -16,7 +16,7 @@ STREAM_BUREAU_BALANCE_ROLLUP = f"""
     SELECT DISTINCT sk_id_bureau, status, count(*) OVER (PARTITION BY sk_id_bureau, status) AS status_sum,
         status_sum / count(*) OVER credit AS status_mean, min(months_balance) OVER credit AS bb_months_balance_min,
         max(months_balance) OVER credit AS bb_months_balance_max, count(*) OVER credit AS bb_months_balance_size
-    FROM ({KNOWN_CREDIT_MONTHS})
+    FROM ({DROP_ORPHANS})
     WINDOW credit AS (PARTITION BY sk_id_bureau)
     QUALIFY status IS NOT NULL"""
 

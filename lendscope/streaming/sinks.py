@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from lendscope.runtime import runs_locally
 from lendscope.sources.store import Store
 
 _CHANGES, _SNAPSHOT, _BATCH = "changes", "snapshot", "_batch"
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 @dataclass(frozen=True)
@@ -81,13 +85,30 @@ def append_available(rows: DataFrame, store: Store, name: str) -> DataFrame:
 
 
 def _run(writer: DataStreamWriter, store: Store, name: str) -> None:
-    query = writer.option("checkpointLocation", store.path("progress", name)).trigger(availableNow=True).start()
+    with _state_on_disk(store.spark):
+        query = writer.option("checkpointLocation", store.path("progress", name)).trigger(availableNow=True).start()
     try:
         query.awaitTermination()
     finally:
         query.stop()
 
 
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Start a stream with RocksDB state, unless the session names a state store or runs on one machine.
+
+    Spark's default keeps every key on the heap, which is quicker but only while they all fit.
+    """
+    if runs_locally(spark) or spark.conf.get(_STATE_STORE, None):
+        yield
+        return
+    spark.conf.set(_STATE_STORE, _ROCKSDB)
+    try:
+        yield
+    finally:
+        spark.conf.unset(_STATE_STORE)
+
+
 def _entry(batch_id: int, kind: str) -> str:
     """Names sort by batch, and a batch's snapshot after its changes."""
     return f"{batch_id:012d}-{kind}"

@@ -5,6 +5,7 @@ import math
 import numpy as np
 import pytest
 
+from lendscope.operators.summaries import approx_distinct_counts
 from lendscope.plans.applications import approx_income_cap
 from lendscope.plans.associations import approx_feature_auc
 from lendscope.plans.counts import approx_distinct_keys
@@ -54,6 +55,13 @@ def test_distinct_keys(spark, data_dir):
         assert row.approx_distinct == pytest.approx(keys.nunique(), rel=0.05, abs=2)
 
 
+def test_the_distinct_estimate_ignores_order_and_repetition(spark):
+    keys = spark.range(0, 100_000, numPartitions=1)
+    layouts = (keys, keys.orderBy(-keys.id).coalesce(1), keys.union(keys).repartition(7))
+    (estimate,) = {approx_distinct_counts(df, ["id"]).first().approx_distinct for df in layouts}
+    assert estimate == pytest.approx(100_000, rel=0.03)
+
+
 def test_density_curves(spark, data_dir):
     payments, cards, pos = (read_pandas(data_dir, name) for name in HISTORY_TABLES[3:])
     early = payments.days_instalment - payments.days_entry_payment

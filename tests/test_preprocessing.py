@@ -10,7 +10,8 @@ from lendscope.operators.series import SeriesSet
 from lendscope.operators.vocabulary import TooManyLevels, Vocabulary, category_codes
 from lendscope.operators.wide import WideTable
 from lendscope.plans.applications import APPLICATION_CLEANING
-from tests.support import assert_same_table
+from lendscope.plans.training_tables import drop_empty_columns, drop_sparse_columns
+from tests.support import assert_same_table, read_pandas
 
 NAN = float("nan")
 
@@ -39,6 +40,16 @@ def test_cleaning_without_any_applicable_rule(spark):
     assert cleaner.audit(df).collect() == []
 
 
+def test_sparse_and_empty_columns_are_dropped(spark, awkward_dir):
+    applications = read_pandas(awkward_dir, "application_train")
+    earlier = read_pandas(awkward_dir, "previous_application").select_dtypes("number")
+    for job, expected in (
+        (drop_sparse_columns, applications.loc[:, applications.count() * 2 >= len(applications)]),
+        (drop_empty_columns, earlier.dropna(axis=1, how="all")),
+    ):
+        assert job(spark, awkward_dir).toPandas().count().equals(expected.count())
+
+
 def test_one_hot_layout_with_unseen_and_missing_levels(spark):
     schema = "id long, k string, x double"
     training = WideTable(spark.createDataFrame([(1, "b", 0.5), (2, "a", None), (3, "B", 1.0)], schema))

@@ -8,7 +8,7 @@ from pyspark.errors import StreamingQueryException
 
 from lendscope.models.risk_model import RiskModel
 from lendscope.sources.tables import read_table
-from lendscope.streaming import jobs, jobs_sql
+from lendscope.streaming import jobs, jobs_sql, sinks
 from lendscope.streaming.sinks import KeyedTable
 from tests.datasets import write_parts
 from tests.support import assert_same_table, run_sql
@@ -49,6 +49,14 @@ def test_a_batch_that_was_stored_but_not_committed_counts_once(spark, tiny_dir,
     assert_same_table(result, run_sql(jobs_sql.STREAM_INSTALLMENTS_ROLLUP, tiny_dir))
 
 
+def test_on_a_cluster_the_state_is_kept_in_rocksdb(spark, tiny_dir, store, monkeypatch):
+    monkeypatch.setattr(sinks, "runs_locally", lambda spark: False)
+    result = jobs.stream_high_utilization_rate(spark, tiny_dir, store.root)
+    assert_same_table(result, run_sql(jobs_sql.STREAM_HIGH_UTILIZATION_RATE, tiny_dir))
+    assert "RocksDBStateStoreProvider" in Path(store.path("progress", "clients", "offsets", "0")).read_text()
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
+
+
 def test_snapshots_keep_every_key_and_bound_the_files_that_are_read(spark, store):
     table, expected = KeyedTable(store, ["key"], snapshot_every=3), {}
     for batch in range(7):
