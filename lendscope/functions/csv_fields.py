@@ -1,4 +1,4 @@
-"""Expressions that split a CSV line and judge its fields.
+"""Expressions that split a CSV line and assess its fields.
 
 ``from_csv`` reads an unclosed quote as text and takes ``1d`` or ``Infinity`` for numbers, so it cannot tell
 which delivered lines are sound. These expressions can.

@@ -7,10 +7,13 @@ import zlib
 from collections import Counter
 from collections.abc import Iterable
 
+# Runs of characters that may not stand in a column name.
+_UNSAFE = re.compile(r"[^A-Za-z0-9_]+")
+
 
 def clean_name(name: str) -> str:
     """Replace each run of anything but ASCII letters, digits and ``_`` by one ``_``, and trim ``_``."""
-    return "_".join(re.split(r"\W+", name, flags=re.ASCII)).strip("_")
+    return _UNSAFE.sub("_", name).strip("_")
 
 
 def unique_names(names: Iterable[str], reserved: Iterable[str] = ()) -> dict[str, str]:

@@ -8,6 +8,7 @@ from typing import TypeVar
 
 from pyspark.sql import DataFrame
 
+from lendscope.functions.columns import nan_to_null
 from lendscope.models.examples import Examples, Split
 from lendscope.models.families import Encoding, Family
 from lendscope.operators.sampling import SEED, TEST_SHARE
@@ -38,7 +39,7 @@ class Applicants:
             lambda: Vocabulary.learn(applications),
             lambda: Split.draw(applications, test_share, n_folds, seed),
         )
-        return cls(WideTable(applications), vocabulary, split)
+        return cls(WideTable(nan_to_null(applications)), vocabulary, split)
 
     def with_table(self, table: WideTable) -> Applicants:
         """The same applicants and split with columns dropped or numeric features added.

@@ -59,7 +59,7 @@ class Examples:
         """
         parts = (part.alias(name) for name, part in split.columns.items())
         rows = applicants.select(CLIENT, LABEL, *parts, design.features().alias(FEATURES))
-        n_tasks = _task_count(applicants.sparkSession, split.n_rows * len(design))
+        n_tasks = _task_count(applicants.sparkSession, split.n_rows * len(design), split.n_folds)
         return cls(checkpoint(rows.repartition(n_tasks, CLIENT).sortWithinPartitions(CLIENT)), design)
 
     def fingerprint(self) -> str:
@@ -68,6 +68,7 @@ class Examples:
         return self.rows.agg(F.hex(F.zeroifnull(F.bit_xor(content)))).first()[0].lower()
 
 
-def _task_count(spark: SparkSession, n_cells: int) -> int:
-    worthwhile = min(n_cells // _LEAST_CELLS_PER_TASK, spark.sparkContext.defaultParallelism)
-    return max(worthwhile, math.ceil(n_cells / _MOST_CELLS_PER_TASK), 1)
+def _task_count(spark: SparkSession, n_cells: int, n_folds: int | None) -> int:
+    """A search fits all folds of at least two candidates at a time, so each fit needs only its share of cores."""
+    cores = spark.sparkContext.defaultParallelism // (2 * n_folds if n_folds else 1)
+    return max(min(n_cells // _LEAST_CELLS_PER_TASK, cores), math.ceil(n_cells / _MOST_CELLS_PER_TASK), 1)

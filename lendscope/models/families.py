@@ -109,7 +109,7 @@ def _least_rows_per_leaf(settings: Settings) -> int:
 _BALANCED = Choice((False, True))
 _LEARNING_RATE = Interval(0.01, 0.3, log=True)
 _SAMPLED_SHARE = Interval(0.6, 1.0)
-_ROWS_PER_SPLIT = Choice(range(2, 21))
+_ROWS_PER_SPLIT = Choice.between(2, 20)
 _WEIGHTED_SPACE = {
     TREES: Size(50, 300),
     "max_depth": Size(2, 10),
@@ -139,7 +139,7 @@ RANDOM_FOREST = Family(
         TREES: Size(50, 300),
         "max_depth": Size(3, 20),
         "min_samples_split": _ROWS_PER_SPLIT,
-        "min_samples_leaf": Choice(range(1, 11)),
+        "min_samples_leaf": Choice.between(1, 10),
         "balanced": _BALANCED,
     },
 )
@@ -166,7 +166,7 @@ LEAF_BUDGET_BOOSTING = Family(
     _boosting,
     GBTClassificationModel,
     defaults={**_WEIGHTED_DEFAULTS, "num_leaves": 31},
-    space={**_WEIGHTED_SPACE, "max_depth": Size(2, 15), "num_leaves": Choice(range(20, 151))},
+    space={**_WEIGHTED_SPACE, "max_depth": Size(2, 15), "num_leaves": Choice.between(20, 150)},
 )
 
 FAMILIES = {

@@ -17,6 +17,11 @@ class Choice:
 
     options: Sequence
 
+    @classmethod
+    def between(cls, low: int, high: int) -> Choice:
+        """The whole numbers from ``low`` to ``high``, both included."""
+        return cls(range(low, high + 1))
+
     def draw(self, random: Random) -> Any:
         """Any of the options."""
         return random.choice(self.options)

@@ -82,7 +82,7 @@ class HoldoutResult(NamedTuple):
 
     @classmethod
     def measure(cls, scores: DataFrame) -> HoldoutResult:
-        """Judge rows of label, ``is_test`` and probability."""
+        """Assess rows of label, ``is_test`` and probability."""
         parts = exact_auc(scores, LABEL, PROBABILITY, by=[IS_TEST]).collect()
         sizes = {part[IS_TEST]: part.n_positive + part.n_negative for part in parts}
         aucs = {part[IS_TEST]: part.auc for part in parts}

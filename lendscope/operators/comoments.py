@@ -19,12 +19,15 @@ _CANCELLATION = 1e-5
 
 
 def partition_comoments(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Reduce batches of two ``array<double>`` columns to one row per pair of their positions."""
+    """Reduce batches of two ``array<double>`` columns to one row per pair of their positions.
+
+    A single column is paired with itself.
+    """
     total = None
     for batch in batches:
         if batch.num_rows:
-            x, y = (c.flatten().to_numpy(zero_copy_only=False).reshape(batch.num_rows, -1) for c in batch.columns)
-            moments = _comoments(x, y)
+            sides = [c.flatten().to_numpy(zero_copy_only=False).reshape(batch.num_rows, -1) for c in batch.columns]
+            moments = _comoments(sides[0], sides[-1])
             total = moments if total is None else _merge(total, moments)
     if total is not None:
         columns = [*np.indices(total.shape[1:]), *total]
@@ -34,11 +37,11 @@ def partition_comoments(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Record
 def _comoments(x: np.ndarray, y: np.ndarray, refine: bool = True) -> np.ndarray:
     """``FIELDS`` for every column of ``x`` with every column of ``y``, over the rows where both are present."""
     (has_x, origin_x, dx), (has_y, origin_y, dy) = _deviations(x), _deviations(y)
-    n = _cross(has_x, has_y)
-    offset_x, offset_y = _cross(dx, has_y) / np.maximum(n, 1), _cross(has_x, dy) / np.maximum(n, 1)
-    squares_x, squares_y = _cross(dx * dx, has_y), _cross(has_x, dy * dy)
+    n = has_x.T @ has_y
+    offset_x, offset_y = dx.T @ has_y / np.maximum(n, 1), has_x.T @ dy / np.maximum(n, 1)
+    squares_x, squares_y = (dx * dx).T @ has_y, has_x.T @ (dy * dy)
     xx, yy = squares_x - n * offset_x**2, squares_y - n * offset_y**2
-    xy = _cross(dx, dy) - n * offset_x * offset_y
+    xy = dx.T @ dy - n * offset_x * offset_y
     moments = np.stack([n, origin_x[:, None] + offset_x, origin_y + offset_y, xx, yy, xy]) * (n > 0)
     if refine:
         for i, j in np.argwhere((xx < _CANCELLATION * squares_x) | (yy < _CANCELLATION * squares_y)):
@@ -54,10 +57,6 @@ def _deviations(values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]
     return present.astype(float), origin, np.where(present, values - origin, 0.0)
 
 
-def _cross(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    return left.T @ right
-
-
 def _merge(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     """The moments of two sets of rows together (Chan, Golub and LeVeque, 1979)."""
     n = first[0] + second[0]

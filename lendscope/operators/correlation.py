@@ -32,15 +32,16 @@ def pairwise_correlations(df: DataFrame, names: Sequence[str]) -> DataFrame:
     Columns without any value are left out. A correlation is null if either column is constant on the rows
     that the two share.
     """
-    pairs = _correlate(df.select(double_array(names).alias("x"), double_array(names).alias("y")), symmetric=True)
-    return pairs.select(
+    x_filled, y_filled = (F.max("n_pairs").over(Window.partitionBy(side)) > 0 for side in ("x", "y"))
+    pairs = _correlate(df.select(double_array(names).alias("x"))).withColumn("filled", x_filled & y_filled)
+    return pairs.where("filled AND x <= y").select(
         _name_at("x", names).alias("feature_1"), _name_at("y", names).alias("feature_2"), "n_pairs", "correlation"
     )
 
 
 def label_correlations(df: DataFrame, features: Column, names: Sequence[str], label: str) -> DataFrame:
     """The correlation of ``label`` with each entry of the array ``features``, whose entries are ``names``."""
-    pairs = _correlate(df.select(features.alias("x"), double_array([label]).alias("y")), symmetric=False)
+    pairs = _correlate(df.select(features.alias("x"), double_array([label]).alias("y")))
     return pairs.select(_name_at("x", names).alias("feature"), "n_pairs", "correlation")
 
 
@@ -50,7 +51,8 @@ def strongest(correlations: DataFrame, count: int, tie_breakers: Sequence[str])
     return top_rows(correlations.dropna(subset="correlation"), [strength.desc(), *tie_breakers], count)
 
 
-def _correlate(arrays: DataFrame, symmetric: bool) -> DataFrame:
+def _correlate(arrays: DataFrame) -> DataFrame:
+    """Merge the tasks' moments: the spreads within tasks, plus the spread of their means around one of them."""
     parts = arrays.mapInArrow(comoments.partition_comoments, comoments.SCHEMA)
     pair = Window.partitionBy("x", "y")
     offsets = {
@@ -66,16 +68,12 @@ def _correlate(arrays: DataFrame, symmetric: bool) -> DataFrame:
         return F.when(spread(side, side) > noise, F.sqrt(spread(side, side)))
 
     ratio = F.try_divide(spread("x", "y"), length("x") * length("y"))
-    merged = (
+    return (
         parts.withColumns(offsets)
         .groupBy("x", "y")
         .agg(F.sum("n").cast("bigint").alias("n_pairs"), ratio.alias("ratio"))
         .withColumn("correlation", F.when(F.abs("ratio") > 1, F.signum("ratio")).otherwise(F.col("ratio")))
     )
-    if not symmetric:
-        return merged
-    filled = [F.max("n_pairs").over(Window.partitionBy(side)) > 0 for side in ("x", "y")]
-    return merged.withColumn("filled", filled[0] & filled[1]).where("filled AND x <= y")
 
 
 def _name_at(position: str, names: Sequence[str]) -> Column:

@@ -22,7 +22,7 @@ def rank_within(
 
     A window over the group would sort it in one task. Instead the rows are cut into ordered ranges, numbered
     within their range, and moved up by the sizes of the ranges before it. ``total_of`` names a column whose
-    sum over the group is appended as ``total``.
+    sum over the group is appended as ``total``. The columns ``by`` must not be null.
     """
     # Range bounds come from a sample. The checkpoint lets both uses below see the same ones.
     ranged = checkpoint(df.repartitionByRange(*by, *order).withColumn("_range", F.spark_partition_id()))

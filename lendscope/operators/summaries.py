@@ -20,6 +20,8 @@ from lendscope.runtime import small_table
 FENCE_DISTANCE = 1.5
 # A column is sparse if more than this share of its values is missing.
 SPARSE_SHARE = 0.5
+# The tasks' sketches are merged in this many groups first, so that no one task has to read them all.
+_SKETCH_MERGERS = 256
 
 
 def column_gaps(df: DataFrame) -> DataFrame:
@@ -89,16 +91,23 @@ def approx_distinct_counts(df: DataFrame, names: Sequence[str], log2_sketch_size
     The theta sketch keeps the least hashes, so the estimate does not depend on the order or repetition of rows.
     It is exact up to the sketch size; beyond, its standard error is one over the root of that size.
     """
+    sketches = (F.theta_sketch_agg(column(name), log2_sketch_size) for name in names)
+    parts = df.groupBy(F.spark_partition_id() % _SKETCH_MERGERS).agg(
+        F.count("*").alias("n_rows"),
+        F.array(*(F.count_if(column(name).isNull()) for name in names)).alias("gaps"),
+        F.array(*sketches).alias("sketches"),
+    )
     figures = [
         F.struct(
             F.lit(name).alias("column_name"),
-            F.count("*").alias("n_rows"),
-            F.count_if(column(name).isNull()).alias("n_missing"),
-            F.theta_sketch_estimate(F.theta_sketch_agg(column(name), log2_sketch_size)).alias("approx_distinct"),
+            F.zeroifnull(F.sum("n_rows")).alias("n_rows"),
+            F.zeroifnull(F.sum(F.get("gaps", at))).alias("n_missing"),
+            F.theta_union_agg(F.get("sketches", at), log2_sketch_size).alias("sketch"),
         )
-        for name in names
+        for at, name in enumerate(names)
     ]
-    return df.agg(F.array(*figures).alias("columns")).select(F.inline("columns"))
+    merged = parts.agg(F.array(*figures).alias("columns")).select(F.inline("columns"))
+    return merged.withColumn("approx_distinct", F.theta_sketch_estimate("sketch")).drop("sketch")
 
 
 def describe(series: SeriesSet, probabilities: Mapping[str, float] = QUARTILES) -> DataFrame:

@@ -1,4 +1,4 @@
-"""How columns go with each other and with default: correlations, and single columns judged as risk scores."""
+"""How columns go with each other and with default: correlations, and single columns assessed as risk scores."""
 
 from __future__ import annotations
 

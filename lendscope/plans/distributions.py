@@ -119,7 +119,7 @@ def cleaning_box_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def employment_box_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the years in the current job of defaulters and repayers by box-plot figures."""
     applications = read_table(spark, data_dir, "application_train")
-    # Whole days are judged exactly against the fences; years would be rounded first.
+    # Whole days are compared exactly with the fences; years would be rounded first.
     days = SeriesSet.of_measures_by_class(applications, {"days": credit.days_in_job()}, "measure", LABEL)
     years = ((F.col(name) / credit.DAYS_PER_YEAR).alias(name) for name in _BOX_FIGURES)
     return box_summary(days).select(LABEL, "n", *years, "n_outliers")

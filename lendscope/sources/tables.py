@@ -23,10 +23,15 @@ def read_csv_table(
     return read_csv(spark, path, columns, known_types=standard, order_column=order_column, multiline=multiline)
 
 
+def find_parquet(spark: SparkSession, data_dir: str, table: str) -> str | None:
+    """The path of ``<table>.parquet``, or else of the table as a load job stored it."""
+    path = join_path(data_dir, f"{table}.parquet")
+    return path if exists(spark, path) else Store(spark, data_dir).find(table)
+
+
 def read_raw(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """The table as it is stored: ``<table>.parquet``, a table written by a load job, or ``<table>.csv``."""
-    parquet = join_path(data_dir, f"{table}.parquet")
-    stored = parquet if exists(spark, parquet) else Store(spark, data_dir).find(table)
+    """The table as it is stored, in Parquet or else as ``<table>.csv``."""
+    stored = find_parquet(spark, data_dir, table)
     if stored:
         return spark.read.parquet(stored)
     csv = find_csv(spark, data_dir, table)

@@ -4,12 +4,12 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from lendscope.functions.columns import nan_to_null
 from lendscope.sources.filesystem import list_names
 from lendscope.sources.store import Store
-from lendscope.sources.tables import read_raw
+from lendscope.sources.tables import find_parquet, read_raw
 
 # A backlog of files is worked off in about this many batches, so that a stop loses only part of the work.
 BATCHES = 3
@@ -24,16 +24,24 @@ def read_arrivals(store: Store, data_dir: str, table: str, arrivals_dir: str | N
     """
     spark = store.spark
     stored = read_raw(spark, data_dir, table)
-    folder = str(arrivals_dir or _replay(store, stored))
-    backlog = sum(not name.startswith(("_", ".")) for name in list_names(spark, folder))
-    files_per_batch = min(max(backlog // BATCHES, 1), _MOST_FILES_PER_BATCH)
+    folder = str(arrivals_dir or _replay(store, stored, find_parquet(spark, data_dir, table)))
+    files_per_batch = min(max(_count_files(spark, folder) // BATCHES, 1), _MOST_FILES_PER_BATCH)
     reader = spark.readStream.schema(stored.schema).option("maxFilesPerTrigger", files_per_batch)
     return nan_to_null(reader.parquet(folder))
 
 
-def _replay(store: Store, rows: DataFrame) -> str:
-    """Deliver the rows as several files, once: a resumed stream would count a second delivery again."""
+def _replay(store: Store, rows: DataFrame, source: str | None) -> str:
+    """A folder that holds the rows as several files: their ``source`` if it does, and otherwise a copy.
+
+    The copy is made once, because a resumed stream would count a second one again.
+    """
     if store.find("arrivals") is None:
+        if source and _count_files(store.spark, source) >= BATCHES:
+            return source
         with store.new_version("arrivals") as folder:
             rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / BATCHES)).parquet(folder)
     return store.latest("arrivals")
+
+
+def _count_files(spark: SparkSession, folder: str) -> int:
+    return sum(name.endswith(".parquet") for name in list_names(spark, folder))
