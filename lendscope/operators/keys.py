@@ -8,15 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-
-def union_all(frames: Sequence[DataFrame]) -> DataFrame:
-    """The rows of all ``frames``, matched by column name."""
-    return reduce(DataFrame.unionByName, frames)
-
-
-def union_tagged(frames: Mapping[str, DataFrame], tag: str) -> DataFrame:
-    """The rows of all ``frames``, with the name of each row's frame in a first column ``tag``."""
-    return union_all([df.select(F.lit(name).alias(tag), "*") for name, df in frames.items()])
+from lendscope.operators.unions import union_all
 
 
 def without_orphans(child: DataFrame, parent: DataFrame, key: str) -> DataFrame:

@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from lendscope.functions.arithmetic import percent
 from lendscope.functions.columns import column, constant_array, quote
 from lendscope.operators.frequencies import value_counts
-from lendscope.operators.keys import union_all
 from lendscope.operators.quantiles import QUARTILES, quantiles
 from lendscope.operators.series import SeriesSet, per_series
+from lendscope.operators.unions import union_all
 from lendscope.runtime import small_table
 
 # A value is an outlier if it lies more than this many interquartile ranges beyond a quartile.

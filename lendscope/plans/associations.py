@@ -12,7 +12,7 @@ from lendscope.functions.columns import column, numeric_columns
 from lendscope.operators.auc import approx_auc, exact_auc, stack_scores
 from lendscope.operators.correlation import label_correlations, pairwise_correlations, strongest
 from lendscope.operators.design import Design
-from lendscope.operators.keys import union_tagged
+from lendscope.operators.unions import union_tagged
 from lendscope.operators.vocabulary import Vocabulary
 from lendscope.operators.wide import WideTable
 from lendscope.plans.applications import APPLICATION_CLEANING

@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from lendscope.functions import credit
 from lendscope.functions.columns import string_columns
 from lendscope.operators.frequencies import condition_shares, label_shares, rank_counts, value_counts
-from lendscope.operators.keys import key_presence, link_coverage, union_tagged
+from lendscope.operators.keys import key_presence, link_coverage
 from lendscope.operators.ranking import rank_within, top_rows
 from lendscope.operators.summaries import approx_distinct_counts, column_gaps
+from lendscope.operators.unions import union_tagged
 from lendscope.sources.schemas import (
     BUREAU_TABLES,
     CLIENT,

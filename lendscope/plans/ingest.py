@@ -7,8 +7,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendscope.operators.keys import union_tagged
 from lendscope.operators.summaries import control_totals
+from lendscope.operators.unions import union_tagged
 from lendscope.runtime import cached, concurrent_map
 from lendscope.sources.csv_files import find_csv, write_csv
 from lendscope.sources.csv_lines import OK, infer_file_schemas, parse_lines

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from lendscope.functions.arithmetic import rounded_percent
 from lendscope.functions.columns import numeric_columns
-from lendscope.operators.keys import union_tagged
 from lendscope.operators.series import SeriesSet
 from lendscope.operators.summaries import column_gaps, describe, distinct_counts
+from lendscope.operators.unions import union_tagged
 from lendscope.plans import associations, bureau, counts, distributions
 from lendscope.runtime import concurrent_map
 from lendscope.sources.schemas import BUREAU_TABLES, CREDIT, IDENTIFIERS, LABEL, LINKS, LOAN_TABLES

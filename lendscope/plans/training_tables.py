@@ -11,10 +11,10 @@ from lendscope.functions.columns import column, numeric_columns
 from lendscope.operators import sampling
 from lendscope.operators.design import INDICATOR, Design
 from lendscope.operators.frequencies import label_shares
-from lendscope.operators.keys import union_tagged
 from lendscope.operators.scaling import fill_columns, learn_medians, learn_scales, standardise_columns
 from lendscope.operators.series import SeriesSet
 from lendscope.operators.summaries import SPARSE_SHARE, empty_columns, sparse_columns
+from lendscope.operators.unions import union_tagged
 from lendscope.operators.vocabulary import Vocabulary, category_codes, null_level_to_null
 from lendscope.operators.wide import WideTable
 from lendscope.plans.features import build_feature_table

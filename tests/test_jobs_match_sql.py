@@ -2,11 +2,12 @@
 
 import importlib
 import importlib.util
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from lendscope.catalog import all_jobs
-from tests.support import CLUSTER_LIKE, assert_same_table, run_sql, settings
+from tests.support import CLUSTER_LIKE, assert_same_table, run_sql
 
 JOBS = all_jobs()
 
@@ -16,15 +17,24 @@ def sql_of(name: str) -> str | None:
     return getattr(importlib.import_module(module), name.upper(), None) if importlib.util.find_spec(module) else None
 
 
-STATED_JOBS = [name for name in JOBS if sql_of(name)]
+def compare(name, spark, data_dir):
+    assert_same_table(JOBS[name](spark, data_dir), run_sql(sql_of(name), data_dir))
 
 
-@pytest.mark.parametrize("name", STATED_JOBS)
-def test_on_supplied_tables(spark, small_dir, name):
-    assert_same_table(JOBS[name](spark, small_dir), run_sql(sql_of(name), small_dir))
+@pytest.fixture(scope="module")
+def comparisons(request, spark, small_dir, awkward_dir):
+    """The selected comparisons, started side by side because one job on small tables leaves most cores idle."""
+    cluster_like = spark.newSession()
+    for setting, value in CLUSTER_LIKE.items():
+        cluster_like.conf.set(setting, value)
+    inputs = {"supplied": (spark, small_dir), "awkward": (cluster_like, awkward_dir)}
+    selected = (item.callspec.params for item in request.session.items if "comparisons" in item.fixturenames)
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        yield {(x["name"], x["tables"]): pool.submit(compare, x["name"], *inputs[x["tables"]]) for x in selected}
+        pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", STATED_JOBS)
-def test_on_awkward_tables(spark, awkward_dir, name):
-    with settings(spark, CLUSTER_LIKE):
-        assert_same_table(JOBS[name](spark, awkward_dir), run_sql(sql_of(name), awkward_dir))
+@pytest.mark.parametrize("tables", ["supplied", "awkward"])
+@pytest.mark.parametrize("name", [name for name in JOBS if sql_of(name)])
+def test_job_matches_its_sql(comparisons, name, tables):
+    comparisons[name, tables].result()
