@@ -6,10 +6,18 @@ import pytest
 from pyspark.sql import functions as F
 
 from lendscope.models.applicants import Applicants
-from lendscope.models.families import FAMILIES, LEAF_BUDGET_BOOSTING, LOGISTIC, WEIGHTED_BOOSTING
+from lendscope.models.families import (
+    FAMILIES,
+    GRADIENT_BOOSTING,
+    LEAF_BUDGET_BOOSTING,
+    LOGISTIC,
+    RANDOM_FOREST,
+    WEIGHTED_BOOSTING,
+)
 from lendscope.models.risk_model import RiskModel
 from lendscope.models.training import HoldoutResult, fit_model
 from lendscope.plans import scoring
+from lendscope.plans.features import history_features
 from lendscope.sources.tables import read_table
 from tests.support import assert_same_table, frame, pairwise_auc, planted_applicants, read_pandas
 
@@ -140,3 +148,18 @@ def test_every_new_applicant_is_scored_once(spark, awkward_dir, store):
     assert scores.probability.between(0, 1).all()
     cap = read_pandas(awkward_dir, "application_train").amt_income_total.quantile(0.9999)
     assert ("amt_income_total", "cap", pytest.approx(cap)) in RiskModel.load(store).cleaner.rules
+
+
+def test_bureau_history_joins_the_baselines_without_losing_applicants(spark, tiny_dir, monkeypatch):
+    # Only the runs and their sizes are checked here, and two trees are enough for that.
+    for family in (RANDOM_FOREST, GRADIENT_BOOSTING):
+        monkeypatch.setitem(family.defaults, "n_estimators", 2)
+    plain = scoring.baseline_evaluation(spark, tiny_dir).toPandas()
+    enriched = scoring.baseline_with_bureau(spark, tiny_dir).toPandas()
+    assert len(plain.drop_duplicates(["model", "drop_sparse", "balanced"])) == len(plain) == 7
+    assert list(enriched.model) == ["logistic", "random_forest", "gradient_boosting"]
+    assert {*(plain.n_train + plain.n_test), *(enriched.n_train + enriched.n_test)} == {
+        len(read_pandas(tiny_dir, "application_train"))
+    }
+    (history,) = history_features(spark, tiny_dir, previous=False)
+    assert set(enriched.n_features) == {plain.n_features.max() + len(history.frame.columns) - 1}
