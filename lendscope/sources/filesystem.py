@@ -28,6 +28,15 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in filesystem.listStatus(location))
 
 
+def make_temporary(spark: SparkSession, folder: str) -> None:
+    """Create a folder that is removed when the application ends. It is an error if the path exists."""
+    filesystem, location = _locate(spark, folder)
+    if filesystem.exists(location):
+        raise FileExistsError(folder)
+    filesystem.mkdirs(location)
+    filesystem.deleteOnExit(location)
+
+
 def write_json(spark: SparkSession, path: str, content: Any) -> None:
     """Create a small JSON file. It is an error if the file exists."""
     filesystem, location = _locate(spark, path)
