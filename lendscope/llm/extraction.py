@@ -7,7 +7,7 @@ are therefore never exploded or shuffled.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -17,10 +17,11 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from lendscope.llm.frames import carry, materialize, restore
+from lendscope.llm.arrays import bind
+from lendscope.llm.frames import carry, restore
 from lendscope.llm.html_blocks import Block, text_blocks
 from lendscope.sources.filesystem import join_path
-from lendscope.sources.scratch import scratch_folder
+from lendscope.sources.scratch import materialize, scratch_folder
 
 _BLOCK_TYPES = (pa.string(), pa.int32(), pa.float64(), pa.bool_(), pa.bool_(), pa.int32())
 _BLOCKS = pa.list_(pa.struct(zip(Block._fields, _BLOCK_TYPES)))
@@ -35,13 +36,13 @@ class MainTextModel:
     @classmethod
     def fit(cls, labelled: DataFrame, max_depth: int = 8) -> MainTextModel:
         """Learn from ``labelled(html, main_blocks)``, which lists the texts of each page's main blocks."""
-        pages = _with_blocks(labelled.select("html", F.coalesce("main_blocks", F.array()).alias("main_blocks")))
 
-        def example(block: Column, position: Column) -> Column:
+        def example(block: Column, features: list[Column]) -> Column:
             label = F.coalesce(F.array_contains("main_blocks", block["text"]), F.lit(False))
-            return F.struct(F.array(*_features(block, position)).alias("values"), label.cast("double").alias("label"))
+            return F.struct(F.array(*features).alias("values"), label.cast("double").alias("label"))
 
-        examples = materialize(pages.select(F.inline(F.transform("blocks", example))))
+        pages = labelled.select("main_blocks", _blocks(F.col("html")).alias("blocks"))
+        examples = materialize(pages.select(F.inline(_each_block(F.col("blocks"), example))))
         if examples.isEmpty():
             raise ValueError("The labelled pages hold no text to learn from.")
         learner = DecisionTreeClassifier(maxDepth=max_depth, maxBins=128, minInstancesPerNode=3, seed=0)
@@ -57,9 +58,9 @@ class MainTextModel:
         It is empty for null or empty html and for a page of furniture alone. Broken markup is read as far as it
         goes, nothing is cut for length, and every row gives one row.
         """
-        rows = _with_blocks(carry(pages, html=F.col("html")))
-        main = F.filter("blocks", lambda block, position: self._decision(0, _features(block, position)))
-        return restore(rows.withColumn("text", F.array_join(main["text"], " ")), pages, "text")
+        rows = carry(pages, blocks=_blocks(F.col("html")))
+        main = _each_block(F.col("blocks"), lambda block, features: F.when(self._decision(0, features), block["text"]))
+        return restore(rows.withColumn("text", F.array_join(main, " ")), pages, "text")
 
     def _decision(self, node_id: int, features: list[Column]) -> Column:
         node = self.nodes[node_id]
@@ -70,20 +71,29 @@ class MainTextModel:
         return F.when(goes_left, left).otherwise(right)
 
 
-def _with_blocks(pages: DataFrame) -> DataFrame:
-    """Append the page's ``blocks``, and the ``best_enclosure`` that any of them has outside the furniture."""
-
+def _blocks(html: Column) -> Column:
     @F.arrow_udf(from_arrow_type(_BLOCKS))
     def blocks_of(batch: pa.Array) -> pa.Array:
         return pa.array([text_blocks(page.as_py()) for page in batch], _BLOCKS)
 
-    enclosures = F.transform("blocks", lambda block: F.when(block["furniture"], 0).otherwise(block["enclosure"]))
-    return pages.withColumn("blocks", blocks_of("html")).withColumn("best_enclosure", F.array_max(enclosures))
+    return blocks_of(html)
+
+
+def _each_block(blocks: Column, use: Callable[[Column, list[Column]], Column]) -> Column:
+    """The array of ``use(block, features)`` over a page's blocks.
+
+    The features are the words and link density of the block and of its neighbours, its place in the structure, and
+    whether the page marks any other text more clearly as content.
+    """
 
+    def features(block: Column, position: Column, best_enclosure: Column) -> list[Column]:
+        around = (block, F.get(blocks, position - 1), F.get(blocks, position + 1))
+        shallow = [F.coalesce(one[measure], F.lit(0)) for one in around for measure in ("words", "link_density")]
+        structure = [block["heading"], block["furniture"], block["enclosure"], block["enclosure"] < best_enclosure]
+        return [feature.cast("double") for feature in shallow + structure]
 
-def _features(block: Column, position: Column) -> list[Column]:
-    """Words and link density of the block and its neighbours, then its place in the page's structure."""
-    around = (block, F.get("blocks", position - 1), F.get("blocks", position + 1))
-    shallow = [F.coalesce(one[measure], F.lit(0)) for one in around for measure in ("words", "link_density")]
-    structure = [block["heading"], block["furniture"], block["enclosure"], block["enclosure"] < F.col("best_enclosure")]
-    return [feature.cast("double") for feature in shallow + structure]
+    enclosures = F.transform(blocks, lambda block: F.when(block["furniture"], 0).otherwise(block["enclosure"]))
+    return bind(
+        F.array_max(enclosures),
+        lambda best: F.transform(blocks, lambda block, position: use(block, features(block, position, best))),
+    )

@@ -44,10 +44,14 @@ _DESCRIPTIVE_NAME = re.compile(r"(?<!\S)(?:category|has|no|tag|with)[-_]\S*")
 
 
 class Setting(NamedTuple):
-    """Where a piece of text stands. ``enclosure`` is 2 in an article, 1 in other marked content, and else 0."""
+    """Where a piece of text stands.
+
+    ``enclosure`` is 2 in an article, 1 in other marked content, and else 0. ``furniture`` has the marks by which
+    the elements around it say that they are no content.
+    """
 
     enclosure: int = 0
-    furniture: bool = False
+    furniture: frozenset[str] = frozenset()
     heading: bool = False
     linked: bool = False
     unread: bool = False
@@ -67,13 +71,13 @@ class Block(NamedTuple):
 def text_blocks(page: str | None) -> list[Block]:
     """The page's visible blocks in order, with character references decoded and white space made single spaces."""
     blocks = []
-    for _, run in groupby(_pieces(page or ""), key=lambda piece: (piece[0], piece[2].furniture)):
+    for _, run in groupby(_pieces(page or ""), key=lambda piece: (piece[0], bool(piece[2].furniture))):
         pieces = [(text, setting) for _, text, setting in run]
         if words := "".join(text for text, _ in pieces).split():
             linked = "".join(text if setting.linked else " " for text, setting in pieces).split()
             where = next(setting for text, setting in pieces if text.strip())
-            density = min(len(linked) / len(words), 1.0)
-            blocks.append(Block(" ".join(words), len(words), density, where.heading, where.furniture, where.enclosure))
+            density, furniture = min(len(linked) / len(words), 1.0), bool(where.furniture)
+            blocks.append(Block(" ".join(words), len(words), density, where.heading, furniture, where.enclosure))
     return blocks
 
 
@@ -82,8 +86,8 @@ def _pieces(page: str) -> Iterator[tuple[int, str, Setting]]:
     stack, open_tags, boundaries, position = [("", Setting())], Counter(), 0, 0
 
     def close(tag: str) -> None:
-        for_now = open_tags[tag]
-        while for_now and open_tags[tag] == for_now:
+        depth = open_tags[tag]
+        while depth and open_tags[tag] == depth:
             open_tags[stack.pop()[0]] -= 1
 
     # The declaration at the end brings out the text after the last tag.
@@ -91,7 +95,7 @@ def _pieces(page: str) -> Iterator[tuple[int, str, Setting]]:
         tag, setting = (markup["tag"] or "").lower(), stack[-1][1]
         text = page[position : markup.start()] + (" " if tag == "br" else "")
         if text and not setting.unread:
-            yield boundaries, html.unescape(_OVERLONG_REFERENCE.sub("�", text)), setting
+            yield boundaries, html.unescape(_OVERLONG_REFERENCE.sub("&#xFFFD;", text)), setting
         position, boundaries = markup.end(), boundaries + (tag in _BLOCK)
         if markup["closing"]:
             close(tag)
@@ -106,17 +110,21 @@ def _pieces(page: str) -> Iterator[tuple[int, str, Setting]]:
 
 
 def _inside(outer: Setting, tag: str, attributes: str) -> Setting:
-    """The setting within an element. An article's own header holds its headline, so it is not furniture."""
+    """The setting within an element.
+
+    An article's own header holds its headline, and some sites wrap the whole page in a form. Neither is furniture.
+    """
     values = {name: value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes.lower())}
     names = "" if tag in ("html", "body") else " ".join(values.get(name, "") for name in ("class", "id", "role"))
     hints = set(re.findall("[a-z]+", _DESCRIPTIVE_NAME.sub("", names)))
     marks = (hints & _FURNITURE_WORDS) | ({tag} & _FURNITURE)
     if outer.enclosure == 2:
         marks.discard("header")
+    inherited = frozenset() if tag == "main" else outer.furniture - {"form"} if tag == "article" else outer.furniture
     hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
     return Setting(
         enclosure=max(outer.enclosure, 2 if tag == "article" else int(tag == "main" or bool(hints & _CONTENT_WORDS))),
-        furniture=tag != "main" and (outer.furniture or bool(marks)),
+        furniture=inherited | marks,
         heading=bool(re.fullmatch("h[1-6]", tag)) or (outer.heading and tag not in _BLOCK),
         linked=outer.linked or (tag == "a" and "href" in values),
         unread=outer.unread or hidden or tag in _UNREAD,

@@ -44,6 +44,12 @@ _LAYOUTS = [
     <article><h1>{main 1 14}</h1>{anything 0 6}<footer>{other 0 30}</footer>
     <section id=comments><h2>{other 1 3}</h2>{comments 0 3}</section></article>
     <h3>{other 1 4}</h3><p>{other 0 90}</p>{teasers 0 2}</main><form>{other 2 30}</form>""",
+    # Brief content, with little or nothing around it.
+    "<article>{anything 1 3}</article><footer>{other 0 3}</footer>",
+    "<nav>{menu 0 1}</nav><article><p>{main 1 16}</p></article><ul>{menu 0 1}</ul>",
+    "{teasers 0 1}<article><p>{main 1 4}</p><p>{main 0 2}</p></article>{teasers 0 1}",
+    "<ul>{menu 0 1}</ul><main>{anything 1 2}</main><ul>{menu 0 1}</ul>",
+    "<h1><a href=/>{other 1 4}</a></h1><article><h1><a href=/>{main 1 12}</a></h1>{anything 1 2}</article>",
     # Sections marked by their names.
     """<div id=header>{other 1 9}</div><ul>{menu 2 4}</ul><div class=content><h1>{main 1 14}</h1>{anything 1 7}
     <div class=ad>{other 0 50}</div>{anything 0 3}{teasers 0 3}</div><div><h3>{other 1 4}</h3>{other 0 70}</div>
@@ -54,6 +60,8 @@ _LAYOUTS = [
     # Nothing is marked.
     """<div>{other 0 6}</div><ul>{menu 3 5}</ul><h1>{main 1 14}</h1>{prose 1 6}<p>{links 2 6}</p><h3>{other 1 4}</h3>
     {teasers 1 3}<div>{other 2 14}</div>""",
+    "<h1>{main 0 9}</h1>{prose 1 3}",
+    "<ul>{menu 0 1}</ul>{prose 1 1}<ul>{menu 2 4}</ul><div>{other 1 12}</div>",
     """<table><tr><td>{links 3 9}<td>{prose 1 6}<td>{teasers 1 3}<tr><td>{other 1 4} {links 3 6}</table>
     <p>{other 2 14}</p>""",
 ]
