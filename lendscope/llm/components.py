@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lendscope.llm.frames import materialize
-from lendscope.llm.skew import with_group_summary
+from lendscope.operators.skew import with_group_summary
+from lendscope.sources.scratch import materialize
 
 
 def links_to_first(rows: DataFrame, id_column: str, key: str) -> DataFrame:

@@ -21,10 +21,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lendscope.llm.frames import carry, lookup_table, materialize, restore
+from lendscope.llm.frames import carry, lookup_table, restore
+from lendscope.llm.running_totals import RunningTotal
 from lendscope.llm.shingles import SHINGLE_WORDS, plain_words, shingle_hashes, shingle_set
-from lendscope.llm.skew import RunningTotal
 from lendscope.operators.unions import union_all
+from lendscope.sources.scratch import materialize
 
 # The chance of overlooking an item that is contained just as far as the threshold asks.
 MISS_RATE = 1e-6

@@ -21,9 +21,9 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from lendscope.llm.components import with_components
-from lendscope.llm.frames import materialize
-from lendscope.llm.skew import salted_join
 from lendscope.llm.tiles import group_by_tile, smallest_connected, tile_sides
+from lendscope.operators.skew import salted_join
+from lendscope.sources.scratch import materialize
 
 # Equal steps into which the first axis is cut, from -1 to 1.
 _SLABS = 256

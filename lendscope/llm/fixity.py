@@ -13,7 +13,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lendscope.llm.frames import lookup_table, materialize
+from lendscope.llm.frames import lookup_table
+from lendscope.sources.scratch import materialize
 
 
 @dataclass(frozen=True)

@@ -1,4 +1,4 @@
-"""Storing intermediate tables, and carrying a caller's columns through an operator."""
+"""Broadcasting behind a check of size, and carrying a caller's columns through an operator."""
 
 from __future__ import annotations
 
@@ -6,18 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lendscope.functions.columns import column
-from lendscope.sources.scratch import scratch_folder
+from lendscope.sources.scratch import materialize
 
 BROADCAST_BYTES = 16 << 20
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once into Parquet in the shared folder, where it outlives any executor."""
-    folder = scratch_folder(df.sparkSession)
-    df.write.parquet(folder)
-    return df.sparkSession.read.schema(df.schema).parquet(folder)
-
-
 def fits_broadcast(table: DataFrame) -> bool:
     """Measure a stored table of numbers, strings and bytes against ``BROADCAST_BYTES``."""
     varying = [name for name, kind in table.dtypes if kind in ("string", "binary")]

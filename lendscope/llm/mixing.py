@@ -18,9 +18,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lendscope.llm.arrays import count_at_most
-from lendscope.llm.frames import carry, materialize, restore
+from lendscope.llm.frames import carry, restore
 from lendscope.llm.hypergeometric import split_among_shards
-from lendscope.llm.skew import RunningTotal
+from lendscope.llm.running_totals import RunningTotal
+from lendscope.sources.scratch import materialize
 
 _WORD = r"[^\x20\x09-\x0D]+"
 # A prime above any number of blocks, so that multiplying by it permutes them.

@@ -123,7 +123,8 @@ def _tokenizer(ranks: bytes, template: ChatTemplate):
             for message in messages:
                 header, body = [start, *encode(message["role"]), *line], [*encode(message["text"]), end]
                 ids += header + body + line
-                mask += [0] * len(header) + [int(message["role"] == template.trained_role)] * len(body) + [0] * len(line)
+                trained = int(message["role"] == template.trained_role)
+                mask += [0] * len(header) + [trained] * len(body) + [0] * len(line)
             return ids, mask
 
         def example(parts: pa.Scalar) -> tuple:

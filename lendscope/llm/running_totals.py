@@ -1,51 +1,13 @@
-"""Group summaries, joins and running totals for tables in which one key may hold most of the rows."""
+"""Running totals within groups that are too large for one task."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# The salts that a key's rows use are kept as the bits of one long.
-_SALTS = 64
-
-
-def salt(*spread: Column | str) -> Column:
-    """A small repeatable number that scatters the rows of one key by their ``spread`` columns."""
-    return F.pmod(F.xxhash64(*spread), F.lit(_SALTS)).cast("int")
-
-
-def with_group_summary(
-    rows: DataFrame, key: str, spread: str, *summary: Column, having: Column | None = None
-) -> DataFrame:
-    """Append aggregates over each row's group, as a window would, without bringing the group into one task.
-
-    Rows with a null key, and groups whose summary fails ``having``, are left out. ``rows`` is read twice.
-    """
-    salted = rows.withColumn("_salt", salt(spread))
-    groups = salted.groupBy(key).agg(*summary, _salts_in_use())
-    if having is not None:
-        groups = groups.where(having)
-    return salted.join(_copy_per_salt(groups), [key, "_salt"]).drop("_salt")
-
-
-def salted_join(rows: DataFrame, table: DataFrame, key: str, spread: str, how: str = "inner") -> DataFrame:
-    """Join with the rows of a frequent key scattered. A ``table`` row is copied only to the salts in use."""
-    salted = rows.withColumn("_salt", salt(spread))
-    wanted = table.join(salted.groupBy(key).agg(_salts_in_use()), key)
-    return salted.join(_copy_per_salt(wanted), [key, "_salt"], how).drop("_salt")
-
-
-def _salts_in_use() -> Column:
-    return F.expr("bit_or(shiftleft(1L, _salt))").alias("_salts")
-
-
-def _copy_per_salt(table: DataFrame) -> DataFrame:
-    used = F.filter(F.sequence(F.lit(0), F.lit(_SALTS - 1)), lambda number: F.bit_get("_salts", number) == 1)
-    return table.withColumn("_salt", F.explode(used)).drop("_salts")
-
 
 @dataclass(frozen=True)
 class RunningTotal:

@@ -18,8 +18,10 @@ from pyspark.sql import functions as F
 
 from lendscope.llm.arrays import count_at_most
 from lendscope.llm.components import links_to_first
-from lendscope.llm.frames import carry, materialize, restore
-from lendscope.llm.skew import RunningTotal, salted_join
+from lendscope.llm.frames import carry, restore
+from lendscope.llm.running_totals import RunningTotal
+from lendscope.operators.skew import salted_join
+from lendscope.sources.scratch import materialize
 
 _NODE = ["id", "size", "n_rows", "degree"]
 

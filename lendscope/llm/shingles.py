@@ -12,7 +12,7 @@ SHINGLE_WORDS = 5
 
 _ASCII_SEPARATORS = bytes(code if code > 127 or chr(code).isalnum() else 32 for code in range(256))
 # Latin-1 signs and the no-break space, general punctuation, and the ideographic space, comma and full stop.
-_OTHER_SEPARATORS = re.compile("[\u0080-¿ -⁯　-。]")
+_OTHER_SEPARATORS = re.compile(r"[\x80-\xbf\u2000-\u206f\u3000-\u3002]")
 # 2^64 over the golden ratio, the customary odd multiplier for hashing.
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 

@@ -18,11 +18,12 @@ from pyspark.sql import functions as F
 
 from lendscope.functions.columns import column
 from lendscope.llm.components import connected_components, links_to_first, with_components
-from lendscope.llm.frames import lookup_table, materialize
+from lendscope.llm.frames import lookup_table
 from lendscope.llm.minhash import BBitMinHash
 from lendscope.llm.shingles import SHINGLE_WORDS, shingle_hashes, shingle_set, spaced_words
-from lendscope.llm.skew import with_group_summary
 from lendscope.llm.tiles import links_within_groups
+from lendscope.operators.skew import with_group_summary
+from lendscope.sources.scratch import materialize
 
 _BLOCK_TEXT_BYTES = 2 << 20
 

@@ -13,8 +13,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from lendscope.llm.frames import materialize
-from lendscope.llm.skew import with_group_summary
+from lendscope.operators.skew import with_group_summary
+from lendscope.sources.scratch import materialize
 
 
 def group_by_tile(rows: DataFrame, block: Column, first: Column, last: Column, *within: str) -> GroupedData:
@@ -28,7 +28,10 @@ def group_by_tile(rows: DataFrame, block: Column, first: Column, last: Column, *
 
 
 def tile_sides(tile: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """The row numbers of a tile's two blocks. They are the same if it pairs a block with itself."""
+    """The row numbers of a tile's two blocks. They are the same if it pairs a block with itself.
+
+    Rows fall into blocks by lot, so one of the two may be empty.
+    """
     block = tile["block"].to_numpy()
     return np.flatnonzero(block == tile["low"][0].as_py()), np.flatnonzero(block == tile["high"][0].as_py())
 
@@ -89,8 +92,10 @@ def links_within_groups(
     def link_tile(tile: pa.Table) -> pa.Table:
         ids, items = tile["id"].to_numpy(), tile["item"].combine_chunks()
         left, right = tile_sides(tile)
-        rows, columns = np.nonzero(similarity_table(items.take(left), items.take(right)))
-        roots = smallest_connected(ids, left[rows], right[columns])
+        roots = ids
+        if len(left) and len(right):
+            rows, columns = np.nonzero(similarity_table(items.take(left), items.take(right)))
+            roots = smallest_connected(ids, left[rows], right[columns])
         return pa.table({"a": ids, "b": roots}).filter(ids != roots)
 
     tiles = group_by_tile(unsettled_groups, block, F.lit(0), last, "group")

@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from lendscope.llm.arrays import bind
 from lendscope.llm.dictionaries import coded_windows, gain_meter, train_dictionaries
-from lendscope.llm.frames import lookup_table, materialize
+from lendscope.llm.frames import lookup_table
+from lendscope.sources.scratch import materialize
 
 THRESHOLD = 0.7
 

@@ -13,8 +13,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lendscope.llm.frames import carry, fits_broadcast, materialize, restore
-from lendscope.llm.skew import salt, salted_join
+from lendscope.llm.frames import carry, fits_broadcast, restore
+from lendscope.operators.skew import salt, salted_join
+from lendscope.sources.scratch import materialize
 
 ALLOW, BLOCK = "allow", "block"
 
