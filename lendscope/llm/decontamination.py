@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from lendscope.llm.frames import carry, lookup_table, restore
 from lendscope.llm.running_totals import RunningTotal
-from lendscope.llm.shingles import SHINGLE_WORDS, plain_words, shingle_hashes, shingle_set
+from lendscope.llm.shingles import SHINGLE_WORDS, hashed_shingles, plain_words, shingle_hashes, shingle_set
 from lendscope.operators.unions import union_all
 from lendscope.sources.scratch import materialize
 
@@ -114,17 +114,11 @@ def _matches(documents: DataFrame, benchmark: DataFrame, threshold: float, width
 
 def _item_blocks(benchmark: DataFrame, width: int, block_bytes: int) -> DataFrame:
     """The distinct items with their shingle hashes, in blocks that exceed ``block_bytes`` by one item at most."""
-
-    @F.arrow_udf("array<long>")
-    def hashed(texts: pa.Array) -> pa.Array:
-        sets = [shingle_hashes(plain_words(text.as_py()), width).view(np.int64) for text in texts]
-        return pa.array(sets, pa.list_(pa.int64()))
-
     items = benchmark.select(F.col("item_id").cast("long"), "text").where(F.length("text") > 0).distinct()
     sized = items.withColumns({"bytes": F.octet_length("text"), "lot": F.xxhash64("item_id", "text")})
     placed = RunningTotal(by=[], key="lot", weight="bytes").attach(sized)
     block = F.floor(F.col("before") / block_bytes)
-    return placed.select(block.alias("block"), "item_id", "text", hashed("text").alias("hashes"))
+    return placed.select(block.alias("block"), "item_id", "text", hashed_shingles("text", plain_words, width))
 
 
 def _index(block: pa.Table) -> _Index:

@@ -1,12 +1,15 @@
-"""Words and word shingles of one text."""
+"""Words and word shingles of texts."""
 
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import numpy as np
+import pyarrow as pa
 import xxhash
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 SHINGLE_WORDS = 5
 
@@ -47,6 +50,17 @@ def shingle_hashes(words: Sequence[bytes], width: int) -> np.ndarray:
     return ordered[np.append(True, ordered[1:] != ordered[:-1])]
 
 
+def hashed_shingles(text: str, words_of: Callable[[str | None], list[bytes]], width: int) -> Column:
+    """``shingle_hashes`` of the column named ``text``, as an array of longs called ``hashes``."""
+
+    @F.arrow_udf("array<long>")
+    def hashed(texts: pa.Array) -> pa.Array:
+        sets = [shingle_hashes(words_of(entry.as_py()), width).view(np.int64) for entry in texts]
+        return pa.array(sets, pa.list_(pa.int64()))
+
+    return hashed(text).alias("hashes")
+
+
 def combine(parts: Sequence[np.ndarray]) -> np.ndarray:
     """Hash equally long arrays of unsigned integers into one, element by element. Their order matters."""
     mixed = np.zeros(len(parts[0]), np.uint64)

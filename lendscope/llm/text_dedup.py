@@ -4,6 +4,9 @@
 2. Representatives that share a band key are candidates.
 3. Candidates whose packed signatures allow the threshold are joined into clusters of suspects.
 4. Only the suspects' texts are fetched, once each, and links are confirmed on their full shingle sets.
+
+A very large cluster costs linear work if it is a group of copies, or a template that each member fills differently.
+Only members that are neither close to the cluster's centre nor ruled out by their own text meet all the others.
 """
 
 from __future__ import annotations
@@ -13,14 +16,14 @@ from fractions import Fraction
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lendscope.functions.columns import column
 from lendscope.llm.components import connected_components, links_to_first, with_components
 from lendscope.llm.frames import lookup_table
 from lendscope.llm.minhash import BBitMinHash
-from lendscope.llm.shingles import SHINGLE_WORDS, shingle_hashes, shingle_set, spaced_words
+from lendscope.llm.shingles import SHINGLE_WORDS, hashed_shingles, shingle_hashes, shingle_set, spaced_words
 from lendscope.llm.tiles import links_within_groups
 from lendscope.operators.skew import with_group_summary
 from lendscope.sources.scratch import materialize
@@ -52,7 +55,8 @@ def near_duplicate_groups(
 
     suspects = _suspects(_band_candidates(linkable), scheme, block_rows)
     suspect_texts = materialize(texts.where(F.col("text").isNotNull()).join(lookup_table(suspects), "id"))
-    links = _confirmed_links(suspect_texts, Fraction(str(threshold)), width, block_rows)
+    hopeful = _without_loners(suspect_texts, F.col("group_size") > block_rows, threshold, width)
+    links = _confirmed_links(hopeful, Fraction(str(threshold)), width, block_rows)
     copies = links_to_first(linkable.select("id", "digest"), "id", "digest")
     return with_components(sketches.select(F.col("id").alias("doc_id"), "n_shingles"), "doc_id", links.union(copies))
 
@@ -91,7 +95,7 @@ def _band_candidates(sketches: DataFrame) -> DataFrame:
 
 
 def _suspects(candidates: DataFrame, scheme: BBitMinHash, block_rows: int) -> DataFrame:
-    """``(id, group, centrality)`` of the candidates that their signatures cannot tell apart from some other."""
+    """``(id, group, group_size, centrality)`` of the candidates whose signature is close to some other."""
 
     def allowed(left: pa.Array, right: pa.Array) -> np.ndarray:
         return scheme.estimate_table(left.flatten().to_numpy(), right.flatten().to_numpy()) >= scheme.least_estimate
@@ -102,7 +106,31 @@ def _suspects(candidates: DataFrame, scheme: BBitMinHash, block_rows: int) -> Da
     )
     joined = connected_components(links).toDF("id", "group")
     clusters = joined.union(joined.select("group").distinct().select("group", "group"))
-    return clusters.join(candidates.select("id", "centrality").distinct(), "id")
+    sized = with_group_summary(clusters, "group", "id", F.count("*").alias("group_size"))
+    return sized.join(candidates.select("id", "centrality").distinct(), "id")
+
+
+def _without_loners(suspects: DataFrame, examined: Column, threshold: float, width: int) -> DataFrame:
+    """Leave out the members of the ``examined`` groups that provably have no link.
+
+    A member can share only those of its shingles that occur elsewhere in its group. Any partner adds to their union
+    at least its own unshared shingles, and at least what it has beyond that intersection.
+    """
+    crowded = suspects.where(examined)
+    if crowded.isEmpty():
+        return suspects
+    member = F.xxhash64("id", "text")
+    sets = materialize(crowded.select("group", member.alias("member"), hashed_shingles("text", spaced_words, width)))
+    holders = sets.withColumn("hash", F.explode("hashes")).groupBy("group", "hash")
+    sole = holders.agg(F.min("member").alias("member"), F.count("*").alias("n")).where("n = 1")
+    unshared = sole.groupBy("member").agg(F.count("*").alias("unshared"))
+    counts = sets.select("group", "member", F.size("hashes").alias("size")).join(unshared, "member", "left").fillna(0)
+
+    least = (F.min(name).alias(f"least_{name}") for name in ("size", "unshared"))
+    shareable = F.col("size") - F.col("unshared")
+    least_union = F.col("size") + F.greatest("least_unshared", F.col("least_size") - shareable)
+    loners = with_group_summary(counts, "group", "member", *least).where(shareable / least_union < threshold - 1e-9)
+    return suspects.join(lookup_table(loners.select("member")), member == F.col("member"), "left_anti")
 
 
 def _confirmed_links(suspects: DataFrame, threshold: Fraction, width: int, block_rows: int) -> DataFrame:

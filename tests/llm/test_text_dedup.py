@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from lendscope.llm import frames
+from lendscope.llm import frames, text_dedup
 from lendscope.llm.minhash import BBitMinHash
 from lendscope.llm.text_dedup import drop_near_duplicates, near_duplicate_groups
 from lendscope.runtime import small_table
@@ -53,6 +53,20 @@ def test_groups_equal_those_of_all_pairs_even_in_tiny_tiles(spark, monkeypatch):
     assert sorted(found.collect()) == sorted(expected)
 
 
+def test_pages_of_one_template_are_ruled_out_without_comparing_them(spark, monkeypatch):
+    confirm, compared = text_dedup._confirmed_links, set()
+
+    def recording(suspects, *settings):
+        compared.update(row.id for row in suspects.collect())
+        return confirm(suspects, *settings)
+
+    monkeypatch.setattr(text_dedup, "_confirmed_links", recording)
+    pages = [f"{prose('template', 100)} {prose(n, 11 + n % 3)}" for n in range(200)]
+    found = near_duplicate_groups(documents_of(spark, enumerate([*pages, pages[7] + " again"])), 0.85, block_rows=50)
+    assert [row[::2] for row in found.where("NOT kept").collect()] == [(200, 7)]
+    assert compared == {7, 200}
+
+
 def test_one_row_of_each_group_stays_whatever_the_ids_and_other_columns(spark):
     one, other = prose(1, 100), prose(2, 100)
     rows = [(1, one), (1, one), (2, one + " more"), (3, other), (None, other), (None, other), (4, None), (5, None)]
