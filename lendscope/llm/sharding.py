@@ -24,6 +24,7 @@ from lendscope.operators.skew import salted_join
 from lendscope.sources.scratch import materialize
 
 _NODE = ["id", "size", "n_rows", "degree"]
+_BULKY_SHARE = 0.02
 
 
 def equal_text_links(documents: DataFrame) -> DataFrame:
@@ -42,7 +43,8 @@ def assign_shards(
     the rows of a shard from 0 without gaps. Ties fall by a seeded hash, so reruns agree.
 
     Rows with the same id are one document: they share a shard and take adjacent slots. Rows without an id have no
-    links. Loops, repeated links and links to unknown or null ids are ignored.
+    links. Loops, repeated links and links to unknown or null ids are ignored. An empty table stays empty, and other
+    columns are kept unless they have the name of a new one.
     """
     if n_shards < 1 or slack < 0:
         raise ValueError("Give at least one shard and a slack that is not negative.")
@@ -54,12 +56,16 @@ def assign_shards(
     edges = materialize(both_ways.distinct())
     sizes = rows.groupBy("id").agg(F.sum("size").alias("size"), F.count("*").alias("n_rows"))
     nodes = materialize(sizes.join(edges.groupBy("id").agg(F.count("*").alias("degree")), "id", "left"))
-    total = nodes.agg(F.sum("size")).first()[0] or 0
+    total, largest = (figure or 0 for figure in nodes.agg(F.sum("size"), F.max("size")).first())
     capacity = total / n_shards * (1 + slack)
 
     placed = materialize(_pour(nodes.where(F.col("degree").isNotNull()), [1] * n_shards, seed))
     placed = _propagate(placed, edges, n_shards, capacity, max_passes, seed)
-    placed = materialize(_level(placed, nodes.where(F.col("degree").isNull()), n_shards, total, capacity, seed))
+    placed, loose = _within_capacity(placed, nodes.where(F.col("degree").isNull()), n_shards, capacity, seed)
+    # Documents large enough to leave the shards uneven go first, so that the others can fill in around them.
+    bulky = F.col("size") > capacity * _BULKY_SHARE
+    for part in (loose.where(bulky), loose.where(~bulky)) if largest > capacity * _BULKY_SHARE else (loose,):
+        placed = materialize(_level(placed, part, n_shards, seed))
 
     lots = placed.select("id", "shard", "n_rows", _lot(seed, "slot").alias("lot"))
     slots = RunningTotal(by=["shard"], key="lot", weight="n_rows").attach(lots).select("id", "shard", "before")
@@ -131,20 +137,21 @@ def _admitted(wishes: DataFrame, rooms: Sequence[float]) -> DataFrame:
     return lined_up.where(F.col("before") + F.col("size") <= F.col("quota")).select("id", "wanted")
 
 
-def _level(placed: DataFrame, loose: DataFrame, n_shards: int, total: int, capacity: float, seed: int) -> DataFrame:
-    """Fill the emptiest shards up to a common level with the ``loose`` nodes.
+def _within_capacity(
+    placed: DataFrame, loose: DataFrame, n_shards: int, capacity: float, seed: int
+) -> tuple[DataFrame, DataFrame]:
+    """Make the least linked nodes of overfull shards loose. Trades of whole documents are never quite equal."""
+    if max(_loads(placed, n_shards)) <= capacity:
+        return placed, loose
+    queued = placed.withColumns({"tier": -F.floor(F.log2("degree")), "lot": _lot(seed, "stay")})
+    lined_up = materialize(RunningTotal(by=["shard"], tiers=["tier"], key="lot", weight="size").attach(queued))
+    stays = F.col("before") + F.col("size") / 2 <= capacity
+    return lined_up.where(stays).select(*_NODE, "shard"), loose.unionByName(lined_up.where(~stays).select(*_NODE))
 
-    Trades of whole documents are never quite equal, so what they left above the capacity is made loose first.
-    """
-    loads = _loads(placed, n_shards)
-    if max(loads) > capacity:
-        queued = placed.withColumns({"tier": -F.floor(F.log2("degree")), "lot": _lot(seed, "stay")})
-        lined_up = materialize(RunningTotal(by=["shard"], tiers=["tier"], key="lot", weight="size").attach(queued))
-        stays = F.col("before") + F.col("size") / 2 <= capacity
-        placed = lined_up.where(stays).select(*_NODE, "shard")
-        loose = loose.unionByName(lined_up.where(~stays).select(*_NODE))
-        loads = _loads(placed, n_shards)
-    to_pour = total - sum(loads)
+
+def _level(placed: DataFrame, loose: DataFrame, n_shards: int, seed: int) -> DataFrame:
+    """Fill the emptiest shards up to a common level with the ``loose`` nodes."""
+    loads, to_pour = _loads(placed, n_shards), loose.agg(F.sum("size")).first()[0] or 0
     level = min((to_pour + held) / count for count, held in enumerate(accumulate(sorted(loads)), 1))
     return placed.unionByName(_pour(loose, [max(level - load, 0) for load in loads], seed))
 

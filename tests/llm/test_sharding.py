@@ -3,6 +3,7 @@
 import zlib
 from random import Random
 
+import pytest
 from pyspark.sql import functions as F
 
 from lendscope.llm.jobs import balanced_shards
@@ -23,6 +24,7 @@ def test_equal_texts_share_one_of_sixteen_even_shards(spark, small_dir):
     sharded = balanced_shards(spark, small_dir)
     rows = sharded.toPandas().merge(read_pandas(small_dir, "documents"), validate="1:1", how="outer")
     assert_even_and_gapless(rows, 16, 0)
+    assert rows.groupby("shard")["size"].sum().tolist() == pytest.approx([rows["size"].sum() / 16] * 16, rel=0.021)
     assert rows.groupby("text").shard.nunique().max() == 1
     assert list(zip(rows["size"], rows.text_crc32)) == [(len(t) + 1, zlib.crc32(t)) for t in map(str.encode, rows.text)]
     assert set(rows.law) == {"bytes"} and rows.grown_shard.isna().all()
