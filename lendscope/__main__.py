@@ -6,18 +6,18 @@ import argparse
 import inspect
 import json
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from typing import Any
 
 from pyspark.sql import SparkSession
 
-from lendscope.catalog import all_jobs
+from lendscope.catalog import Job, all_jobs
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    """Parse the command line, run the job, and show or store its result."""
-    jobs = all_jobs()
-    parser = argparse.ArgumentParser(prog="lendscope", description="Credit-risk features, profiles and models.")
+def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Job] | None = None) -> None:
+    """Parse the command line, run one of the ``jobs``, and show or store its result."""
+    jobs = jobs or all_jobs()
+    parser = argparse.ArgumentParser(prog="lendscope", description="Run a job on a folder of tables.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="job")
     for name, job in jobs.items():
         about = inspect.getdoc(job)

@@ -6,6 +6,7 @@ import importlib
 import inspect
 import pkgutil
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -15,12 +16,17 @@ Job = Callable[..., DataFrame]
 
 
 def all_jobs() -> dict[str, Job]:
-    """Every public function of ``(spark, data_dir, ...)`` that returns a DataFrame, by name."""
+    """The batch and streaming jobs on the lender's tables, by name."""
     modules = (
         importlib.import_module(f"{package.__name__}.{module.name}")
         for package in (plans, streaming)
         for module in pkgutil.iter_modules(package.__path__)
     )
+    return jobs_in(*modules)
+
+
+def jobs_in(*modules: ModuleType) -> dict[str, Job]:
+    """Every public function of ``(spark, data_dir, ...)`` that returns a DataFrame, by name."""
     return dict(sorted({name: job for module in modules for name, job in inspect.getmembers(module, _is_job)}.items()))
 
 
