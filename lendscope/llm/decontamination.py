@@ -49,7 +49,7 @@ def find_leaks(
 
     Null and wordless texts match nothing. An item shorter than ``width`` matches only a document of just those
     words. Repeated items count once, while each repeat of a document is reported. Null ids are reported as they
-    are, and other columns are ignored.
+    are, and other columns are ignored. If either table is empty, nothing is found.
 
     Args:
         block_bytes: How much item text is indexed and broadcast at a time. Each block is one scan of the documents.

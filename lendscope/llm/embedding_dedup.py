@@ -39,7 +39,8 @@ def embedding_groups(embeddings: DataFrame, threshold: float = 0.95, block_rows:
 
     A vector that is null, empty or zero, or holds a null or non-finite number, links with nothing, and vectors of
     different lengths never link. A repeated row counts as one more vector, and rows with the same id share a
-    component. A row without an id has no links and no component, and is kept. Other columns are ignored.
+    component. A row without an id has no links and no component, and is kept. Other columns are ignored, and an
+    empty table gives no rows.
 
     Args:
         block_rows: About how many vectors one side of a tile holds. Larger blocks shuffle less and need more

@@ -56,7 +56,7 @@ class MainTextModel:
         """Append ``text`` to ``pages(html)``: the main blocks of the whole page in order, joined by one space.
 
         It is empty for null or empty html and for a page of furniture alone. Broken markup is read as far as it
-        goes, nothing is cut for length, and every row gives one row.
+        goes, nothing is cut for length, and every row gives one row, repeated or not. A column ``text`` is replaced.
         """
         rows = carry(pages, blocks=_blocks(F.col("html")))
         main = _each_block(F.col("blocks"), lambda block, features: F.when(self._decision(0, features), block["text"]))

@@ -61,7 +61,8 @@ def plan_mix(documents: DataFrame, mix: Mix) -> DataFrame:
     source misses its target by half a document at most. Ties fall by a seeded hash, so reruns agree.
 
     A null or wordless text has size 0 and is never taken. Null is a source like any other. Repeated rows and rows
-    without an id each count as a document.
+    without an id each count as a document. An empty table stays empty, and other columns are kept unless they have
+    the name of a new one.
     """
     planned = _planned(documents, mix).withColumn("taken", F.col("size") * F.size("shards"))
     return restore(planned, documents, "size", "source_size", "target", "taken", "shards")

@@ -67,8 +67,8 @@ def format_preferences(
     on the text and end marker of the trained role. ``status`` is ``identical`` if the conversations do not differ,
     ``no_reply`` if a completion has no turn of that role, and otherwise ``ok``.
 
-    Every row gives one row and nothing is cut, however long. A null conversation has no turns, and a null role or
-    text is empty.
+    Every row gives one row, repeated or not, and nothing is cut, however long. A null conversation has no turns, and
+    a null role or text is empty. Other columns are kept unless they have the name of a new one.
 
     Args:
         vocabulary: A file of byte-level BPE ranks in the tiktoken format. By default, ``byte_bpe_50k.tiktoken``

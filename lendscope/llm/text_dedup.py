@@ -42,7 +42,7 @@ def near_duplicate_groups(
 
     A null or wordless text has no shingles and no links. A shorter text than ``width`` is one shingle, and long
     texts are used whole. Rows with the same id are one document, linked through any of its texts. A row without
-    an id has no links and no component, and is kept. Other columns are ignored.
+    an id has no links and no component, and is kept. Other columns are ignored, and an empty table gives no rows.
 
     Args:
         bits: How many low bits of each minimum the signatures keep.
@@ -62,7 +62,10 @@ def near_duplicate_groups(
 
 
 def drop_near_duplicates(documents: DataFrame, threshold: float = 0.8, width: int = SHINGLE_WORDS) -> DataFrame:
-    """The rows of ``documents`` that ``near_duplicate_groups`` keeps, and only one of the rows that share an id."""
+    """The rows of ``documents`` that ``near_duplicate_groups`` keeps, with all their columns.
+
+    Of several rows with a kept id, the one whose text has the lowest hash stays.
+    """
     groups = near_duplicate_groups(documents, threshold, width).where(F.col("doc_id").isNotNull())
     counted = groups.groupBy("doc_id", "kept").count()
     exceptions = lookup_table(counted.where(~F.col("kept") | (F.col("count") > 1)).drop("count"))

@@ -79,12 +79,15 @@ class ToxicityModel:
         return 1 / (1 + F.exp(-F.aggregate(products, F.lit(0.0), lambda total, product: total + product)))
 
     def score(self, documents: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
-        """Append ``score``, which depends on ``text`` alone, and ``predicted``: 1 from ``threshold`` on, else 0."""
+        """Append ``score``, which depends on ``text`` alone, and ``predicted``: 1 from ``threshold`` on, else 0.
+
+        Every row gives one row, repeated or not, and columns of these two names are replaced.
+        """
         scored = documents.withColumn("score", self.probability(F.col("text")))
         return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
     def drop_toxic(self, documents: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
-        """The rows that score below ``threshold``."""
+        """The rows that score below ``threshold``, with all their columns. An empty table stays empty."""
         return documents.where(self.probability(F.col("text")) < threshold)
 
 

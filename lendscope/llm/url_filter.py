@@ -30,8 +30,9 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW, prefix_
     fits its host and all subdomains if the URL's path starts with its own. The longest rule wins, then ``block``
     over ``allow``, then the longer host. Without a fitting rule, ``rule`` is null and the verdict is ``default``.
 
-    Every row is judged, repeated or not. A rule with a null path fits every path, and one without a host fits
-    nothing. An action other than ``allow`` or ``block`` is an error.
+    Every row is judged, repeated or not and however long its URL, and either table may be empty. Other columns are
+    kept unless they have the name of a new one. A rule with a null path fits every path, and one without a host or
+    an action fits nothing. Any action other than ``allow`` or ``block`` is an error.
 
     Args:
         prefix_bytes: How much of the digest is joined on, from 1 to 7. It does not affect the result.
@@ -67,7 +68,8 @@ def _indexed(rules: DataFrame) -> DataFrame:
     complaint = F.raise_error(F.concat_ws(" ", F.lit("A rule's action must be allow or block, not"), "action"))
     action = F.when(F.col("action").isin(ALLOW, BLOCK), F.col("action")).otherwise(complaint)
     host, path = _lower_ascii(F.col("host")), F.coalesce("path", F.lit(""))
-    possible = rules.where(host.rlike(r"\A[^/]+\z") & ((path == "") | path.startswith("/")))
+    well_formed = host.rlike(r"\A[^/]+\z") & ((path == "") | path.startswith("/"))
+    possible = rules.where(well_formed & F.col("action").isNotNull())
     return possible.select(
         F.concat(host, path).alias("rule"),
         action.alias("action"),

@@ -61,7 +61,7 @@ def test_clashing_prefixes_and_precedence_with_and_without_a_broadcast(spark, mo
         return (best[0] + best[1], best[2]) if best else (None, "block")
 
     pages = pages_of(spark, [f"http://{host}{path}" for host, path in addresses])
-    unfitting = [(None, "/", "allow"), ("", "", "allow"), ("a", "b/", "allow")]
+    unfitting = [(None, "/", "allow"), ("", "", "allow"), ("a", "b/", "allow"), ("a.b", "/xy", None)]
     judged = judge_urls(pages, rules_of(spark, rules + unfitting), default="block", prefix_bytes=1)
     assert [(row.rule, row.verdict) for row in sorted(judged.collect())] == [verdict(*a) for a in addresses]
 
