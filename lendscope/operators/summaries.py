@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Collection, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lendscope.functions.arithmetic import percent
@@ -13,6 +13,7 @@ from lendscope.functions.columns import column, constant_array, quote
 from lendscope.operators.frequencies import value_counts
 from lendscope.operators.quantiles import QUARTILES, quantiles
 from lendscope.operators.series import SeriesSet, per_series
+from lendscope.operators.sketches import SKETCH_MERGERS, quantile_points
 from lendscope.operators.unions import union_all
 from lendscope.runtime import small_table
 
@@ -20,8 +21,6 @@ from lendscope.runtime import small_table
 FENCE_DISTANCE = 1.5
 # A column is sparse if more than this share of its values is missing.
 SPARSE_SHARE = 0.5
-# The tasks' sketches are merged in this many groups first, so that no one task has to read them all.
-_SKETCH_MERGERS = 256
 
 
 def column_gaps(df: DataFrame) -> DataFrame:
@@ -66,23 +65,23 @@ def distinct_counts(df: DataFrame, names: Collection[str]) -> DataFrame:
 
 
 def control_totals(df: DataFrame) -> DataFrame:
-    """Figures by which two copies of a table can be reconciled, one row per column."""
+    """One row per column with exact figures to check a copy by: counts, extremes of numbers, lengths of texts."""
 
-    def totals(name: str, kind: str) -> str:
+    def totals(column_no: int, name: str, kind: str) -> str:
         value = quote(name)
+        low, high, chars, multiline = f"min({value})", f"max({value})", "NULL", "NULL"
         if kind == "string":
-            low, high, chars = "NULL", "NULL", f"coalesce(sum(length({value})), 0)"
-        else:
-            low, high, chars = f"min({value})", f"max({value})", "NULL"
+            low, high = "NULL", "NULL"
+            chars, multiline = f"coalesce(sum(length({value})), 0)", f"count_if(contains({value}, chr(10)))"
         return (
-            f"struct('{kind}' AS data_type, count(1) AS n_rows, count(1) - count({value}) AS n_missing, "
-            f"double({low}) AS min_value, double({high}) AS max_value, bigint({chars}) AS total_chars)"
+            f"struct({column_no} AS column_no, '{kind}' AS data_type, count(1) AS n_rows, "
+            f"count(1) - count({value}) AS n_missing, double({low}) AS min_value, double({high}) AS max_value, "
+            f"bigint({chars}) AS total_chars, bigint({multiline}) AS n_multiline)"
         )
 
-    figures = F.expr(f"array({', '.join(totals(*pair) for pair in df.dtypes)})")
+    figures = F.expr(f"array({', '.join(totals(n, *pair) for n, pair in enumerate(df.dtypes, start=1))})")
     by_name = df.agg(F.map_from_arrays(constant_array(df.columns, "string"), figures).alias("totals"))
-    listed = by_name.select(F.explode("totals").alias("column_name", "totals")).select("column_name", "totals.*")
-    return listed.join(distinct_counts(df, df.columns), "column_name")
+    return by_name.select(F.explode("totals").alias("column_name", "totals")).select("column_name", "totals.*")
 
 
 def approx_distinct_counts(df: DataFrame, names: Sequence[str], log2_sketch_size: int = 14) -> DataFrame:
@@ -92,7 +91,7 @@ def approx_distinct_counts(df: DataFrame, names: Sequence[str], log2_sketch_size
     It is exact up to the sketch size; beyond, its standard error is one over the root of that size.
     """
     sketches = (F.theta_sketch_agg(column(name), log2_sketch_size) for name in names)
-    parts = df.groupBy(F.spark_partition_id() % _SKETCH_MERGERS).agg(
+    parts = df.groupBy(F.spark_partition_id() % SKETCH_MERGERS).agg(
         F.count("*").alias("n_rows"),
         F.array(*(F.count_if(column(name).isNull()) for name in names)).alias("gaps"),
         F.array(*sketches).alias("sketches"),
@@ -127,16 +126,17 @@ def describe(series: SeriesSet, probabilities: Mapping[str, float] = QUARTILES)
 
 def approx_describe(series: SeriesSet, probabilities: Mapping[str, float], rank_error: float) -> DataFrame:
     """Exact count and extremes of each series with estimated quantiles, in a single pass."""
-    accuracy = round(2 / rank_error)
-    sketched = series.values.groupBy("series").agg(
-        F.count("*").alias("n"),
-        F.min("value").alias("min_value"),
-        F.percentile_approx("value", list(probabilities.values()), accuracy).alias("estimates"),
-        F.max("value").alias("max_value"),
+    n_points = round(1 / rank_error)
+    parts = quantile_points(series.values, ["series"], "value", n_points).withColumn("value", F.explode("points"))
+    whole = Window.partitionBy("series")
+    reached = F.sum("n").over(whole.orderBy("value")) / F.sum("n").over(whole)
+    sketched = parts.withColumn("reached", reached).groupBy("series").agg(
+        F.expr(f"sum(n) DIV {n_points}").alias("n"),
+        F.min("min_value").alias("min_value"),
+        *(F.min(F.when(F.col("reached") >= p, F.col("value"))).alias(name) for name, p in probabilities.items()),
+        F.max("max_value").alias("max_value"),
     )
-    levels = (F.get("estimates", at).alias(name) for at, name in enumerate(probabilities))
-    described = _with_empty_series(series, sketched)
-    return series.labelled(described.select("series", "n", "min_value", *levels, "max_value"))
+    return series.labelled(_with_empty_series(series, sketched).select(*sketched.columns))
 
 
 def box_summary(series: SeriesSet) -> DataFrame:
