@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import hashlib
 import re
-import zlib
 from collections import Counter
 from collections.abc import Iterable
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
 # Runs of characters that may not stand in a column name.
 _UNSAFE = re.compile(r"[^A-Za-z0-9_]+")
+_SUFFIX_DIGITS = 20
 
 
 def clean_name(name: str) -> str:
@@ -19,17 +23,22 @@ def clean_name(name: str) -> str:
 def unique_names(names: Iterable[str], reserved: Iterable[str] = ()) -> dict[str, str]:
     """Map each name to a clean one that is distinct even when case is ignored, as Spark ignores it.
 
-    Names that would collide with each other or with a ``reserved`` one get a checksum of their original
+    Names that would collide with each other or with a ``reserved`` one get a digest of their original
     spelling as a suffix. Unlike a running number, it stays the same when another colliding name turns up.
     """
     cleaned = {name: clean_name(name) for name in names}
     uses = Counter(name.lower() for name in (*cleaned.values(), *reserved))
-    taken = set(uses)
-    for name in sorted(cleaned):
-        if uses[cleaned[name].lower()] > 1 or not cleaned[name]:
-            candidate = f"{cleaned[name]}_{zlib.crc32(name.encode()):08x}"
-            while candidate.lower() in taken:
-                candidate += "x"
-            taken.add(candidate.lower())
-            cleaned[name] = candidate
+    for name, clean in cleaned.items():
+        if uses[clean.lower()] > 1 or not clean:
+            cleaned[name] = f"{clean}_{hashlib.sha256(name.encode()).hexdigest()[:_SUFFIX_DIGITS]}"
     return cleaned
+
+
+def clean_name_column(name: Column) -> Column:
+    """``clean_name`` for a column of names."""
+    return F.btrim(F.regexp_replace(name, _UNSAFE.pattern, "_"), F.lit("_"))
+
+
+def suffixed_name_column(name: Column) -> Column:
+    """What ``unique_names`` gives a name that collides, for a column of names."""
+    return F.concat_ws("_", clean_name_column(name), F.substring(F.sha2(name, 256), 1, _SUFFIX_DIGITS))

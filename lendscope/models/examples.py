@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-import math
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lendscope.operators.design import Design
+from lendscope.operators.design import Design, entries_at
 from lendscope.operators.sampling import SEED, TEST_SHARE, draw_folds, draw_holdout
 from lendscope.runtime import checkpoint
 from lendscope.sources.schemas import CLIENT, LABEL
@@ -18,8 +17,7 @@ FEATURES, IS_TEST, FOLD = "features", "is_test", "fold"
 
 # Fitting makes hundreds of passes. A task should hold enough numbers to repay its launch, and few enough to
 # stay in memory.
-_LEAST_CELLS_PER_TASK = 1_000_000
-_MOST_CELLS_PER_TASK = 16_000_000
+_CELLS_PER_TASK = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -54,21 +52,20 @@ class Examples:
     def encode(cls, applicants: DataFrame, design: Design, split: Split) -> Examples:
         """Encode and checkpoint the applicants.
 
-        Their place is fixed by their id, so the learners' seeded row samples do not depend on the layout of
-        the input files, and a task that has to be repeated draws the same rows.
+        Their partition and place are fixed by their id and the size of the table. The learners' seeded row
+        samples thus depend neither on the layout of the input files nor on the cluster, and a task that has to be
+        repeated draws the same rows.
         """
         parts = (part.alias(name) for name, part in split.columns.items())
         rows = applicants.select(CLIENT, LABEL, *parts, design.features().alias(FEATURES))
-        n_tasks = _task_count(applicants.sparkSession, split.n_rows * len(design), split.n_folds)
+        n_tasks = 1 + split.n_rows * len(design) // _CELLS_PER_TASK
         return cls(checkpoint(rows.repartition(n_tasks, CLIENT).sortWithinPartitions(CLIENT)), design)
 
+    def take(self, positions: Sequence[int]) -> Examples:
+        """The same rows with only the predictors at ``positions``."""
+        return Examples(self.rows.withColumn(FEATURES, entries_at(FEATURES, positions)), self.design.take(positions))
+
     def fingerprint(self) -> str:
         """A checksum of ids, labels, folds and features that ignores row order and summation noise."""
         content = F.xxhash64(CLIENT, LABEL, FOLD, F.col(FEATURES).cast("array<float>"))
         return self.rows.agg(F.hex(F.zeroifnull(F.bit_xor(content)))).first()[0].lower()
-
-
-def _task_count(spark: SparkSession, n_cells: int, n_folds: int | None) -> int:
-    """A search fits all folds of at least two candidates at a time, so each fit needs only its share of cores."""
-    cores = spark.sparkContext.defaultParallelism // (2 * n_folds if n_folds else 1)
-    return max(min(n_cells // _LEAST_CELLS_PER_TASK, cores), math.ceil(n_cells / _MOST_CELLS_PER_TASK), 1)

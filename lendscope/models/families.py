@@ -12,7 +12,7 @@ from pyspark.ml.classification import GBTClassificationModel, GBTClassifier, Log
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 
 from lendscope.models.preparation import GapMarker, Preparation, Standardiser
-from lendscope.models.space import Choice, Dimension, Interval, Settings, Size
+from lendscope.models.space import Choice, Dimension, Interval, Settings
 from lendscope.operators.design import Design
 from lendscope.operators.sampling import SEED
 
@@ -49,11 +49,6 @@ class Family:
     defaults: Settings
     space: Mapping[str, Dimension]
 
-    @property
-    def is_boosted(self) -> bool:
-        """Whether the first trees of a model are themselves the model that a smaller tree count gives."""
-        return self.model_class is GBTClassificationModel
-
     def complete(self, settings: Settings) -> Settings:
         """``settings`` with defaults for the rest."""
         unknown = sorted(set(settings) - set(self.defaults))
@@ -85,16 +80,17 @@ def _forest(settings: Settings, facts: TrainingFacts) -> Estimator:
 
 
 def _boosting(settings: Settings, facts: TrainingFacts) -> Estimator:
-    """A leaf budget is kept by making every leaf hold that share of the weight, at whatever depth."""
-    columns = settings.get("colsample_bytree", 1.0)
+    """MLlib grows trees level by level, so a leaf budget is kept by the greatest depth whose full tree fits it."""
+    columns, depth = settings.get("colsample_bytree", 1.0), settings["max_depth"]
+    if "num_leaves" in settings:
+        depth = min(depth, settings["num_leaves"].bit_length() - 1)
     return GBTClassifier(
         maxIter=settings[TREES],
-        maxDepth=settings["max_depth"],
+        maxDepth=depth,
         stepSize=settings["learning_rate"],
         subsamplingRate=settings["subsample"],
         featureSubsetStrategy="all" if columns == 1 else str(columns),
         minInstancesPerNode=_least_rows_per_leaf(settings),
-        minWeightFractionPerNode=1 / settings["num_leaves"] if "num_leaves" in settings else 0.0,
         maxBins=facts.bins,
         seed=SEED,
     )
@@ -111,8 +107,8 @@ _LEARNING_RATE = Interval(0.01, 0.3, log=True)
 _SAMPLED_SHARE = Interval(0.6, 1.0)
 _ROWS_PER_SPLIT = Choice.between(2, 20)
 _WEIGHTED_SPACE = {
-    TREES: Size(50, 300),
-    "max_depth": Size(2, 10),
+    TREES: Choice.between(50, 300),
+    "max_depth": Choice.between(2, 10),
     "learning_rate": _LEARNING_RATE,
     "subsample": _SAMPLED_SHARE,
     "colsample_bytree": _SAMPLED_SHARE,
@@ -126,7 +122,7 @@ LOGISTIC = Family(
     FILLED,
     _logistic,
     LogisticRegressionModel,
-    defaults={"c": 1.0, "balanced": False, "tolerance": 1e-4},
+    defaults={"c": 1.0, "balanced": False, "tolerance": 1e-6},
     space={"c": Interval(1e-4, 10.0, log=True), "balanced": _BALANCED},
 )
 RANDOM_FOREST = Family(
@@ -136,8 +132,8 @@ RANDOM_FOREST = Family(
     RandomForestRegressionModel,
     defaults={TREES: 100, "max_depth": 10, "min_samples_split": 2, "min_samples_leaf": 1, "balanced": False},
     space={
-        TREES: Size(50, 300),
-        "max_depth": Size(3, 20),
+        TREES: Choice.between(50, 300),
+        "max_depth": Choice.between(3, 20),
         "min_samples_split": _ROWS_PER_SPLIT,
         "min_samples_leaf": Choice.between(1, 10),
         "balanced": _BALANCED,
@@ -150,8 +146,8 @@ GRADIENT_BOOSTING = Family(
     GBTClassificationModel,
     defaults={**_BOOSTING_DEFAULTS, "min_samples_split": 2},
     space={
-        TREES: Size(50, 200),
-        "max_depth": Size(2, 8),
+        TREES: Choice.between(50, 200),
+        "max_depth": Choice.between(2, 8),
         "learning_rate": _LEARNING_RATE,
         "subsample": _SAMPLED_SHARE,
         "min_samples_split": _ROWS_PER_SPLIT,
@@ -166,7 +162,7 @@ LEAF_BUDGET_BOOSTING = Family(
     _boosting,
     GBTClassificationModel,
     defaults={**_WEIGHTED_DEFAULTS, "num_leaves": 31},
-    space={**_WEIGHTED_SPACE, "max_depth": Size(2, 15), "num_leaves": Choice.between(20, 150)},
+    space={**_WEIGHTED_SPACE, "max_depth": Choice.between(2, 15), "num_leaves": Choice.between(20, 150)},
 )
 
 FAMILIES = {

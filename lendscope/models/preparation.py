@@ -51,6 +51,10 @@ class Standardiser:
         """What was learned, in a form that JSON can hold."""
         return {"scales": [scale._asdict() for scale in self.scales]}
 
+    def take(self, positions: Sequence[int]) -> Standardiser:
+        """What was learned of the predictors at ``positions``."""
+        return Standardiser([self.scales[position] for position in positions])
+
     def kept(self, names: Sequence[str]) -> list[str]:
         """The names of the predictors that reach the vector."""
         return [name for name, scale in zip(names, self.scales, strict=True) if scale.median is not None]
@@ -91,6 +95,12 @@ class GapMarker:
         """What was learned, in a form that JSON can hold."""
         return {"arities": list(self.arities), "flagged": list(self.flagged)}
 
+    def take(self, positions: Sequence[int]) -> GapMarker:
+        """What was learned of the predictors at ``positions``."""
+        flagged = set(self.flagged)
+        still_flagged = [at for at, position in enumerate(positions) if position in flagged]
+        return GapMarker([self.arities[position] for position in positions], still_flagged)
+
     @property
     def bins(self) -> int:
         """The number of bins that trees need for these vectors."""

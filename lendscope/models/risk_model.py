@@ -2,20 +2,20 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field, replace
+from collections.abc import Mapping
+from dataclasses import dataclass
 
 from pyspark.ml import Model
-from pyspark.ml.classification import GBTClassificationModel, ProbabilisticClassificationModel
+from pyspark.ml.classification import ProbabilisticClassificationModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendscope.functions.arithmetic import cap_at, floor_at_zero
 from lendscope.models.examples import FEATURES
-from lendscope.models.families import TREES, Family, family_named
+from lendscope.models.families import Family, family_named
 from lendscope.models.preparation import VECTOR, Preparation
 from lendscope.models.space import Settings
-from lendscope.operators.cleaning import Cleaner
 from lendscope.operators.design import Design
 from lendscope.sources.filesystem import join_path, read_json, write_json
 from lendscope.sources.schemas import CLIENT
@@ -23,31 +23,32 @@ from lendscope.sources.store import Store
 
 PROBABILITY = "probability"
 
-_RECIPE_FILE, _CLASSIFIER_FOLDER = "preprocessing.json", "classifier"
+_PREPROCESSING_FILE, _CLASSIFIER_FOLDER = "preprocessing.json", "classifier"
 
 
 @dataclass(frozen=True)
 class RiskModel:
-    """Gives default probabilities. Each row is scored on its own, in a batch or in a stream."""
+    """Gives default probabilities. Each row is scored on its own, in a batch or in a stream.
+
+    ``recipe`` is a document that says how the model's input columns are built, or None if they are the raw ones.
+    """
 
     family: Family
     settings: Settings
     design: Design
     preparation: Preparation
     classifier: Model
-    cleaner: Cleaner = field(default_factory=Cleaner)
+    recipe: Mapping | None = None
 
-    def score(self, applicants: DataFrame) -> DataFrame:
-        """The id and default probability of each applicant, from the columns the model was trained on."""
-        cleaned = self.cleaner.apply(applicants)
-        return self.score_features(cleaned.select(CLIENT, self.design.features().alias(FEATURES)))
+    def score(self, applicants: DataFrame, *kept: str) -> DataFrame:
+        """The ``kept`` columns, id and default probability of each applicant, from the model's input columns."""
+        absent = sorted({predictor.source for predictor in self.design.predictors} - set(applicants.columns))
+        if absent:
+            raise ValueError(f"The model needs the column(s) {', '.join(absent)}, which the applicants lack.")
+        return self.score_features(applicants.select(*kept, CLIENT, self.design.features().alias(FEATURES)))
 
     def score_features(self, rows: DataFrame) -> DataFrame:
         """Replace the ``features`` of encoded rows by their default probability."""
-        return self.score_vectors(rows.select("*", self.preparation.vector())).drop(FEATURES, VECTOR)
-
-    def score_vectors(self, rows: DataFrame, name: str = PROBABILITY) -> DataFrame:
-        """Append the default probability of prepared rows as column ``name``."""
         classifier, output = self.classifier, "_output"
         if isinstance(classifier, ProbabilisticClassificationModel):
             columns = {"probabilityCol": output, "rawPredictionCol": "", "predictionCol": ""}
@@ -56,39 +57,33 @@ class RiskModel:
             columns = {"predictionCol": output}
             probability = cap_at(floor_at_zero(F.col(output)), 1.0)
         params = {classifier.getParam(param): value for param, value in {"featuresCol": VECTOR, **columns}.items()}
-        return classifier.transform(rows, params).withColumn(name, probability).drop(output)
-
-    def first_trees(self, spark: SparkSession, count: int) -> RiskModel:
-        """The boosted model as it stood after ``count`` trees, which is what fitting that many would give."""
-        fitted = self.classifier._java_obj
-        construct = getattr(spark._jvm, "org.apache.spark.ml.classification.GBTClassificationModel")
-        shorter = construct(fitted.uid(), fitted.trees()[:count], fitted.treeWeights()[:count])
-        return replace(self, settings={**self.settings, TREES: count}, classifier=GBTClassificationModel(shorter))
+        scored = classifier.transform(rows.select("*", self.preparation.vector()), params)
+        return scored.withColumn(PROBABILITY, probability).drop(FEATURES, VECTOR, output)
 
     def save(self, store: Store, name: str = "model") -> None:
-        """Store the classifier with its cleaning rules, feature list, levels and fitted statistics."""
-        recipe = {
+        """Store the classifier with its recipe, feature list, levels and fitted statistics."""
+        saved = {
             "family": self.family.name,
             "settings": dict(self.settings),
-            "cleaning_rules": self.cleaner.to_document(),
+            "recipe": self.recipe,
             "predictors": self.design.to_document(),
             "preparation": self.preparation.to_document(),
         }
         with store.new_version(name) as folder:
             self.classifier.write().session(store.spark).save(join_path(folder, _CLASSIFIER_FOLDER))
-            write_json(store.spark, join_path(folder, _RECIPE_FILE), recipe)
+            write_json(store.spark, join_path(folder, _PREPROCESSING_FILE), saved)
 
     @classmethod
     def load(cls, store: Store, name: str = "model") -> RiskModel:
         """The inverse of ``save``."""
         folder = store.latest(name)
-        recipe = read_json(store.spark, join_path(folder, _RECIPE_FILE))
-        family = family_named(recipe["family"])
+        saved = read_json(store.spark, join_path(folder, _PREPROCESSING_FILE))
+        family = family_named(saved["family"])
         return cls(
             family,
-            recipe["settings"],
-            Design.from_document(recipe["predictors"]),
-            family.encoding.preparation.from_document(recipe["preparation"]),
+            saved["settings"],
+            Design.from_document(saved["predictors"]),
+            family.encoding.preparation.from_document(saved["preparation"]),
             family.model_class.read().session(store.spark).load(join_path(folder, _CLASSIFIER_FOLDER)),
-            Cleaner.from_document(recipe["cleaning_rules"]),
+            saved["recipe"],
         )

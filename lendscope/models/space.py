@@ -42,28 +42,4 @@ class Interval:
         return random.uniform(self.low, self.high)
 
 
-@dataclass(frozen=True)
-class Size:
-    """A whole number that the cost of a fit grows with, such as the depth or the number of trees."""
-
-    low: int
-    high: int
-
-    @property
-    def options(self) -> range:
-        """All sizes, both bounds included."""
-        return range(self.low, self.high + 1)
-
-    def draw(self, random: Random) -> int:
-        """Any of the sizes."""
-        return random.choice(self.options)
-
-    def one_step_beyond(self, proven: int | None) -> Size:
-        """The sizes worth trying once ``proven`` has paid off.
-
-        The first step goes half as far again as the least size, and three steps reach seven times it.
-        """
-        return Size(self.low, min(math.ceil(3 * ((proven or self.low) - self.low / 2)), self.high))
-
-
-Dimension = Choice | Interval | Size
+Dimension = Choice | Interval

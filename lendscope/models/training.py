@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-from contextlib import ExitStack, contextmanager
+from collections.abc import Sequence
 from dataclasses import dataclass
+from threading import BoundedSemaphore
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -17,22 +17,33 @@ from lendscope.models.risk_model import PROBABILITY, RiskModel
 from lendscope.models.space import Settings
 from lendscope.operators import sampling
 from lendscope.operators.auc import exact_auc
-from lendscope.operators.design import Design
-from lendscope.runtime import cached, concurrent_map
 from lendscope.sources.schemas import LABEL
 
 _WEIGHT = "weight"
+# MLlib caches a copy of its rows for each running fit. All searches, families and folds share this limit.
+_FITS_AT_ONCE = BoundedSemaphore(12)
 
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """Labelled vectors and the preparation that was learned from the same rows. Many fits can share it."""
+    """Labelled examples and the preparation that was learned from them alone. Many fits can share it."""
 
-    vectors: DataFrame
-    design: Design
+    examples: Examples
     preparation: Preparation
     class_sizes: dict[int, int]
 
+    @classmethod
+    def prepare(cls, examples: Examples, encoding: Encoding, selection: Column) -> TrainingSet:
+        """Learn from the selected rows. They stay a view of the stored examples, so a fold costs no copy."""
+        rows = examples.rows.where(selection)
+        sizes = sampling.class_sizes(rows, LABEL)
+        preparation = encoding.preparation.learn(rows, examples.design, sum(sizes.values()))
+        return cls(Examples(rows, examples.design), preparation, sizes)
+
+    def take(self, positions: Sequence[int]) -> TrainingSet:
+        """The same rows with only the predictors at ``positions``. Nothing has to be learned again."""
+        return TrainingSet(self.examples.take(positions), self.preparation.take(positions), self.class_sizes)
+
     def fit(self, family: Family, settings: Settings | None = None) -> RiskModel:
         """Fit one model. Settings that are not given take the family's defaults."""
         settings = family.complete(settings or {})
@@ -45,31 +56,15 @@ class TrainingSet:
         total_weight = sum(weights[level] * size for level, size in self.class_sizes.items())
         learner = family.learner(settings, TrainingFacts(total_weight, self.preparation.bins))
         learner.setParams(featuresCol=VECTOR, labelCol=LABEL, weightCol=_WEIGHT)
-        classifier = learner.fit(self.vectors.withColumn(_WEIGHT, sampling.per_class(LABEL, weights)))
-        return RiskModel(family, settings, self.design, self.preparation, classifier)
-
-
-@contextmanager
-def training_sets(examples: Examples, encoding: Encoding, selections: Sequence[Column]) -> Iterator[list[TrainingSet]]:
-    """One cached training set for each selection of rows, each prepared from its own rows alone."""
-
-    def prepare(selection: Column) -> TrainingSet:
-        rows = examples.rows.where(selection)
-        sizes = sampling.class_sizes(rows, LABEL)
-        preparation = encoding.preparation.learn(rows, examples.design, sum(sizes.values()))
-        return TrainingSet(rows.select(LABEL, preparation.vector()), examples.design, preparation, sizes)
-
-    prepared = concurrent_map(examples.rows.sparkSession, prepare, selections)
-    with ExitStack() as caches:
-        for training in prepared:
-            caches.enter_context(cached(training.vectors))
-        yield prepared
+        weight = sampling.per_class(LABEL, weights).alias(_WEIGHT)
+        with _FITS_AT_ONCE:
+            classifier = learner.fit(self.examples.rows.select(LABEL, weight, self.preparation.vector()))
+        return RiskModel(family, settings, self.examples.design, self.preparation, classifier)
 
 
 def fit_model(examples: Examples, family: Family, settings: Settings | None = None) -> RiskModel:
     """Fit one model on the rows that are not held out."""
-    with training_sets(examples, family.encoding, [~F.col(IS_TEST)]) as (training,):
-        return training.fit(family, settings)
+    return TrainingSet.prepare(examples, family.encoding, ~F.col(IS_TEST)).fit(family, settings)
 
 
 class HoldoutResult(NamedTuple):

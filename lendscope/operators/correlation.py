@@ -13,7 +13,7 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lendscope.functions.columns import constant_array, double_array
+from lendscope.functions.columns import column, constant_array, double_array
 from lendscope.operators import comoments
 from lendscope.operators.ranking import top_rows
 
@@ -45,6 +45,32 @@ def label_correlations(df: DataFrame, features: Column, names: Sequence[str], la
     return pairs.select(_name_at("x", names).alias("feature"), "n_pairs", "correlation")
 
 
+def cross_correlations(df: DataFrame, measures: Sequence[str], features: Sequence[str]) -> DataFrame:
+    """``(measure, feature, n_pairs, correlation)`` for every one of some columns with every one of others."""
+    pairs = _correlate(df.select(double_array(features).alias("x"), double_array(measures).alias("y")))
+    found = pairs.select(_name_at("y", measures).alias("measure"), _name_at("x", features).alias("feature"), "*")
+    names = {"measure": measures, "feature": features}
+    wanted = df.sparkSession.range(1).select(*(F.explode(constant_array(names[x], "string")).alias(x) for x in names))
+    complete = wanted.join(found, list(names), "left")
+    return complete.select(*names, F.zeroifnull("n_pairs").alias("n_pairs"), "correlation")
+
+
+def indicator_correlations(df: DataFrame, names: Sequence[str], label: str) -> DataFrame:
+    """The correlation of ``label`` with the indicator ``<column>_<level>`` of each level of some string columns.
+
+    It follows from the level's count and label sum, so no indicator is built and there may be any number of levels.
+    """
+    y = column(label).cast("double")
+    labelled = df.where(y.isNotNull())
+    n, mean, deviation = labelled.agg(F.count("*"), F.avg(y), F.stddev_pop(y)).first()
+    cells = labelled.select(F.posexplode(F.array(*map(column, names))).alias("position", "level"), y.alias("y"))
+    share = F.try_divide(F.count("*"), F.lit(n))
+    ratio = F.try_divide((F.avg("y") - mean) * F.sqrt(share), F.sqrt(1 - share) * deviation)
+    levels = cells.dropna().groupBy("position", "level").agg(ratio.alias("ratio"))
+    feature = F.concat_ws("_", _name_at("position", names), "level").alias("feature")
+    return levels.select(feature, F.lit(n).cast("bigint").alias("n_pairs"), _clamped("ratio").alias("correlation"))
+
+
 def strongest(correlations: DataFrame, count: int, tie_breakers: Sequence[str]) -> DataFrame:
     """The ``count`` defined correlations of greatest absolute value, with their ``place``."""
     strength = F.round(F.abs("correlation"), _RANKING_PLACES)
@@ -72,9 +98,13 @@ def _correlate(arrays: DataFrame) -> DataFrame:
         parts.withColumns(offsets)
         .groupBy("x", "y")
         .agg(F.sum("n").cast("bigint").alias("n_pairs"), ratio.alias("ratio"))
-        .withColumn("correlation", F.when(F.abs("ratio") > 1, F.signum("ratio")).otherwise(F.col("ratio")))
+        .withColumn("correlation", _clamped("ratio"))
     )
 
 
+def _clamped(ratio: str) -> Column:
+    return F.when(F.abs(ratio) > 1, F.signum(ratio)).otherwise(F.col(ratio))
+
+
 def _name_at(position: str, names: Sequence[str]) -> Column:
     return F.get(constant_array(names, "string"), F.col(position).cast("int"))

@@ -10,7 +10,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendscope.functions.columns import column, constant_array, double_array, numeric_columns
+from lendscope.functions.columns import constant_array, double_array, numeric_columns
 from lendscope.operators.vocabulary import Vocabulary, indicator_name, level_position
 from lendscope.operators.wide import WideTable
 from lendscope.runtime import small_table
@@ -21,14 +21,21 @@ NUMBER, INDICATOR, CATEGORY = "number", "indicator", "category"
 class Predictor(NamedTuple):
     """One entry of the array.
 
-    A number is the value of ``source``, or null. An indicator is 1 where ``source`` equals its one level, None
-    standing for null. A category is the place from 1 of the value among ``levels``, or 0 if missing or unseen.
+    A number is the value of ``source``, or of its ``entry`` if that is an array of level features. An indicator is
+    1 where ``source`` equals its one level, None standing for null. A category is the place from 1 of the value
+    among ``levels``, or 0 if missing or unseen.
     """
 
     name: str
     kind: str
     source: str
     levels: Sequence[str | None] = ()
+    entry: int | None = None
+
+    @property
+    def feature(self) -> str:
+        """The feature of the table that this encodes: for an indicator, its string column."""
+        return self.source if self.kind == INDICATOR else self.name
 
 
 @dataclass(frozen=True)
@@ -38,27 +45,36 @@ class Design:
     predictors: Sequence[Predictor]
 
     @classmethod
-    def one_hot(
-        cls, table: WideTable, vocabulary: Vocabulary, exclude: Collection[str], null_indicators: bool = True
-    ) -> Design:
-        """The numeric columns in table order, then each string column's indicators, the one for null last."""
+    def numeric(cls, table: WideTable, exclude: Collection[str]) -> Design:
+        """The numeric columns in table order, then the level features."""
+        plain = [Predictor(name, NUMBER, name) for name in numeric_columns(table.frame)]
+        entries = [
+            Predictor(name, NUMBER, array, entry=position)
+            for array, names in table.level_arrays.items()
+            for position, name in enumerate(names)
+        ]
+        return cls([predictor for predictor in plain + entries if predictor.name not in exclude])
+
+    @classmethod
+    def one_hot(cls, table: WideTable, vocabulary: Vocabulary, exclude: Collection[str]) -> Design:
+        """The numeric features, then each string column's indicators, the one for null last."""
         indicators = [
             Predictor(indicator_name(name, level), INDICATOR, name, (level,))
             for name, levels in vocabulary.levels.items()
             if name not in exclude
-            for level in ([*levels, None] if null_indicators else levels)
+            for level in [*levels, None]
         ]
-        return cls([*_numbers(table, exclude), *indicators])
+        return cls([*cls.numeric(table, exclude).predictors, *indicators])
 
     @classmethod
     def categorical(cls, table: WideTable, vocabulary: Vocabulary, exclude: Collection[str]) -> Design:
-        """The numeric columns in table order, then one category per string column."""
+        """The numeric features, then one category per string column."""
         categories = [
             Predictor(name, CATEGORY, name, tuple(levels))
             for name, levels in vocabulary.levels.items()
             if name not in exclude
         ]
-        return cls([*_numbers(table, exclude), *categories])
+        return cls([*cls.numeric(table, exclude).predictors, *categories])
 
     @classmethod
     def from_document(cls, document: Sequence[Mapping]) -> Design:
@@ -81,38 +97,55 @@ class Design:
         """The predictors of one kind."""
         return Design([predictor for predictor in self.predictors if predictor.kind == kind])
 
+    def take(self, positions: Sequence[int]) -> Design:
+        """The predictors at ``positions``."""
+        return Design([self.predictors[position] for position in positions])
+
     def sorted_by_name(self) -> Design:
         """The same predictors, ascending by the code points of their names."""
         return Design(sorted(self.predictors, key=lambda predictor: predictor.name))
 
     def names_table(self, spark: SparkSession) -> DataFrame:
-        """One row per entry: its zero-based position, its name and the column it comes from."""
-        rows = [(position, entry.name, entry.source) for position, entry in enumerate(self.predictors)]
+        """One row per entry: its zero-based position, its name and the feature it comes from."""
+        rows = [(position, entry.name, entry.feature) for position, entry in enumerate(self.predictors)]
         return small_table(spark, rows, "position int, feature string, column_name string").coalesce(1)
 
     def features(self) -> Column:
         """The ``array<double>`` of a row's predictors."""
-        runs = groupby(self.predictors, key=lambda p: (p.kind, p.source if p.kind == INDICATOR else None))
-        return F.concat(double_array([]), *(_BLOCKS[kind](list(run)) for (kind, _), run in runs))
+        runs = groupby(self.predictors, key=_block_of)
+        return F.concat(double_array([]), *(block(list(run)) for (block, _), run in runs))
 
 
-def _numbers(table: WideTable, exclude: Collection[str]) -> list[Predictor]:
-    names = table.feature_names()
-    return [Predictor(names[source], NUMBER, source) for source in numeric_columns(table.frame, exclude)]
+def entries_at(array: str, positions: Sequence[int]) -> Column:
+    """The entries of an array column at the zero-based ``positions``."""
+    if positions and list(positions) == list(range(positions[0], positions[-1] + 1)):
+        return F.slice(array, positions[0] + 1, len(positions))
+    return F.transform(constant_array(positions, "int"), lambda position: F.get(array, position))
 
 
-def _number_block(run: Sequence[Predictor]) -> Column:
+def _block_of(predictor: Predictor) -> tuple:
+    """Neighbours for which this is equal are encoded by one small expression, however many they are."""
+    if predictor.kind == INDICATOR:
+        return _indicator_block, predictor.source
+    if predictor.kind == CATEGORY:
+        return _category_block, None
+    return (_column_block, None) if predictor.entry is None else (_entry_block, predictor.source)
+
+
+def _column_block(run: Sequence[Predictor]) -> Column:
     return double_array(predictor.source for predictor in run)
 
 
+def _entry_block(run: Sequence[Predictor]) -> Column:
+    return entries_at(run[0].source, [predictor.entry for predictor in run])
+
+
 def _category_block(run: Sequence[Predictor]) -> Column:
     return F.array(*(level_position(predictor.source, predictor.levels) for predictor in run)).cast("array<double>")
 
 
 def _indicator_block(run: Sequence[Predictor]) -> Column:
-    """One small expression per column, however many levels it has."""
-    levels = constant_array((predictor.levels[0] for predictor in run), "string")
-    return F.transform(levels, lambda level: level.eqNullSafe(column(run[0].source)).cast("double"))
-
-
-_BLOCKS = {NUMBER: _number_block, CATEGORY: _category_block, INDICATOR: _indicator_block}
+    """A window onto a constant with a single 1, moved so that the 1 falls on the row's level, or just outside."""
+    position = level_position(run[0].source, [predictor.levels[0] for predictor in run])
+    zeros = [0] * len(run)
+    return F.slice(constant_array([*zeros, 1, *zeros], "double"), len(run) + 2 - position, len(run))

@@ -6,15 +6,12 @@ share of the rows costs no more than any other. The same rollups run on streams.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendscope.functions.columns import quote
-from lendscope.functions.names import unique_names
-from lendscope.operators.vocabulary import indicator_name, level_position
-from lendscope.operators.wide import WideTable
 
 # All but size skip nulls. A sum without values is 0, and last is the last value that is not null. The mean is
 # spelt out so that it shares its running total with the sum.
@@ -27,13 +24,6 @@ _STATISTICS = {
     "size": "count(1)",
     "last": "max_by({value}, CASE WHEN {value} IS NOT NULL THEN {order} END)",
 }
-# The statistics of a 0/1 indicator all follow from one count, which keeps the shuffled rows narrow.
-_INDICATOR_STATISTICS = {
-    "min": "double(count_if({value}) = count(1))",
-    "max": "double(count_if({value}) > 0)",
-    "mean": "count_if({value}) / count(1)",
-    "sum": "double(count_if({value}))",
-}
 
 
 def rollup(
@@ -49,51 +39,14 @@ def rollup(
         statistics: For each column, any of ``min``, ``max``, ``mean``, ``std``, ``sum``, ``size``, ``last``.
         order_by: The column without ties that decides which value is ``last``.
     """
-    return rollup_with_levels(WideTable(df), keys, prefix, statistics, {}, order_by).frame
-
-
-def rollup_with_levels(
-    table: WideTable,
-    keys: Sequence[str],
-    prefix: str,
-    statistics: Mapping[str, Sequence[str]],
-    levels: Mapping[str, Sequence[str | None]],
-    order_by: str | None = None,
-) -> WideTable:
-    """As ``rollup``, where a column listed in ``levels`` stands for one 0/1 indicator per level.
-
-    The level None stands for null. Results that derive from a level, here or in ``table``, get safe names.
-    """
-    plain, derived, positions = {}, {}, {}
+    aggregates = []
     for name, wanted in statistics.items():
-        if name in levels:
-            position = f"_position{len(positions)}"
-            positions[position] = level_position(name, levels[name])
-            for at, level in enumerate(levels[name], start=1):
-                stem = f"{prefix}_{indicator_name(name, level)}"
-                derived.update(_aggregates(stem, wanted, _INDICATOR_STATISTICS, f"{position} = {at}", None))
-        else:
-            stem = f"{prefix}_{table.level_columns.get(name, name)}"
-            outputs = derived if name in table.level_columns else plain
-            outputs.update(_aggregates(stem, wanted, _STATISTICS, quote(name), order_by))
-
-    safe = unique_names(derived, reserved=[*keys, *plain])
-    outputs = plain | {safe[feature]: expression for feature, expression in derived.items()}
-    rolled = (
-        table.frame.where(" AND ".join(f"{quote(key)} IS NOT NULL" for key in keys))
-        .withColumns(positions)
-        .groupBy(*map(quote, keys))
-        .agg(*(F.expr(f"{expression} AS {quote(name)}") for name, expression in outputs.items()))
-    )
-    return WideTable(rolled, {name: feature for feature, name in safe.items()})
-
-
-def _aggregates(
-    stem: str, wanted: Sequence[str], templates: Mapping[str, str], value: str, order_by: str | None
-) -> Iterable[tuple[str, str]]:
-    for statistic in wanted:
-        if statistic not in templates:
-            raise ValueError(f"Unknown statistic {statistic!r} for {stem}; choose from {', '.join(templates)}.")
-        if statistic == "last" and order_by is None:
-            raise ValueError("The statistic 'last' needs order_by, because rows have no order of their own.")
-        yield f"{stem}_{statistic}", templates[statistic].format(value=value, order=quote(order_by or ""))
+        for statistic in wanted:
+            if statistic not in _STATISTICS:
+                raise ValueError(f"Unknown statistic {statistic!r} for {name}; choose from {', '.join(_STATISTICS)}.")
+            if statistic == "last" and order_by is None:
+                raise ValueError("The statistic 'last' needs order_by, because rows have no order of their own.")
+            expression = _STATISTICS[statistic].format(value=quote(name), order=quote(order_by or ""))
+            aggregates.append(F.expr(f"{expression} AS {quote(f'{prefix}_{name}_{statistic}')}"))
+    keyed = df.where(" AND ".join(f"{quote(key)} IS NOT NULL" for key in keys))
+    return keyed.groupBy(*map(quote, keys)).agg(*aggregates)

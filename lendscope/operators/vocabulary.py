@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
@@ -11,18 +12,16 @@ from pyspark.sql import functions as F
 from lendscope.functions.columns import column, constant_array, string_columns
 from lendscope.operators.frequencies import value_counts
 from lendscope.operators.ranking import rank_within
-from lendscope.runtime import checkpoint, small_table
+from lendscope.operators.skew import salted_join
+from lendscope.runtime import small_table
+from lendscope.sources.scratch import materialize
 
 # How a missing value is spelt in the name of an indicator.
 NULL_LEVEL = "nan"
-# Every level becomes a column or an array entry, so a vocabulary beyond this size is refused.
-MAX_LEVELS = 10_000
-# A level is frequent if it fills more than one in this many rows, so a column has fewer such levels.
-_MAX_FREQUENT_LEVELS = 1_000
 
 
 class TooManyLevels(ValueError):
-    """The columns hold more distinct values than can become features."""
+    """The columns hold more distinct values than the caller allows."""
 
 
 @dataclass(frozen=True)
@@ -32,14 +31,18 @@ class Vocabulary:
     levels: Mapping[str, Sequence[str]]
 
     @classmethod
-    def learn(cls, df: DataFrame, names: Sequence[str] | None = None, max_levels: int = MAX_LEVELS) -> Vocabulary:
-        """Find the levels of the named columns, or of all string columns, in one pass."""
+    def learn(cls, df: DataFrame, names: Sequence[str] | None = None, max_levels: int | None = None) -> Vocabulary:
+        """Find the levels of the named columns, or of all string columns, in one pass.
+
+        A vocabulary serves encodings with an entry per level, so it is about as large as one of their rows. Give
+        ``max_levels`` to fail early on a column of free text.
+        """
         names = string_columns(df) if names is None else names
         distinct = value_counts(df, names, "level").select("column_name", "level")
-        rows = distinct.orderBy("level").limit(max_levels + 1).collect() if names else []
-        if len(rows) > max_levels:
+        rows = (distinct if max_levels is None else distinct.limit(max_levels + 1)).collect() if names else []
+        if max_levels is not None and len(rows) > max_levels:
             raise TooManyLevels(f"{', '.join(names)} hold more than {max_levels} levels; drop free-text columns.")
-        return cls._of_rows(names, rows)
+        return cls._of_rows(names, sorted(rows))
 
     @classmethod
     def from_table(cls, table: DataFrame) -> Vocabulary:
@@ -73,44 +76,44 @@ class Vocabulary:
 
 
 def level_position(name: str, levels: Sequence[str | None]) -> Column:
-    """The place from 1 of a column's value in ``levels``, where None stands for null; 0 if it is not there."""
+    """The place from 1 of a column's value in ``levels``, where None stands for null; 0 if it is not there.
+
+    The levels travel as a constant hash table, so a row is compared with one or two of them however many there are.
+    """
+    buckets = [{} for _ in range(len(levels) + 1)]
+    for position, level in enumerate(levels, start=1):
+        if level is not None:
+            buckets[zlib.crc32(level.encode()) % len(buckets)][level] = position
+    bucket = (F.crc32(column(name)) % len(buckets)).cast("int")
+    texts = constant_array((list(entries) for entries in buckets), "array<string>")[bucket]
+    positions = constant_array(([0, *entries.values()] for entries in buckets), "array<int>")[bucket]
     null_position = levels.index(None) + 1 if None in levels else 0
-    position = F.array_position(constant_array(levels, "string"), column(name))
-    return F.coalesce(position.cast("int"), F.lit(null_position))
+    return F.coalesce(positions[F.array_position(texts, column(name))], F.lit(null_position))
 
 
-def category_codes(df: DataFrame, max_levels: int = MAX_LEVELS) -> tuple[DataFrame, DataFrame]:
+def category_codes(df: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
     """Replace each string by the zero-based place of its level, and give the table of levels and codes.
 
-    A small vocabulary travels with the plan. A larger one stays distributed and is joined.
+    The levels stay distributed. All strings are coded by one salted join in long form, and the table itself is
+    joined once. ``key`` only spreads its rows, so it may repeat or be null.
     """
     names = string_columns(df)
-    try:
-        vocabulary = Vocabulary.learn(df, names, max_levels)
-    except TooManyLevels:
-        return _joined_codes(df, names)
-    coded = df.withColumns({name: vocabulary.code(name) for name in names})
-    return coded, vocabulary.to_table(df.sparkSession).dropna().select("column_name", "code", "level")
-
-
-def _joined_codes(df: DataFrame, names: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-    """Code any number of levels with one join per column.
-
-    The few frequent levels are coded from constants. Their rows and the nulls are salted past the join, so
-    that they spread over all tasks.
-    """
-    ranked = rank_within(value_counts(df, names, "level"), ["column_name"], ["level"], total_of="n")
-    levels = checkpoint(ranked.withColumns({"code": (F.col("place") - 1).cast("int"), "_salt": F.lit(0)}))
-    frequent = levels.where(F.col("n") * _MAX_FREQUENT_LEVELS > F.col("total")).collect()
-    coded = df
-    for name in names:
-        codes = {row.level: row.code for row in frequent if row.column_name == name}
-        known = F.get(constant_array(codes.values(), "int"), level_position(name, list(codes)) - 1)
-        salt = F.when(column(name).isNull() | known.isNotNull(), F.hash(*map(column, df.columns))).otherwise(0)
-        lookup = levels.where(F.col("column_name") == name).select("level", "_salt", "code")
-        joined = coded.withColumn("_salt", salt).join(lookup.toDF(name, "_salt", "_code"), [name, "_salt"], "left")
-        coded = joined.withColumn(name, F.coalesce(known, "_code")).select(*map(column, df.columns))
-    return coded, levels.select("column_name", "code", "level")
+    ranked = rank_within(value_counts(df, names, "level"), ["column_name"], ["level"])
+    code = (F.col("place") - 1).cast("int").alias("code")
+    levels = materialize(ranked.select("column_name", code, F.col("level").cast("string")))
+    if not names:
+        return df, levels
+
+    texts = F.array(*map(column, names))
+    rows = df.withColumn("_row", F.unhex(F.md5(F.to_json(F.struct(column(key), texts)))))
+    cells = rows.select("_row", F.posexplode(texts).alias("position", "level"))
+    cell = F.struct(constant_array(names, "string")[F.col("position")].alias("column_name"), "level")
+    lookup = levels.select(F.struct("column_name", "level").alias("cell"), "code")
+    coded = salted_join(cells.select("_row", "position", cell.alias("cell")), lookup, "cell", "_row", "left")
+    in_order = F.sort_array(F.collect_set(F.struct("position", "code")))["code"]
+    joined = rows.join(coded.groupBy("_row").agg(in_order.alias("_codes")), "_row")
+    replaced = joined.withColumns({name: F.col("_codes")[position] for position, name in enumerate(names)})
+    return replaced.select(*map(column, df.columns)), levels
 
 
 def indicator_name(name: str, level: str | None) -> str:

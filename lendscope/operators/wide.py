@@ -1,4 +1,4 @@
-"""Tables with one column per feature, where some features are named after levels found in the data."""
+"""Feature tables in which some features are named after levels found in the data."""
 
 from __future__ import annotations
 
@@ -8,55 +8,108 @@ from dataclasses import dataclass, field, replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lendscope.functions.columns import constant_array, double_array
+from lendscope.functions.columns import constant_array, double_array, quote
+from lendscope.functions.names import unique_names
 from lendscope.operators.keys import attach
+from lendscope.operators.vocabulary import Vocabulary
 from lendscope.sources.filesystem import join_path, read_json, write_json
 from lendscope.sources.store import Store
 
 LEVEL_FEATURES = "level_features"
 
-_NAMES_FILE = "_level_columns.json"
+_LAYOUT_FILE = "_level_features.json"
 
 
 @dataclass(frozen=True)
 class WideTable:
-    """A DataFrame and the verbatim feature names behind those of its columns that derive from levels.
+    """A DataFrame whose level features lie in a few arrays, so that its plan is the same for any number of levels.
 
-    Levels may hold any character and may differ only in case, so they cannot be column names as they are.
-    ``level_columns`` maps each such safe column name to the feature's verbatim name.
+    Attributes:
+        level_arrays: For each such ``array<double>`` column, the verbatim feature name of every entry. The arrays
+            are never null.
+        vocabularies: The levels behind those features, by the table that they were found in.
     """
 
     frame: DataFrame
-    level_columns: Mapping[str, str] = field(default_factory=dict)
+    level_arrays: Mapping[str, Sequence[str]] = field(default_factory=dict)
+    vocabularies: Mapping[str, Vocabulary] = field(default_factory=dict)
 
-    def feature_names(self, exclude: Collection[str] = ()) -> dict[str, str]:
-        """The verbatim name of every column, in table order."""
-        return {name: self.level_columns.get(name, name) for name in self.frame.columns if name not in exclude}
+    @property
+    def level_names(self) -> list[str]:
+        """The verbatim names of all level features, in order."""
+        return [name for names in self.level_arrays.values() for name in names]
+
+    def feature_names(self, exclude: Collection[str] = ()) -> list[str]:
+        """The names of the plain columns, then those of the level features."""
+        plain = (name for name in self.frame.columns if name not in self.level_arrays)
+        return [name for name in (*plain, *self.level_names) if name not in exclude]
 
     def transform(self, step: Callable[[DataFrame], DataFrame]) -> WideTable:
-        """Apply a step that keeps the level columns."""
+        """Apply a step that keeps the level arrays."""
         return replace(self, frame=step(self.frame))
 
     def attach(self, rollups: Sequence[WideTable], keys: Sequence[str]) -> WideTable:
-        """Left-join rollups with one row per key."""
-        names = {name: feature for table in (self, *rollups) for name, feature in table.level_columns.items()}
-        return WideTable(attach(self.frame, [rollup.frame for rollup in rollups], keys), names)
+        """Left-join rollups with one row per key. Without a match, all their features are null."""
+        added = {array: names for rollup in rollups for array, names in rollup.level_arrays.items()}
+        vocabularies = {name: levels for table in (self, *rollups) for name, levels in table.vocabularies.items()}
+        missing = F.lit(None).cast("double")
+        joined = attach(self.frame, [rollup.frame for rollup in rollups], keys).withColumns(
+            {array: F.coalesce(array, F.array_repeat(missing, len(names))) for array, names in added.items()}
+        )
+        return WideTable(joined, {**self.level_arrays, **added}, vocabularies)
+
+    def gaps(self) -> DataFrame:
+        """``(feature, n_rows, n_missing)`` for every column and level feature, from one pass."""
+        plain = (f"{quote(name)} IS NULL" for name in self.frame.columns if name not in self.level_arrays)
+        markers = F.expr(f"CAST(array({', '.join(f'if({gap}, NULL, 0)' for gap in plain)}) AS array<double>)")
+        cells = self.frame.select(F.posexplode(F.concat(markers, *self.level_arrays)).alias("position", "value"))
+        counts = cells.groupBy("position").agg(F.count("*").alias("n_rows"), F.count("value").alias("n_present"))
+        names = constant_array(self.feature_names(), "string")
+        listed = self.frame.sparkSession.range(1).select(F.posexplode(names).alias("position", "feature"))
+        known = listed.join(counts, "position", "left").fillna(0)
+        return known.select("feature", "n_rows", (F.col("n_rows") - F.col("n_present")).alias("n_missing"))
 
     def packed(self) -> DataFrame:
-        """Fold the level columns into one map by verbatim name, so that the schema is the same for any data."""
-        keys = constant_array(self.level_columns.values(), "string")
-        features = F.map_from_arrays(keys, double_array(self.level_columns))
-        return self.frame.withColumn(LEVEL_FEATURES, features).drop(*self.level_columns)
+        """The level features as one map by verbatim name, so that the schema is the same for any data."""
+        values = F.concat(double_array([]), *self.level_arrays)
+        features = F.map_from_arrays(constant_array(self.level_names, "string"), values)
+        return self.frame.withColumn(LEVEL_FEATURES, features).drop(*self.level_arrays)
+
+    def safe_names(self) -> dict[str, str]:
+        """A column name for each level feature. Levels may hold any character and may differ only in case."""
+        return unique_names(self.level_names, reserved=self.frame.columns)
+
+    def flat(self) -> DataFrame:
+        """One column per feature, the level features under their ``safe_names``."""
+        safe = self.safe_names()
+        entries = (
+            f"{quote(array)}[{position}] AS {quote(safe[name])}"
+            for array, names in self.level_arrays.items()
+            for position, name in enumerate(names)
+        )
+        return self.frame.selectExpr(*(quote(c) for c in self.frame.columns if c not in self.level_arrays), *entries)
 
     def write(self, store: Store, name: str) -> WideTable:
-        """Store the table together with its verbatim names, and return the stored copy."""
+        """Store the ``flat`` table with its verbatim names and levels, and return the stored copy."""
+        safe = self.safe_names()
+        layout = {
+            "columns": {array: {safe[name]: name for name in names} for array, names in self.level_arrays.items()},
+            "levels": {table: vocabulary.levels for table, vocabulary in self.vocabularies.items()},
+        }
         with store.new_version(name) as folder:
-            self.frame.write.parquet(folder)
-            write_json(store.spark, join_path(folder, _NAMES_FILE), self.level_columns)
-        return replace(self, frame=store.spark.read.schema(self.frame.schema).parquet(folder))
+            self.flat().write.parquet(folder)
+            write_json(store.spark, join_path(folder, _LAYOUT_FILE), layout)
+        return WideTable.read(store, name)
 
     @classmethod
     def read(cls, store: Store, name: str) -> WideTable:
         """The inverse of ``write``."""
         folder = store.latest(name)
-        return cls(store.spark.read.parquet(folder), read_json(store.spark, join_path(folder, _NAMES_FILE)))
+        layout = read_json(store.spark, join_path(folder, _LAYOUT_FILE))
+        arrays = layout["columns"]
+        folded = store.spark.read.parquet(folder).withColumns({array: double_array(arrays[array]) for array in arrays})
+        return cls(
+            folded.drop(*(safe for columns in arrays.values() for safe in columns)),
+            {array: list(columns.values()) for array, columns in arrays.items()},
+            {table: Vocabulary(levels) for table, levels in layout["levels"].items()},
+        )

@@ -2,21 +2,25 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendscope.functions import credit
-from lendscope.functions.columns import column, numeric_columns
+from lendscope.functions.columns import column, double_array, numeric_columns, string_columns
 from lendscope.operators.auc import approx_auc, exact_auc, stack_scores
-from lendscope.operators.correlation import label_correlations, pairwise_correlations, strongest
-from lendscope.operators.design import Design
+from lendscope.operators.correlation import (
+    cross_correlations,
+    indicator_correlations,
+    label_correlations,
+    pairwise_correlations,
+    strongest,
+)
+from lendscope.operators.summaries import empty_columns
 from lendscope.operators.unions import union_tagged
-from lendscope.operators.vocabulary import Vocabulary
-from lendscope.operators.wide import WideTable
 from lendscope.plans.applications import APPLICATION_CLEANING
-from lendscope.runtime import concurrently
+from lendscope.runtime import concurrent_map, concurrently
 from lendscope.sources.schemas import IDENTIFIERS, LABEL, LOAN_TABLES, NOT_PREDICTORS
 from lendscope.sources.tables import read_table, read_tables
 
@@ -38,12 +42,55 @@ def top_correlated_pairs(spark: SparkSession, data_dir: str, table: str = "burea
 def top_target_correlations(spark: SparkSession, data_dir: str, count: int = 20) -> DataFrame:
     """Find the cleaned and one-hot encoded application features most correlated with default."""
     applications = read_table(spark, data_dir, "application_train")
-    cleaner, vocabulary = concurrently(
-        spark, lambda: APPLICATION_CLEANING.fit(applications), lambda: Vocabulary.learn(applications)
+    cleaner, of_levels = concurrently(
+        spark,
+        lambda: APPLICATION_CLEANING.fit(applications),
+        lambda: indicator_correlations(applications, string_columns(applications), LABEL),
     )
-    cleaned = cleaner.apply(applications)
-    design = Design.one_hot(WideTable(cleaned), vocabulary, NOT_PREDICTORS, null_indicators=False)
-    return strongest(label_correlations(cleaned, design.features(), design.names, LABEL), count, ["feature"])
+    numbers = numeric_columns(applications, exclude=NOT_PREDICTORS)
+    of_numbers = label_correlations(cleaner.apply(applications), double_array(numbers), numbers, LABEL)
+    return strongest(of_numbers.unionByName(of_levels), count, ["feature"])
+
+
+def history_measures() -> dict[str, dict[str, Column]]:
+    """The measures of lateness, shortfall, card use and age that each history table gives."""
+    payment = credit.payment_columns()
+    return {
+        "previous_application": {"years_decision": credit.years_ago("days_decision")},
+        "installments_payments": {name: payment[name] for name in ("dpd", "dbd", "amt_diff")},
+        "credit_card_balance": {"limit_use_ratio": credit.utilization()},
+        "pos_cash_balance": {"years_balance": credit.years_of_balance()},
+    }
+
+
+def derived_measure_correlations(
+    spark: SparkSession,
+    data_dir: str,
+    table: str | None = None,
+    columns: Sequence[str] | None = None,
+    measures: Mapping[str, str] | None = None,
+) -> DataFrame:
+    """Correlate derived measures with each other and with the numeric columns of their table.
+
+    By default this covers all ``history_measures``. For one ``table``, ``columns`` narrows what they are compared
+    with, and ``measures`` replaces them by SQL expressions with their names.
+    """
+    standard = history_measures()
+    if table is None and (columns or measures):
+        raise ValueError("Name the table that the columns or measures belong to.")
+    if table is not None and table not in standard and not measures:
+        raise ValueError(f"{table} has no standard measures; give some.")
+
+    def correlate(name: str) -> DataFrame:
+        derived = {measure: F.expr(sql) for measure, sql in measures.items()} if measures else standard[name]
+        rows = read_table(spark, data_dir, name)
+        numbers = [*(columns or numeric_columns(rows, exclude=IDENTIFIERS))]
+        left_out = {*derived, *empty_columns(rows.select(*map(column, numbers)))}
+        features = [*derived, *(number for number in numbers if number not in left_out)]
+        return cross_correlations(rows.withColumns(derived), list(derived), features).where("measure <> feature")
+
+    tables = [table] if table else list(standard)
+    return union_tagged(dict(zip(tables, concurrent_map(spark, correlate, tables))), "table_name")
 
 
 def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """The correlations and the exact ROC-AUC, restated in DuckDB SQL."""
 
-from itertools import combinations_with_replacement
+from itertools import combinations_with_replacement, starmap
 
 from lendscope.plans.applications_sql import CLEAN_OUTLIERS, TRAIN
 from lendscope.plans.shared_sql import correlation, numbers, stack, strings, table, union
@@ -50,3 +50,35 @@ ROC_AUC = f"""
             + (count(*) OVER (PARTITION BY score_name, v) - 1) / 2 AS mean_rank
         FROM {stack(TRAIN, ["ext_source_1", "ext_source_2", "ext_source_3"], "score_name")})
     GROUP BY score_name"""
+
+_HISTORY_MEASURES = {
+    "previous_application": {"years_decision": "-days_decision / 365"},
+    "installments_payments": {
+        "dpd": "if(days_entry_payment < days_instalment, 0, days_entry_payment - days_instalment)",
+        "dbd": "if(days_instalment < days_entry_payment, 0, days_instalment - days_entry_payment)",
+        "amt_diff": "amt_instalment - amt_payment",
+    },
+    "credit_card_balance": {
+        "limit_use_ratio": "amt_balance / if(amt_credit_limit_actual = 0, 1, amt_credit_limit_actual)"
+    },
+    "pos_cash_balance": {"years_balance": "abs(months_balance) / 12"},
+}
+
+
+def _against_measures(name: str, measures: dict[str, str]) -> str:
+    features = {**{column: column for column in numbers(name)}, **measures}
+    pairs = ", ".join(
+        f"{{measure: '{measure}', feature: '{feature}', x: ({x})::DOUBLE, y: ({y})::DOUBLE}}"
+        for measure, y in measures.items()
+        for feature, x in features.items()
+        if feature != measure
+    )
+    return f"""
+    WITH filled AS (SELECT DISTINCT feature FROM {stack(table(name), numbers(name), "feature")} WHERE v IS NOT NULL)
+    SELECT '{name}' AS table_name, measure, feature, {correlation("x", "y")}
+    FROM (SELECT unnest([{pairs}], recursive := true) FROM {table(name)})
+    WHERE feature IN (FROM filled) OR feature IN {list(measures)}
+    GROUP BY measure, feature"""
+
+
+DERIVED_MEASURE_CORRELATIONS = "SELECT * FROM " + union(starmap(_against_measures, _HISTORY_MEASURES.items()))

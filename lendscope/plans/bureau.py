@@ -2,62 +2,110 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Mapping
+from dataclasses import replace
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendscope.functions import credit
 from lendscope.functions.columns import as_doubles, numeric_columns
-from lendscope.operators.keys import without_orphans
-from lendscope.operators.rollup import rollup_with_levels
+from lendscope.operators.keys import attach, without_orphans
+from lendscope.operators.level_rollup import SparseFeatures, densify, indicators, rollup_sparse, sparse_entry
+from lendscope.operators.rollup import rollup
 from lendscope.operators.series import SeriesSet
+from lendscope.operators.skew import salted_join
 from lendscope.operators.summaries import describe
-from lendscope.operators.vocabulary import Vocabulary, null_level_to_null
+from lendscope.operators.vocabulary import Vocabulary, level_position, null_level_to_null
 from lendscope.operators.wide import WideTable
 from lendscope.runtime import concurrently
 from lendscope.sources.schemas import BUREAU_TABLES, CLIENT, CREDIT, IDENTIFIERS
+from lendscope.sources.scratch import materialize
 from lendscope.sources.store import Store
 from lendscope.sources.tables import read_table, read_tables
 
-BALANCE_STATISTICS = {"months_balance": ("min", "max", "size"), "status": ("mean", "sum")}
 CLIENT_STATISTICS = ("mean", "max", "min", "sum")
 
 
+def count_statuses(balances: DataFrame) -> DataFrame:
+    """The number and the span of each credit's months in each status, the null status included."""
+    return balances.groupBy(CREDIT, "status").agg(
+        F.count("*").alias("status_sum"),
+        F.min("months_balance").alias("first_month"),
+        F.max("months_balance").alias("last_month"),
+    )
+
+
 def roll_up_balances(credits: DataFrame, balances: DataFrame) -> WideTable:
-    """Span, length and status mix of each credit's monthly history.
+    """Span, length and status mix of each known credit's months. A status of unknown credits gives no feature."""
+    histories, statuses = _credit_histories(credits, balances)
+    mix = _status_mix(statuses)
+    dense = histories.withColumn("bb_levels", densify(mix.entries, len(mix.names), lambda entry: [entry["value"]]))
+    return WideTable(dense.drop("statuses"), {"bb_levels": mix.names}, {"bureau_balance": statuses})
 
-    A status that only unknown credits have gives no feature. Their rows are left for the caller's join to
-    drop: by then each credit is one row, so a credit with very many months cannot skew it.
-    """
-    known = without_orphans(balances.select(CREDIT, "status").distinct(), credits, CREDIT)
-    statuses = Vocabulary.learn(known, ["status"])
-    return rollup_with_levels(WideTable(balances), [CREDIT], "bb", BALANCE_STATISTICS, statuses.levels)
 
+def build_bureau_features(
+    credits: DataFrame, balances: DataFrame, known: Mapping[str, Vocabulary] | None = None
+) -> WideTable:
+    """One row per client: four statistics of every number, level and monthly summary of their credits.
 
-def build_bureau_features(credits: DataFrame, balances: DataFrame) -> WideTable:
-    """One row per client: four statistics of every number, level and monthly summary of their credits."""
+    The levels are learned, unless ``known`` has the vocabularies of an earlier result.
+    """
     credits = null_level_to_null(credits)
-    histories, vocabulary = concurrently(
-        credits.sparkSession, lambda: roll_up_balances(credits, balances), lambda: Vocabulary.learn(credits)
+    (histories, statuses), vocabulary = concurrently(
+        credits.sparkSession,
+        lambda: _credit_histories(credits, balances, known["bureau_balance"] if known else None),
+        lambda: known["bureau"] if known else Vocabulary.learn(credits),
     )
-    detailed = WideTable(credits).attach([histories], [CREDIT])
-    detailed = detailed.transform(lambda df: df.withColumns(credit.bureau_columns()))
-    measures = numeric_columns(detailed.frame, exclude=IDENTIFIERS)
-    return rollup_with_levels(
-        detailed.transform(lambda df: as_doubles(df, measures)),
-        [CLIENT],
-        "bureau",
-        dict.fromkeys([*measures, *vocabulary.levels], CLIENT_STATISTICS),
-        vocabulary.levels_and_null(),
+    detailed = attach(credits, [histories.drop("statuses")], [CREDIT]).withColumns(credit.bureau_columns())
+    measures = numeric_columns(detailed, exclude=IDENTIFIERS)
+    plain = rollup(as_doubles(detailed, measures), [CLIENT], "bureau", dict.fromkeys(measures, CLIENT_STATISTICS))
+
+    groups = [_status_mix(statuses), *indicators(vocabulary, lambda name: CLIENT_STATISTICS)]
+    levels = rollup_sparse(attach(credits, [histories], [CREDIT]), [CLIENT], "bureau", groups)
+    learned = {"bureau": vocabulary, "bureau_balance": statuses}
+    return replace(WideTable(plain).attach([levels], [CLIENT]), vocabularies=learned)
+
+
+def _credit_histories(
+    credits: DataFrame, balances: DataFrame, statuses: Vocabulary | None = None
+) -> tuple[DataFrame, Vocabulary]:
+    """One row per known credit with months, and the statuses. The months are scanned and shuffled once.
+
+    Orphans are dropped after counting, when a credit with very many months is a few rows and cannot skew the join.
+    """
+    counts = materialize(without_orphans(count_statuses(balances), credits, CREDIT))
+    statuses = statuses or Vocabulary.learn(counts, ["status"])
+    placed = counts.withColumn("position", level_position("status", statuses.levels["status"]) - 1)
+    listed = F.collect_list(F.when(F.col("position") >= 0, F.struct("position", "status_sum")))
+    histories = placed.groupBy(CREDIT).agg(
+        F.min("first_month").alias("bb_months_balance_min"),
+        F.max("last_month").alias("bb_months_balance_max"),
+        F.sum("status_sum").alias("bb_months_balance_size"),
+        F.sort_array(listed).alias("statuses"),
     )
+    return histories, statuses
+
+
+def _status_mix(statuses: Vocabulary) -> SparseFeatures:
+    """The share and the number of a credit's months in each status."""
+
+    def share_and_count(status: Column) -> Column:
+        position, months = 2 * status["position"], status["status_sum"]
+        share = months / F.col("bb_months_balance_size")
+        return F.array(sparse_entry(position, share), sparse_entry(position + 1, months))
+
+    names = [f"bb_status_{status}_{figure}" for status in statuses.levels["status"] for figure in ("mean", "sum")]
+    return SparseFeatures(names, F.flatten(F.transform("statuses", share_and_count)), CLIENT_STATISTICS)
 
 
 def drop_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the monthly bureau reports whose credit the bureau table knows.
 
-    Should one credit hold very many reports, adaptive execution splits its side of the join.
+    The reports of one credit are spread over several tasks by their month, in case there are very many.
     """
     credits, balances = read_tables(spark, data_dir, BUREAU_TABLES).values()
-    return without_orphans(balances, credits, CREDIT)
+    return salted_join(balances, credits.select(CREDIT), CREDIT, "months_balance", "left_semi")
 
 
 def bureau_credit_columns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,8 +116,7 @@ def bureau_credit_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bureau_balance_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise each known bureau credit's monthly history: span, length and status mix."""
-    credits, balances = read_tables(spark, data_dir, BUREAU_TABLES).values()
-    return roll_up_balances(credits, balances).transform(lambda df: without_orphans(df, credits, CREDIT)).packed()
+    return roll_up_balances(*read_tables(spark, data_dir, BUREAU_TABLES).values()).packed()
 
 
 def bureau_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

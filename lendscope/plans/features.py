@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import asdict, dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendscope.functions.columns import constant_array, double_array
 from lendscope.operators.cleaning import Cleaner
 from lendscope.operators.correlation import label_correlations
-from lendscope.operators.summaries import SPARSE_SHARE, column_gaps
+from lendscope.operators.design import Design
+from lendscope.operators.summaries import SPARSE_SHARE
+from lendscope.operators.vocabulary import Vocabulary
 from lendscope.operators.wide import WideTable
 from lendscope.plans.applications import APPLICATION_CLEANING, with_application_features
 from lendscope.plans.bureau import build_bureau_features
@@ -21,39 +23,11 @@ from lendscope.sources.store import Store
 from lendscope.sources.tables import read_table, read_tables
 
 
-def history_features(
-    spark: SparkSession, data_dir: str, bureau: bool = True, previous: bool = True
-) -> list[WideTable]:
-    """The chosen histories, each rolled up to one row per client."""
-    builders = []
-    if bureau:
-        builders.append(lambda: build_bureau_features(*read_tables(spark, data_dir, BUREAU_TABLES).values()))
-    if previous:
-        builders.append(lambda: build_previous_features(*read_tables(spark, data_dir, LOAN_TABLES).values()))
-    return concurrently(spark, *builders)
-
-
-def assemble_features(
-    applications: DataFrame, histories: Sequence[WideTable], cleaner: Cleaner, derive: bool = True
-) -> WideTable:
-    """Derive, clean and attach the histories. Derived features see the values before cleaning."""
-    derived = with_application_features(applications) if derive else applications
-    return WideTable(cleaner.apply(derived)).attach(histories, [CLIENT])
+@dataclass(frozen=True)
+class FeatureSet:
+    """The groups of features that a table holds beside the application's own columns.
 
-
-def build_feature_table(
-    spark: SparkSession,
-    data_dir: str,
-    *,
-    derive: bool = True,
-    bureau: bool = True,
-    previous: bool = True,
-    clean: bool = True,
-    null_placeholder_years: bool = False,
-) -> WideTable:
-    """The training applicants with the chosen groups of features.
-
-    Args:
+    Attributes:
         derive: Append the features of the application itself.
         bureau: Attach the features of credits with other lenders.
         previous: Attach the features of earlier applications and loans.
@@ -61,24 +35,108 @@ def build_feature_table(
         null_placeholder_years: Null ``employed_years`` for applicants without a job, for whom the placeholder
             day otherwise gives about -1000.
     """
+
+    derive: bool = True
+    bureau: bool = True
+    previous: bool = True
+    clean: bool = True
+    null_placeholder_years: bool = False
+
+    @classmethod
+    def of(cls, choice: str | Mapping[str, bool]) -> FeatureSet:
+        """One of ``FEATURE_SETS`` by its name, or any other by its options."""
+        if not isinstance(choice, str):
+            return cls(**choice)
+        if choice not in FEATURE_SETS:
+            raise ValueError(f"There is no feature set {choice!r}; choose from {', '.join(FEATURE_SETS)}.")
+        return FEATURE_SETS[choice]
+
+
+FEATURE_SETS = {
+    "raw": FeatureSet(derive=False, bureau=False, previous=False, clean=False),
+    "bureau": FeatureSet(derive=False, previous=False, clean=False),
+    "full": FeatureSet(),
+}
+
+
+@dataclass(frozen=True)
+class FeatureRecipe:
+    """A feature set and all that was learned to build it, which gives any later applicants the same features."""
+
+    feature_set: FeatureSet = FEATURE_SETS["raw"]
+    cleaner: Cleaner = field(default_factory=Cleaner)
+    history_levels: Mapping[str, Vocabulary] = field(default_factory=dict)
+
+    @classmethod
+    def from_document(cls, document: Mapping | None) -> FeatureRecipe:
+        """The inverse of ``to_document``. None stands for the raw application columns."""
+        if document is None:
+            return cls()
+        levels = {table: Vocabulary(levels) for table, levels in document["history_levels"].items()}
+        return cls(FeatureSet(**document["options"]), Cleaner.from_document(document["cleaning_rules"]), levels)
+
+    def to_document(self) -> dict:
+        """The recipe in a form that JSON can hold."""
+        return {
+            "options": asdict(self.feature_set),
+            "cleaning_rules": self.cleaner.to_document(),
+            "history_levels": {table: vocabulary.levels for table, vocabulary in self.history_levels.items()},
+        }
+
+    def histories(self, spark: SparkSession, data_dir: str) -> list[WideTable]:
+        """The histories of a folder, rolled up with the recipe's levels."""
+        return history_features(spark, data_dir, self.feature_set, self.history_levels)
+
+    def apply(self, applications: DataFrame, histories: Sequence[WideTable]) -> WideTable:
+        """Derive, clean and attach the histories. Derived features see the values before cleaning."""
+        if self.feature_set.derive:
+            applications = with_application_features(applications)
+            if self.feature_set.null_placeholder_years:
+                years = F.when(F.col("is_employed") == 1, F.col("employed_years"))
+                applications = applications.withColumn("employed_years", years)
+        return WideTable(self.cleaner.apply(applications)).attach(histories, [CLIENT])
+
+
+def history_features(
+    spark: SparkSession,
+    data_dir: str,
+    feature_set: FeatureSet = FEATURE_SETS["full"],
+    known: Mapping[str, Vocabulary] | None = None,
+) -> list[WideTable]:
+    """The histories that a feature set needs, each rolled up to one row per client."""
+    builders = []
+    if feature_set.bureau:
+        builders.append(lambda: build_bureau_features(*read_tables(spark, data_dir, BUREAU_TABLES).values(), known))
+    if feature_set.previous:
+        builders.append(lambda: build_previous_features(*read_tables(spark, data_dir, LOAN_TABLES).values(), known))
+    return concurrently(spark, *builders)
+
+
+def learn_features(
+    spark: SparkSession, data_dir: str, feature_set: FeatureSet
+) -> tuple[FeatureRecipe, list[WideTable]]:
+    """The recipe of a feature set, its cap learned from the training applicants, and the rolled-up histories."""
     applications = read_table(spark, data_dir, "application_train")
     histories, cleaner = concurrently(
         spark,
-        lambda: history_features(spark, data_dir, bureau, previous),
-        lambda: APPLICATION_CLEANING.fit(applications) if clean else Cleaner(),
+        lambda: history_features(spark, data_dir, feature_set),
+        lambda: APPLICATION_CLEANING.fit(applications) if feature_set.clean else Cleaner(),
     )
-    table = assemble_features(applications, histories, cleaner, derive)
-    if derive and null_placeholder_years:
-        years = F.when(F.col("is_employed") == 1, F.col("employed_years"))
-        table = table.transform(lambda df: df.withColumn("employed_years", years))
-    return table
+    levels = {table: vocabulary for history in histories for table, vocabulary in history.vocabularies.items()}
+    return FeatureRecipe(feature_set, cleaner, levels), histories
+
+
+def build_feature_table(spark: SparkSession, data_dir: str, **options: bool) -> WideTable:
+    """The training applicants with the features that the ``options`` of ``FeatureSet`` choose; by default, all."""
+    recipe, histories = learn_features(spark, data_dir, FeatureSet(**options))
+    return recipe.apply(read_table(spark, data_dir, "application_train"), histories)
 
 
 def feature_table(spark: SparkSession, data_dir: str, output_dir: str | None = None, **options: bool) -> DataFrame:
     """Build and store one row of features per applicant from their application and all their histories.
 
-    ``options`` are those of ``build_feature_table``. The stored table has one column per feature; in the
-    result, the features named after levels are folded into the map ``level_features``.
+    ``options`` are those of ``FeatureSet``. The stored table has one column per feature; in the result, the
+    features named after levels are folded into the map ``level_features``.
     """
     store = Store.for_job(spark, "feature_table", output_dir)
     return build_feature_table(spark, data_dir, **options).write(store, "feature_table").packed()
@@ -87,10 +145,9 @@ def feature_table(spark: SparkSession, data_dir: str, output_dir: str | None = N
 def feature_table_sparsity(spark: SparkSession, data_dir: str, threshold: float = SPARSE_SHARE) -> DataFrame:
     """Report the gaps in every feature, and which features the sparse-column rule would drop."""
     table = build_feature_table(spark, data_dir).transform(lambda df: df.drop(CLIENT, LABEL))
-    names = constant_array(table.feature_names().values(), "string")
     share = F.try_divide("n_missing", "n_rows")
-    return column_gaps(table.frame).select(
-        F.element_at(names, F.col("column_no")).alias("feature"),
+    return table.gaps().select(
+        "feature",
         "n_missing",
         share.alias("missing_share"),
         (share > threshold).alias("is_sparse"),
@@ -102,5 +159,5 @@ def history_target_correlations(spark: SparkSession, data_dir: str) -> DataFrame
     """Screen every feature of the credit histories by its correlation with default."""
     outcomes = read_table(spark, data_dir, "application_train").select(CLIENT, LABEL)
     table = WideTable(outcomes).attach(history_features(spark, data_dir), [CLIENT])
-    names = table.feature_names(exclude=outcomes.columns)
-    return label_correlations(table.frame, double_array(names), list(names.values()), LABEL)
+    design = Design.numeric(table, exclude=outcomes.columns)
+    return label_correlations(table.frame, design.features(), design.names, LABEL)

@@ -3,19 +3,25 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lendscope.functions import credit
 from lendscope.functions.arithmetic import flag
-from lendscope.functions.columns import as_doubles, numeric_columns
-from lendscope.functions.names import clean_name, unique_names
+from lendscope.functions.columns import as_doubles, numeric_columns, string_columns
+from lendscope.functions.names import clean_name_column, suffixed_name_column
+from lendscope.operators.frequencies import value_counts
 from lendscope.operators.keys import attach
-from lendscope.operators.rollup import rollup, rollup_with_levels
-from lendscope.operators.vocabulary import Vocabulary, indicator_name, null_level_to_null
+from lendscope.operators.level_rollup import indicators, rollup_sparse
+from lendscope.operators.rollup import rollup
+from lendscope.operators.skew import with_group_summary
+from lendscope.operators.vocabulary import NULL_LEVEL, Vocabulary, null_level_to_null
 from lendscope.operators.wide import WideTable
 from lendscope.runtime import small_table
 from lendscope.sources.schemas import CLIENT, IDENTIFIERS, LOAN, LOAN_TABLES, ROW_ORDER
+from lendscope.sources.scratch import materialize
 from lendscope.sources.store import Store
 from lendscope.sources.tables import read_table, read_tables
 
@@ -60,16 +66,24 @@ def client_statistics(name: str) -> tuple[str, str]:
 
 
 def build_previous_features(
-    applications: DataFrame, payments: DataFrame, cards: DataFrame, pos: DataFrame
+    applications: DataFrame,
+    payments: DataFrame,
+    cards: DataFrame,
+    pos: DataFrame,
+    known: Mapping[str, Vocabulary] | None = None,
 ) -> WideTable:
-    """One row per client: two statistics of every number, level and loan summary of their applications."""
+    """One row per client: two statistics of every number, level and loan summary of their applications.
+
+    The levels are learned, unless ``known`` has the vocabularies of an earlier result.
+    """
     applications = null_level_to_null(applications)
-    vocabulary = Vocabulary.learn(applications)
+    vocabulary = known["previous_application"] if known else Vocabulary.learn(applications)
     detailed = with_loan_details(applications, payments, cards, pos)
     measures = numeric_columns(detailed, exclude=IDENTIFIERS)
-    statistics = {name: client_statistics(name) for name in ("rejected_flag", *measures, *vocabulary.levels)}
-    table = WideTable(as_doubles(detailed, measures))
-    return rollup_with_levels(table, [CLIENT], "prev", statistics, vocabulary.levels_and_null())
+    statistics = {name: client_statistics(name) for name in ("rejected_flag", *measures)}
+    plain = rollup(as_doubles(detailed, measures), [CLIENT], "prev", statistics)
+    levels = rollup_sparse(applications, [CLIENT], "prev", indicators(vocabulary, client_statistics))
+    return replace(WideTable(plain).attach([levels], [CLIENT]), vocabularies={"previous_application": vocabulary})
 
 
 def installment_timing(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -129,16 +143,18 @@ def previous_features(spark: SparkSession, data_dir: str, output_dir: str | None
 
 def clean_feature_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the level features of earlier applications with the safe column names they are stored under."""
-    vocabulary = Vocabulary.learn(null_level_to_null(read_table(spark, data_dir, "previous_application")))
-    sources = {
-        f"prev_{indicator_name(name, level)}_{statistic}": name
-        for name, levels in vocabulary.levels_and_null().items()
-        for level in levels
-        for statistic in client_statistics(name)
-    }
-    rows = [
-        (raw, sources[raw], clean_name(raw), unique != clean_name(raw), unique)
-        for raw, unique in unique_names(sources).items()
-    ]
-    schema = "raw_name string, column_name string, clean_name string, collides boolean, unique_name string"
-    return small_table(spark, rows, schema)
+    applications = read_table(spark, data_dir, "previous_application")
+    names = string_columns(applications)
+    wanted = [(name, statistic) for name in names for statistic in client_statistics(name)]
+    statistics = small_table(spark, wanted, "column_name string, statistic string")
+    levels = value_counts(applications, names, "level").select("column_name", "level")
+    with_null = levels.union(statistics.select("column_name", F.lit(NULL_LEVEL)))
+    features = with_null.join(F.broadcast(statistics), "column_name")
+    raw = F.concat_ws("_", F.lit("prev"), "column_name", "level", "statistic")
+    distinct = features.groupBy(raw.alias("raw_name")).agg(F.max("column_name").alias("column_name"))
+
+    cleaned = distinct.withColumn("clean_name", clean_name_column(F.col("raw_name")))
+    folded = materialize(cleaned.withColumn("folded", F.lower("clean_name")))
+    compared = with_group_summary(folded, "folded", "raw_name", (F.count("*") > 1).alias("collides"))
+    unique = F.when(F.col("collides"), suffixed_name_column(F.col("raw_name"))).otherwise(F.col("clean_name"))
+    return compared.select("raw_name", "column_name", "clean_name", "collides", unique.alias("unique_name"))

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendscope.functions.columns import column, numeric_columns
+from lendscope.functions.columns import column, numeric_columns, string_columns
 from lendscope.operators import sampling
 from lendscope.operators.design import INDICATOR, Design
 from lendscope.operators.frequencies import label_shares
@@ -17,9 +18,10 @@ from lendscope.operators.summaries import SPARSE_SHARE, empty_columns, sparse_co
 from lendscope.operators.unions import union_tagged
 from lendscope.operators.vocabulary import Vocabulary, category_codes, null_level_to_null
 from lendscope.operators.wide import WideTable
-from lendscope.plans.features import build_feature_table
+from lendscope.plans.features import FeatureSet, build_feature_table
 from lendscope.runtime import concurrently, small_table
 from lendscope.sources.schemas import CLIENT, LABEL, NOT_PREDICTORS
+from lendscope.sources.scratch import materialize
 from lendscope.sources.store import Store
 from lendscope.sources.tables import read_table, read_tables
 
@@ -65,7 +67,7 @@ def training_table_one_hot(
 def training_table_categorical(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the applications with category codes for strings, for models that take categories and gaps."""
     store = Store.for_job(spark, "training_table_categorical", output_dir)
-    coded, levels = category_codes(read_table(spark, data_dir, "application_train"))
+    coded, levels = category_codes(read_table(spark, data_dir, "application_train"), CLIENT)
     return store.write_all({"training_table": coded, "levels": levels})["training_table"]
 
 
@@ -83,6 +85,42 @@ def full_training_table(spark: SparkSession, data_dir: str, output_dir: str | No
     return stored.withColumn("n_missing", n_missing.cast("bigint"))
 
 
+def pruned_training_table(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    features: str | Mapping[str, bool] = "full",
+    drop_sparse: bool = True,
+    threshold: float = SPARSE_SHARE,
+    one_hot: bool = False,
+) -> DataFrame:
+    """Store a training table of any feature set for tree models: sparse features dropped, strings coded, gaps kept.
+
+    ``features`` holds the numbers and ``categories`` the codes of the strings, each in order of name. With
+    ``one_hot``, the strings become indicators among the ``features`` instead.
+    """
+    store = Store.for_job(spark, "pruned_training_table", output_dir)
+    table = build_feature_table(spark, data_dir, **asdict(FeatureSet.of(features))).transform(materialize)
+    gaps = table.transform(lambda df: df.drop(*NOT_PREDICTORS)).gaps()
+    sparse = store.write("dropped", gaps.where(F.lit(drop_sparse) & (F.try_divide("n_missing", "n_rows") > threshold)))
+    dropped = {row.feature for row in sparse.collect()}
+
+    strings = sorted(string_columns(table.frame, exclude=dropped))
+    vocabulary = Vocabulary.learn(table.frame, strings if one_hot else [])
+    design = Design.one_hot(table, vocabulary, {*NOT_PREDICTORS, *dropped}).sorted_by_name()
+    categories = [] if one_hot else strings
+    rows = table.frame.select(CLIENT, LABEL, design.features().alias("features"), *map(column, categories))
+    coded, levels = category_codes(rows, CLIENT)
+    codes = F.array(*map(column, categories)).cast("array<int>").alias("categories")
+    outputs = {
+        "training_table": coded.select(CLIENT, LABEL, "features", codes),
+        "feature_names": design.names_table(spark),
+        "category_names": small_table(spark, enumerate(categories), "position int, column_name string"),
+        "levels": vocabulary.to_table(spark) if one_hot else levels,
+    }
+    return store.write_all(outputs)["training_table"].withColumn("n_dropped", F.lit(len(dropped)).cast("bigint"))
+
+
 def encode_new_applicants(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """One-hot encode new applicants with the stored training vocabulary, and count their unseen levels."""
     store = Store.for_job(spark, "encode_new_applicants", output_dir)

@@ -10,6 +10,12 @@ from lendscope.sources.store import Store
 from tests.datasets import write_awkward_tables
 
 
+def supplied_tables(size: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"], size))
+
+
 @pytest.fixture(scope="session")
 def spark():
     session = (
@@ -29,19 +35,19 @@ def spark():
 @pytest.fixture(scope="session")
 def tiny_dir():
     """Tables of about 160 applicants."""
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    return supplied_tables("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def small_dir():
     """Tables of about 1,600 applicants."""
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return supplied_tables("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def medium_dir():
     """Tables of about 16,000 applicants, enough for a stable ROC-AUC."""
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.1"))
+    return supplied_tables("sf0.1")
 
 
 @pytest.fixture(scope="session")

@@ -1,5 +1,9 @@
 """The classifiers: held-out accuracy on planted signals, a direct solve, and round trips through storage."""
 
+import subprocess
+import sys
+from pathlib import Path
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -17,7 +21,8 @@ from lendscope.models.families import (
 from lendscope.models.risk_model import RiskModel
 from lendscope.models.training import HoldoutResult, fit_model
 from lendscope.plans import scoring
-from lendscope.plans.features import history_features
+from lendscope.plans.features import FEATURE_SETS, FeatureRecipe, history_features
+from lendscope.runtime import concurrent_map
 from lendscope.sources.tables import read_table
 from tests.support import assert_same_table, frame, pairwise_auc, planted_applicants, read_pandas
 
@@ -59,31 +64,46 @@ def test_test_rows_do_not_reach_the_model(planted):
     assert model.classifier.coefficients == other.classifier.coefficients
 
 
-def test_boosting_tells_rare_gaps_from_low_values_and_needs_no_order_of_levels(spark):
+@pytest.mark.parametrize("family", [WEIGHTED_BOOSTING, LEAF_BUDGET_BOOSTING], ids=lambda family: family.name)
+def test_boosting_tells_rare_gaps_from_low_values_and_needs_no_order_of_levels(spark, family):
     ids = np.arange(2000)
     x, k = np.where(ids % 101 == 0, np.nan, ids), (ids % 10).astype(str)
     applicants = pd.DataFrame({"sk_id_curr": ids, "x": x, "k": k})
     applicants["target"] = (applicants.x.isna() | applicants.k.isin(["1", "4", "6", "9"])).astype("int64")
-    _, scores = fit(frame(spark, applicants), WEIGHTED_BOOSTING, {"n_estimators": 1, "max_depth": 2})
+    _, scores = fit(frame(spark, applicants), family, {"n_estimators": 1, "max_depth": 2})
     assert HoldoutResult.measure(scores)[2:] == (1, 1)
 
 
-def test_deep_trees_keep_their_leaf_budget(planted):
-    settings = {"n_estimators": 3, "max_depth": 15, "num_leaves": 20, "scale_pos_weight": 9.0}
+@pytest.mark.parametrize("subsample", [1.0, 0.6])
+def test_deep_trees_keep_their_leaf_budget_whatever_the_row_sampling(planted, subsample):
+    settings = {"n_estimators": 3, "max_depth": 15, "num_leaves": 20, "scale_pos_weight": 9.0, "subsample": subsample}
     model, _ = fit(planted, LEAF_BUDGET_BOOSTING, settings)
     assert all(10 < (tree.numNodes + 1) // 2 <= 20 for tree in model.classifier.trees)
 
 
-def test_the_first_trees_are_the_model_with_fewer_trees(spark, planted):
-    sampled = {"max_depth": 2, "subsample": 0.7, "colsample_bytree": 0.7}
-    longer, _ = fit(planted, WEIGHTED_BOOSTING, {**sampled, "n_estimators": 7})
-    shorter, _ = fit(planted.repartition(3), WEIGHTED_BOOSTING, {**sampled, "n_estimators": 4})
-    assert_same_table(longer.first_trees(spark, 4).score(planted), shorter.score(planted))
+def forest_scores(spark) -> list[float]:
+    _, scores = fit(frame(spark, planted_applicants(3000)), RANDOM_FOREST, FEW_TREES)
+    return [row.probability for row in sorted(scores.collect())]
+
+
+def test_a_seeded_forest_is_the_same_on_another_number_of_cores(spark, monkeypatch):
+    monkeypatch.setattr("lendscope.models.examples._CELLS_PER_TASK", 10_000)
+    script = """if True:
+        from pyspark.sql import SparkSession
+        from lendscope.models import examples
+        from tests.test_models import forest_scores
+        examples._CELLS_PER_TASK = 10_000
+        options = {"spark.ui.enabled": "false", "spark.sql.shuffle.partitions": "3"}
+        print(*forest_scores(SparkSession.builder.master("local[1]").config(map=options).getOrCreate()))"""
+    printed = subprocess.check_output([sys.executable, "-c", script], cwd=Path(__file__).parents[1], text=True)
+    assert list(map(float, printed.splitlines()[-1].split())) == pytest.approx(forest_scores(spark), abs=1e-12)
 
 
 def test_bad_requests_are_refused(spark, planted, tiny_dir):
     with pytest.raises(ValueError, match="no model type 'perceptron'"):
         scoring.baseline_evaluation(spark, tiny_dir, model="perceptron")
+    with pytest.raises(ValueError, match="gradient_boosting has no setting balanced"):
+        scoring.baseline_evaluation(spark, tiny_dir, model="gradient_boosting", balanced=True)
     with pytest.raises(ValueError, match="no setting depth"):
         LOGISTIC.complete({"depth": 3})
     with pytest.raises(ValueError, match="classes 0 and 1"):
@@ -147,7 +167,8 @@ def test_every_new_applicant_is_scored_once(spark, awkward_dir, store):
     assert sorted(scores.sk_id_curr) == sorted(read_pandas(awkward_dir, "application_test").sk_id_curr)
     assert scores.probability.between(0, 1).all()
     cap = read_pandas(awkward_dir, "application_train").amt_income_total.quantile(0.9999)
-    assert ("amt_income_total", "cap", pytest.approx(cap)) in RiskModel.load(store).cleaner.rules
+    recipe = FeatureRecipe.from_document(RiskModel.load(store).recipe)
+    assert ("amt_income_total", "cap", pytest.approx(cap)) in recipe.cleaner.rules
 
 
 def test_bureau_history_joins_the_baselines_without_losing_applicants(spark, tiny_dir, monkeypatch):
@@ -161,5 +182,42 @@ def test_bureau_history_joins_the_baselines_without_losing_applicants(spark, tin
     assert {*(plain.n_train + plain.n_test), *(enriched.n_train + enriched.n_test)} == {
         len(read_pandas(tiny_dir, "application_train"))
     }
-    (history,) = history_features(spark, tiny_dir, previous=False)
-    assert set(enriched.n_features) == {plain.n_features.max() + len(history.frame.columns) - 1}
+    (history,) = history_features(spark, tiny_dir, FEATURE_SETS["bureau"])
+    assert set(enriched.n_features) == {plain.n_features.max() + len(history.feature_names()) - 1}
+
+
+@pytest.fixture(scope="module")
+def boosted_jobs(spark, medium_dir):
+    """The jobs that fit 100 boosted trees, run side by side because each leaves most cores idle."""
+    names = ["gradient_boosting_scores", "score_new_applicants", "baseline_with_bureau", "feature_importance"]
+    results = concurrent_map(spark, lambda name: getattr(scoring, name)(spark, medium_dir).toPandas(), names)
+    return dict(zip(names, results))
+
+
+def test_boosted_scores_rank_the_holdout_and_match_the_default_rate(boosted_jobs):
+    training, test = (part for _, part in boosted_jobs["gradient_boosting_scores"].groupby("is_test"))
+    assert 0.70 < pairwise_auc(test.target, test.probability) < 0.92
+    assert training.probability.mean() == pytest.approx(training.target.mean(), abs=0.05)
+
+
+def test_boosted_scores_of_new_applicants_are_plausible(boosted_jobs, medium_dir):
+    new = read_pandas(medium_dir, "application_test")
+    rows = new.merge(boosted_jobs["score_new_applicants"], validate="1:1", how="outer")
+    assert len(rows) == len(new) and rows.probability.between(0, 1).all()
+    default_rate = read_pandas(medium_dir, "application_train").target.mean()
+    assert rows.probability.mean() == pytest.approx(default_rate, abs=0.05)
+    assert rows.probability.corr(rows.ext_source_2) < -0.2
+
+
+def test_the_baselines_with_bureau_history_rank_the_holdout(boosted_jobs):
+    assert boosted_jobs["baseline_with_bureau"].test_auc.between(0.70, 0.92).all()
+
+
+def test_importances_add_up_and_favour_the_external_scores(boosted_jobs):
+    ranking = boosted_jobs["feature_importance"].sort_values(["importance", "feature"], ascending=[False, True])
+    assert list(ranking.place) == list(range(1, len(ranking) + 1)) and ranking.feature.is_unique
+    assert ranking.importance.sum() == pytest.approx(1) and "ext_source_2" in set(ranking.feature[:10])
+    assert ranking.importance[ranking.origin != "application"].sum() >= 0.2
+    importance = dict(zip(ranking.feature, ranking.importance))
+    assert importance["organization_type"] > 0
+    assert importance["flag_mobil"] == importance["prev_rate_interest_privileged_max"] == 0

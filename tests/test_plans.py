@@ -5,8 +5,10 @@ import re
 import pytest
 
 from lendscope.catalog import all_jobs
+from lendscope.plans.bureau import build_bureau_features
 from lendscope.plans.features import build_feature_table
-from tests.support import CLUSTER_LIKE, settings
+from lendscope.sources.schemas import LOAN_TABLES
+from tests.support import CLUSTER_LIKE, settings, table_of
 
 
 @pytest.fixture
@@ -47,12 +49,24 @@ def test_number_of_shuffles(spark, tiny_dir, plan_of, job, expected):
     assert not re.search("Cartesian|NestedLoop|EvalPython|SinglePartition", plan)
 
 
-def test_the_feature_table_scans_each_table_once_and_aggregates_before_it_shuffles_by_client(spark, tiny_dir, plan_of):
+def test_the_feature_table_scans_no_monthly_or_payment_history_twice(spark, tiny_dir, plan_of):
     plan = plan_of(build_feature_table(spark, tiny_dir).frame)
-    assert (plan.count("ReadSchema"), shuffles(plan)) == (7, 9)
+    scans = {table: plan.count(f"/{table}.parquet") for table in ("bureau_balance", *LOAN_TABLES[1:])}
+    # The bureau months have been counted once already, and only those counts are read again.
+    assert scans == {"bureau_balance": 0, "installments_payments": 1, "credit_card_balance": 1, "pos_cash_balance": 1}
     assert not re.search("Window|SortAggregate|Broadcast", plan)
 
 
+def test_the_number_of_aggregates_does_not_grow_with_the_number_of_levels(spark, plan_of):
+    def aggregates(n_levels):
+        rows = [(credit, credit % 7, f"level {credit}") for credit in range(n_levels)]
+        credits = table_of(spark, "bureau", ("sk_id_bureau", "sk_id_curr", "credit_type"), rows)
+        months = table_of(spark, "bureau_balance", ("sk_id_bureau", "months_balance", "status"), rows)
+        return re.findall(r"^Functions \[(\d+)\]", plan_of(build_bureau_features(credits, months).frame), re.MULTILINE)
+
+    assert aggregates(3) == aggregates(300) != []
+
+
 def test_scans_read_only_what_is_needed(spark, tiny_dir, plan_of):
     jobs = all_jobs()
     columns = "struct<sk_id_curr:bigint,days_instalment:double,days_entry_payment:double>"

@@ -79,13 +79,16 @@ def test_a_stored_vocabulary_keeps_column_order_and_empty_columns(spark, store):
     assert list(vocabulary.levels.items()) == [("z", ["ｚ", "😀"]), ("empty", []), ("a", ["", " "])]
 
 
-def test_a_vocabulary_that_is_too_large_is_refused_or_joined(spark):
+def test_any_number_of_levels_is_coded_and_a_limit_is_only_a_guard_on_request(spark):
     frequent_or_rare = F.when(F.col("id") % 3 == 0, "hot").when(F.col("id") % 7 > 0, F.col("id").cast("string"))
-    df = spark.range(4000).withColumns({"level": frequent_or_rare, "code": (F.col("id") % 2).cast("string")})
+    df = spark.range(20_000).withColumns({"level": frequent_or_rare, "code": (F.col("id") % 2).cast("string")})
     with pytest.raises(TooManyLevels):
         Vocabulary.learn(df, max_levels=100)
-    for joined, looked_up in zip(category_codes(df, max_levels=100), category_codes(df)):
-        assert_same_table(joined, looked_up)
+    vocabulary, keyed = Vocabulary.learn(df), df.withColumn("key", F.nullif(F.col("id") % 5, F.lit(0)))
+    assert len(vocabulary.levels["level"]) > 10_000
+    coded, levels = category_codes(keyed, "key")
+    assert_same_table(coded, keyed.withColumns({name: vocabulary.code(name) for name in vocabulary.levels}))
+    assert_same_table(levels, vocabulary.to_table(spark).drop("column_no"))
 
 
 def test_filling_and_scaling_use_training_statistics(spark):

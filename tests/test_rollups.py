@@ -87,9 +87,9 @@ def test_the_stored_table_uses_the_published_safe_names(spark, awkward_dir, stor
     returned = previous_features(spark, awkward_dir, store.root).first()
     stored = WideTable.read(store, "previous_features")
     names = clean_feature_names(spark, awkward_dir).toPandas()
-    assert stored.level_columns == dict(zip(names.unique_name, names.raw_name))
+    assert stored.safe_names() == dict(zip(names.raw_name, names.unique_name))
     assert set(returned.level_features) == set(names.raw_name)
-    assert set(names.unique_name) < set(stored.frame.columns)
+    assert set(names.unique_name) < set(store.read("previous_features").columns)
     assert names.collides.any()
     assert names.collides.tolist() == names.clean_name.str.lower().duplicated(keep=False).tolist()
 
