@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from collections.abc import Iterator
 from contextlib import closing
 from typing import Any
 
@@ -20,6 +21,25 @@ def exists(spark: SparkSession, path: str) -> bool:
     return filesystem.exists(location)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether a folder is at ``path``."""
+    filesystem, location = _locate(spark, path)
+    return filesystem.exists(location) and filesystem.getFileStatus(location).isDirectory()
+
+
+def data_files(spark: SparkSession, folder: str) -> Iterator[str]:
+    """The relative paths of the files at any depth of ``folder``, without those that Spark's readers pass over."""
+    filesystem, location = _locate(spark, folder)
+    for status in filesystem.listStatus(location) if filesystem.exists(location) else ():
+        name = status.getPath().getName()
+        if name.startswith(("_", ".")):
+            continue
+        if status.isDirectory():
+            yield from (f"{name}/{file}" for file in data_files(spark, join_path(folder, name)))
+        else:
+            yield name
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """Sorted names of the entries of ``folder``; none if it does not exist."""
     filesystem, location = _locate(spark, folder)
@@ -37,6 +57,12 @@ def make_temporary(spark: SparkSession, folder: str) -> None:
     filesystem.deleteOnExit(location)
 
 
+def remove_folder(spark: SparkSession, folder: str) -> None:
+    """Remove a folder with all it holds. It is only for folders that the caller has made in this run."""
+    filesystem, location = _locate(spark, folder)
+    filesystem.delete(location, True)
+
+
 def write_json(spark: SparkSession, path: str, content: Any) -> None:
     """Create a small JSON file. It is an error if the file exists."""
     filesystem, location = _locate(spark, path)

@@ -3,45 +3,59 @@
 from __future__ import annotations
 
 import math
+from itertools import islice
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from lendscope.functions.columns import nan_to_null
-from lendscope.sources.filesystem import list_names
+from lendscope.sources.filesystem import data_files, exists, is_folder
+from lendscope.sources.scratch import materialize
 from lendscope.sources.store import Store
 from lendscope.sources.tables import find_parquet, read_raw
 
 # A backlog of files is worked off in about this many batches, so that a stop loses only part of the work.
 BATCHES = 3
-_MOST_FILES_PER_BATCH = 10_000
+_MOST_FILES_PER_BATCH = 1_000
+# By default Spark skips a file that is a week older than the newest, as a moved or copied file may well be.
+_ANY_AGE = "36500d"
+_DELIVERIES = "deliveries"
 
 
 def read_arrivals(store: Store, data_dir: str, table: str, arrivals_dir: str | None = None) -> DataFrame:
-    """A stream of the files in ``arrivals_dir``, which have the schema of ``table``. NaN becomes null.
+    """A stream of the files at any depth of ``arrivals_dir``, which have the schema of ``table``. NaN becomes null.
 
-    Without ``arrivals_dir``, the table itself is replayed as arriving files. That backfills a stream's output
-    from stored history.
+    Without ``arrivals_dir``, the stream follows the table's own folder, whatever number of files it has. A table
+    that is no such folder, but one file or CSV or a loaded version, is followed through ``deliver``.
     """
     spark = store.spark
     stored = read_raw(spark, data_dir, table)
-    folder = str(arrivals_dir or _replay(store, stored, find_parquet(spark, data_dir, table)))
-    files_per_batch = min(max(_count_files(spark, folder) // BATCHES, 1), _MOST_FILES_PER_BATCH)
-    reader = spark.readStream.schema(stored.schema).option("maxFilesPerTrigger", files_per_batch)
+    folder = str(arrivals_dir or _own_folder(store, data_dir, table) or deliver(stored, store))
+    files = list(islice(data_files(spark, folder), BATCHES * _MOST_FILES_PER_BATCH))
+    reader = spark.readStream.schema(stored.schema).options(
+        maxFilesPerTrigger=max(len(files) // BATCHES, 1),
+        maxFileAge=_ANY_AGE,
+        # Folders named column=value are searched anyway, and this option would hide their values.
+        recursiveFileLookup=not any("=" in file.rpartition("/")[0] for file in files),
+    )
     return nan_to_null(reader.parquet(folder))
 
 
-def _replay(store: Store, rows: DataFrame, source: str | None) -> str:
-    """A folder that holds the rows as several files: their ``source`` if it does, and otherwise a copy.
+def deliver(rows: DataFrame, store: Store) -> str:
+    """Add the rows that the store's deliveries still lack to them, as several files, and give that folder.
 
-    The copy is made once, because a resumed stream would count a second one again.
+    It can be repeated after a failure or whenever the table has grown, and never delivers a row twice.
     """
-    if store.find("arrivals") is None:
-        if source and _count_files(store.spark, source) >= BATCHES:
-            return source
-        with store.new_version("arrivals") as folder:
-            rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / BATCHES)).parquet(folder)
-    return store.latest("arrivals")
-
-
-def _count_files(spark: SparkSession, folder: str) -> int:
-    return sum(name.endswith(".parquet") for name in list_names(spark, folder))
+    folder = store.path(_DELIVERIES)
+    if exists(store.spark, folder):
+        rows = materialize(rows.exceptAll(store.spark.read.schema(rows.schema).parquet(folder)))
+        if rows.isEmpty():
+            return folder
+    rows.write.mode("append").option("maxRecordsPerFile", math.ceil(rows.count() / BATCHES)).parquet(folder)
+    return folder
+
+
+def _own_folder(store: Store, data_dir: str, table: str) -> str | None:
+    """The folder ``<table>.parquet``, unless there is none or this stream began on deliveries."""
+    path = find_parquet(store.spark, data_dir, table) or ""
+    in_place = path.endswith(".parquet") and is_folder(store.spark, path)
+    return path if in_place and not exists(store.spark, store.path(_DELIVERIES)) else None

@@ -5,7 +5,7 @@ Each job reads the files that have arrived in ``arrivals_dir``, or else replays
 reads only new files. The formulas are those of the batch jobs.
 
 Histories carry no clock time and no row is too late, so the rollups have no watermark and keep a state of
-fixed size per key. On a cluster that state lives in RocksDB, outside the heap.
+fixed size per key. That state lives in RocksDB, outside the heap.
 """
 
 from __future__ import annotations
@@ -21,6 +21,7 @@ from lendscope.operators.cleaning import Cleaner
 from lendscope.operators.keys import without_orphans
 from lendscope.plans.applications import APPLICATION_CLEANING, with_application_features
 from lendscope.plans.behaviour import high_utilization_by_client
+from lendscope.plans.bureau import count_statuses
 from lendscope.plans.previous_loans import LOAN_KEYS, roll_up_payments, roll_up_pos
 from lendscope.sources.schemas import CLIENT, CREDIT
 from lendscope.sources.store import Store
@@ -62,21 +63,13 @@ def stream_bureau_balance_rollup(
     """Keep the stored status counts of each known bureau credit current as monthly reports arrive.
 
     The stored table has one row per credit and status, the null status included, so a new status needs no new
-    column. A credit's totals are added up from its few rows when the table is read.
+    column. A credit's totals are added up from its few rows when the table is read. Reports of unknown
+    credits are dropped first, so they take up no state.
     """
     store = Store.for_job(spark, "stream_bureau_balance_rollup", output_dir)
-    credits = read_table(spark, data_dir, "bureau")
-    keys = [CREDIT, "status"]
-    counts = (
-        read_arrivals(store, data_dir, "bureau_balance", arrivals_dir)
-        .groupBy(*keys)
-        .agg(
-            F.count("*").alias("status_sum"),
-            F.min("months_balance").alias("first_month"),
-            F.max("months_balance").alias("last_month"),
-        )
-    )
-    stored = upsert_available(counts, store, "status_counts", keys, lambda df: without_orphans(df, credits, CREDIT))
+    months = read_arrivals(store, data_dir, "bureau_balance", arrivals_dir)
+    known, keys = without_orphans(months, read_table(spark, data_dir, "bureau"), CREDIT), [CREDIT, "status"]
+    stored = upsert_available(count_statuses(known), store, "status_counts", keys)
     credit = Window.partitionBy(CREDIT)
     size = F.sum("status_sum").over(credit)
     return stored.select(

@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from lendscope.runtime import runs_locally
+from lendscope.sources.filesystem import remove_folder
 from lendscope.sources.store import Store
 
 _CHANGES, _SNAPSHOT, _BATCH = "changes", "snapshot", "_batch"
@@ -22,60 +22,75 @@ _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProv
 class KeyedTable:
     """A table with one current row per key, on plain Parquet.
 
-    An upsert writes only the rows of its batch, so it costs the same however large the table has grown, and
-    ``read`` takes each key's newest row. Every ``snapshot_every`` batches the merged table is written out,
-    which bounds what a read has to merge.
+    An upsert writes only the rows of its batch, so it costs the same however large the table has grown. Every
+    ``snapshot_every`` batches the merged table is written out. A read takes the newest changes since then, and the
+    snapshot's rows for all other keys.
+
+    Of the folders that this object wrote, those older than its last ``keep_snapshots`` snapshots are removed. Two
+    let a reader finish with the one before the newest, and None keeps everything.
     """
 
     store: Store
     keys: Sequence[str]
     snapshot_every: int = 16
+    keep_snapshots: int | None = 2
+    _written: list[tuple[str, str]] = field(default_factory=list, init=False, repr=False)
 
     def upsert(self, changes: DataFrame, batch_id: int) -> None:
         """Insert or replace the rows of a batch. A repeated batch replaces its earlier attempt."""
-        self.store.write(_entry(batch_id, _CHANGES), changes.withColumn(_BATCH, F.lit(batch_id).cast("bigint")))
+        self._write(batch_id, _CHANGES, changes.withColumn(_BATCH, F.lit(batch_id).cast("bigint")))
         if (batch_id + 1) % self.snapshot_every == 0:
-            self.store.write(_entry(batch_id, _SNAPSHOT), self._merged())
+            self._write(batch_id, _SNAPSHOT, self.read())
+            self._remove_superseded()
 
     def is_written(self) -> bool:
         """Whether any batch has been stored."""
-        return bool(self._live_folders())
+        return any(self._live_folders())
 
     def read(self) -> DataFrame:
         """The current row of every key."""
-        return self._merged().drop(_BATCH)
-
-    def _merged(self) -> DataFrame:
-        newest_first = Window.partitionBy(*self.keys).orderBy(F.desc(_BATCH))
-        rows = self.store.spark.read.parquet(*self._live_folders())
-        return rows.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1").drop("_age")
-
-    def _live_folders(self) -> list[str]:
+        spark, (snapshot, changes) = self.store.spark, self._live_folders()
+        if not changes:
+            return spark.read.parquet(snapshot)
+        changed = spark.read.parquet(*changes)
+        age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc(_BATCH)))
+        newest = changed.withColumn("_age", age).where("_age = 1").drop("_age", _BATCH)
+        if snapshot is None:
+            return newest
+        earlier = spark.read.parquet(snapshot)
+        same_key = [earlier[key].eqNullSafe(changed[key]) for key in self.keys]
+        return earlier.join(changed, same_key, "left_anti").select(*newest.columns).union(newest)
+
+    def _write(self, batch_id: int, kind: str, rows: DataFrame) -> None:
+        with self.store.new_version(_entry(batch_id, kind)) as folder:
+            rows.write.parquet(folder)
+        self._written.append((kind, folder))
+
+    def _remove_superseded(self) -> None:
+        snapshots = [position for position, (kind, _) in enumerate(self._written) if kind == _SNAPSHOT]
+        if self.keep_snapshots and len(snapshots) >= self.keep_snapshots:
+            for _ in range(snapshots[-self.keep_snapshots]):
+                remove_folder(self.store.spark, self._written.pop(0)[1])
+
+    def _live_folders(self) -> tuple[str | None, list[str]]:
         """The newest complete snapshot and the complete changes after it."""
-        folders = []
+        changes = []
         for name in reversed(self.store.names()):
             if folder := self.store.find(name):
-                folders.append(folder)
                 if name.endswith(_SNAPSHOT):
-                    break
-        return folders
+                    return folder, changes
+                changes.append(folder)
+        return None, changes
 
 
-def upsert_available(
-    updates: DataFrame,
-    store: Store,
-    name: str,
-    keys: Sequence[str],
-    finish: Callable[[DataFrame], DataFrame] = lambda changes: changes,
-) -> DataFrame:
+def upsert_available(updates: DataFrame, store: Store, name: str, keys: Sequence[str]) -> DataFrame:
     """Run a streaming aggregation over all files that have arrived, and return the table it keeps current.
 
-    After each batch, the rows of the changed ``keys`` go through ``finish`` and are upserted.
+    After each batch, the rows of the changed ``keys`` are upserted.
     """
     table = KeyedTable(store.child(name), keys)
-    writer = updates.writeStream.outputMode("update")
-    _run(writer.foreachBatch(lambda changes, batch_id: table.upsert(finish(changes), batch_id)), store, name)
-    return table.read() if table.is_written() else finish(store.spark.createDataFrame([], updates.schema))
+    _run(updates.writeStream.outputMode("update").foreachBatch(table.upsert), store, name)
+    return table.read() if table.is_written() else store.spark.createDataFrame([], updates.schema)
 
 
 def append_available(rows: DataFrame, store: Store, name: str) -> DataFrame:
@@ -95,11 +110,11 @@ def _run(writer: DataStreamWriter, store: Store, name: str) -> None:
 
 @contextmanager
 def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Start a stream with RocksDB state, unless the session names a state store or runs on one machine.
+    """Start a stream with RocksDB state, unless the session names a state store.
 
     Spark's default keeps every key on the heap, which is quicker but only while they all fit.
     """
-    if runs_locally(spark) or spark.conf.get(_STATE_STORE, None):
+    if spark.conf.get(_STATE_STORE, None):
         yield
         return
     spark.conf.set(_STATE_STORE, _ROCKSDB)

@@ -1,5 +1,7 @@
 """Streams give the batch result, however the files arrive and wherever the stream stops."""
 
+import os
+import time
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -8,10 +10,10 @@ from pyspark.errors import StreamingQueryException
 
 from lendscope.models.risk_model import RiskModel
 from lendscope.sources.tables import read_table
-from lendscope.streaming import jobs, jobs_sql, sinks
+from lendscope.streaming import jobs, jobs_sql
 from lendscope.streaming.sinks import KeyedTable
 from tests.datasets import write_parts
-from tests.support import assert_same_table, run_sql
+from tests.support import assert_same_table, read_pandas, run_sql
 
 
 @pytest.mark.parametrize(
@@ -27,7 +29,7 @@ def test_a_stream_resumes_with_files_that_arrive_late(spark, tiny_dir, store, tm
     arrivals.mkdir()
     assert job(spark, tiny_dir, store.root, arrivals).isEmpty()
     for delivery, start in (("first", 1), ("late", 0)):
-        write_parts(rows[start::2][::-1], arrivals, 2, delivery)
+        write_parts(rows[start::2][::-1], arrivals / delivery if start else arrivals, 2, delivery)
         result = job(spark, tiny_dir, store.root, arrivals)
     assert_same_table(result, run_sql(getattr(jobs_sql, job.__name__.upper()), tiny_dir))
 
@@ -49,8 +51,25 @@ def test_a_batch_that_was_stored_but_not_committed_counts_once(spark, tiny_dir,
     assert_same_table(result, run_sql(jobs_sql.STREAM_INSTALLMENTS_ROLLUP, tiny_dir))
 
 
-def test_on_a_cluster_the_state_is_kept_in_rocksdb(spark, tiny_dir, store, monkeypatch):
-    monkeypatch.setattr(sinks, "runs_locally", lambda spark: False)
+@pytest.mark.parametrize("layout", [1, 2, 3, "partitioned", "single file"])
+def test_a_table_that_grows_by_a_back_dated_file_loses_no_row(spark, tiny_dir, store, tmp_path, layout):
+    table = tmp_path / "credit_card_balance.parquet"
+    months = pq.read_table(Path(tiny_dir, table.name))
+    for delivery, rows in (("first", months[::2]), ("late", months[1::2])):
+        if layout == "single file":
+            pq.write_table(rows if delivery == "first" else months, table)
+        elif layout == "partitioned":
+            pq.write_to_dataset(rows, table, ["amt_credit_limit_actual"], basename_template=delivery + "{i}.parquet")
+        else:
+            write_parts(rows, table, layout if delivery == "first" else 1, delivery)
+        for file in table.rglob("late*"):
+            os.utime(file, (time.time() - 30 * 86_400,) * 2)
+        result = jobs.stream_high_utilization_rate(spark, str(tmp_path), store.root)
+    assert_same_table(result, run_sql(jobs_sql.STREAM_HIGH_UTILIZATION_RATE, tiny_dir))
+    assert ("deliveries" in store.names()) == (layout == "single file")
+
+
+def test_the_state_is_kept_in_rocksdb(spark, tiny_dir, store):
     result = jobs.stream_high_utilization_rate(spark, tiny_dir, store.root)
     assert_same_table(result, run_sql(jobs_sql.STREAM_HIGH_UTILIZATION_RATE, tiny_dir))
     assert "RocksDBStateStoreProvider" in Path(store.path("progress", "clients", "offsets", "0")).read_text()
@@ -67,6 +86,27 @@ def test_snapshots_keep_every_key_and_bound_the_files_that_are_read(spark, store
     assert len({Path(file).parent for file in table.read().inputFiles()}) == 2
 
 
+def test_forty_batches_keep_two_snapshots_and_leave_earlier_runs_alone(spark, store):
+    def changes(batch):
+        return spark.range(1, numPartitions=1).selectExpr(f"{batch % 3} AS key", f"{batch} AS value")
+
+    KeyedTable(store, ["key"]).upsert(changes(0), 0)
+    table = KeyedTable(store, ["key"], snapshot_every=8)
+    for batch in range(1, 40):
+        table.upsert(changes(batch), batch)
+    assert sorted(table.read().collect()) == [(0, 39), (1, 37), (2, 38)]
+    kept = [name.lstrip("0") for name in store.names() if store.find(name)]
+    assert kept == ["-changes", "31-snapshot", *(f"{batch}-changes" for batch in range(32, 40)), "39-snapshot"]
+
+
+def test_streamed_scores_are_plausible(spark, medium_dir):
+    scores = jobs.stream_applicant_scoring(spark, medium_dir).toPandas()
+    rows = scores.merge(read_pandas(medium_dir, "application_test"))
+    default_rate = read_pandas(medium_dir, "application_train").target.mean()
+    assert rows.probability.mean() == pytest.approx(default_rate, abs=0.03)
+    assert rows.probability.corr(rows.ext_source_2) < -0.3
+
+
 def test_streamed_scores_equal_those_of_the_saved_model(spark, awkward_dir, store):
     jobs.stream_applicant_scoring(spark, awkward_dir, store.root)
     streamed = jobs.stream_applicant_scoring(spark, awkward_dir, store.root)
