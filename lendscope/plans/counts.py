@@ -4,16 +4,17 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendscope.functions import credit
-from lendscope.functions.columns import string_columns
+from lendscope.functions.columns import column, nan_to_null, string_columns
 from lendscope.operators.frequencies import condition_shares, label_shares, rank_counts, value_counts
 from lendscope.operators.keys import key_presence, link_coverage
 from lendscope.operators.ranking import rank_within, top_rows
 from lendscope.operators.summaries import approx_distinct_counts, column_gaps
 from lendscope.operators.unions import union_tagged
+from lendscope.runtime import concurrent_map
 from lendscope.sources.schemas import (
     BUREAU_TABLES,
     CLIENT,
@@ -26,14 +27,39 @@ from lendscope.sources.schemas import (
     SOURCE_TABLES,
     Link,
 )
-from lendscope.sources.tables import read_raw, read_table, read_tables
+from lendscope.sources.tables import ROW_NO, first_rows, read_raw, read_table, read_tables
 
 
 def head_rows(
     spark: SparkSession, data_dir: str, table: str = "pos_cash_balance", order_by: str = ROW_ORDER, count: int = 5
 ) -> DataFrame:
-    """Preview the first rows of a table in file order, exactly as they are stored."""
-    return read_raw(spark, data_dir, table).orderBy(order_by).limit(count)
+    """Preview the first rows of a table exactly as they are stored: by ``order_by``, or else in stored order."""
+    rows = read_raw(spark, data_dir, table)
+    if order_by == ROW_ORDER and ROW_ORDER not in rows.columns:
+        return first_rows(spark, data_dir, table, count).orderBy(ROW_NO).drop(ROW_NO)
+    return rows.orderBy(order_by).limit(count)
+
+
+def table_previews(
+    spark: SparkSession, data_dir: str, tables: Sequence[str] = SOURCE_TABLES, count: int = 5
+) -> DataFrame:
+    """Preview the first rows of several tables in stored order, as one row per cell.
+
+    A cell stands in ``long_value``, ``double_value`` or ``text_value`` by its type. A missing one leaves all null.
+    """
+    slots = {"long_value": "bigint", "double_value": "double", "text_value": "string"}
+
+    def cell(column_no: int, name: str, kind: str) -> Column:
+        held = kind if kind in slots.values() else "string"
+        values = ((column(name) if held == to else F.lit(None)).cast(to).alias(slot) for slot, to in slots.items())
+        return F.struct(F.lit(name).alias("column_name"), F.lit(column_no).alias("column_no"), *values)
+
+    def preview(table: str) -> DataFrame:
+        rows = nan_to_null(first_rows(spark, data_dir, table, count))
+        cells = (cell(n, *typed) for n, typed in enumerate(rows.drop(ROW_NO).dtypes, start=1))
+        return rows.select(F.col(ROW_NO).cast("int").alias("row_no"), F.inline(F.array(*cells)))
+
+    return union_tagged(dict(zip(tables, concurrent_map(spark, preview, tables))), "table_name")
 
 
 def top_missing_columns(

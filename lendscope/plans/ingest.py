@@ -7,15 +7,15 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lendscope.operators.summaries import control_totals
+from lendscope.operators.summaries import control_totals, distinct_counts
 from lendscope.operators.unions import union_tagged
-from lendscope.runtime import cached, concurrent_map
-from lendscope.sources.csv_files import find_csv, write_csv
+from lendscope.runtime import concurrent_map
+from lendscope.sources.csv_files import check_quotes, find_csv
 from lendscope.sources.csv_lines import OK, infer_file_schemas, parse_lines
-from lendscope.sources.filesystem import join_path
 from lendscope.sources.schemas import CLIENT, DELIVERED_APPLICATION, SOURCE_TABLES
+from lendscope.sources.scratch import materialize
 from lendscope.sources.store import Store
-from lendscope.sources.tables import read_csv_table, read_table, read_tables
+from lendscope.sources.tables import ROW_NO, read_csv_table, read_table
 
 
 def load_csv_folder(
@@ -24,35 +24,51 @@ def load_csv_folder(
     store: Store,
     tables: Sequence[str] = SOURCE_TABLES,
     columns: Mapping[str, Mapping[str, str]] | None = None,
-    multiline: bool = False,
+    infer: bool = False,
+    splittable: bool = False,
 ) -> dict[str, DataFrame]:
-    """Store each ``<table>.csv`` of a folder as a typed table. The store then serves as a ``data_dir``.
+    """Store each ``<table>.csv`` of a folder as a typed table in file order. The store then serves as a ``data_dir``.
 
-    ``columns`` gives each table's names and types; without it, all columns are loaded and the types of
-    unfamiliar ones are inferred. Every file and header is checked before any table is replaced.
+    A table is one file or a folder of files, and names may be in any case. ``columns`` gives each table's names
+    and types; the other options are those of ``read_csv_table``. Every record of every file is parsed before any
+    table is replaced, and the folder is left as it is.
     """
     paths = {table: find_csv(spark, csv_dir, table) for table in tables}
     absent = [f"{table}.csv" for table, path in paths.items() if path is None]
     if absent:
         raise FileNotFoundError(f"{csv_dir} lacks {', '.join(absent)}.")
 
-    def open_table(table: str) -> tuple[str, DataFrame]:
-        return table, read_csv_table(spark, paths[table], table, columns[table] if columns else None, multiline)
+    def parse(table: str) -> tuple[str, DataFrame]:
+        wanted = columns[table] if columns else None
+        rows = read_csv_table(spark, paths[table], table, wanted, infer, numbered=True, splittable=splittable)
+        parsed = materialize(rows)
+        check_quotes(paths[table], parsed.drop(ROW_NO))
+        return table, parsed.orderBy(ROW_NO).drop(ROW_NO)
 
-    return store.write_all(dict(concurrent_map(spark, open_table, tables)))
+    return store.write_all(dict(concurrent_map(spark, parse, tables)))
 
 
-def csv_tables_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Export the seven tables as CSV, load that folder into typed tables, and give their control totals."""
-    store = Store.for_job(spark, "csv_tables_load", output_dir)
-    sources = read_tables(spark, data_dir, SOURCE_TABLES)
-    with store.new_version("csv") as folder:
-        concurrent_map(spark, lambda table: write_csv(sources[table], join_path(folder, f"{table}.csv")), sources)
-    columns = {table: dict(df.dtypes) for table, df in sources.items()}
-    loaded = load_csv_folder(spark, folder, store, columns=columns, multiline=True)
-    totals = union_tagged({table: control_totals(df) for table, df in loaded.items()}, "table_name")
-    counts = ("n_rows", "n_missing", "n_distinct")
-    return totals.select("table_name", "column_name", "data_type", *counts, "min_value", "max_value", "total_chars")
+def csv_tables_load(spark: SparkSession, data_dir: str, output_dir: str | None = None, **options) -> DataFrame:
+    """Load a folder of CSV tables with given or standard types, and give control totals for every column.
+
+    ``options`` are those of ``load_csv_folder``.
+    """
+    loaded = load_csv_folder(spark, data_dir, Store.for_job(spark, "csv_tables_load", output_dir), **options)
+    totals = {
+        table: control_totals(df).join(distinct_counts(df, df.columns), "column_name") for table, df in loaded.items()
+    }
+    figures = ("n_rows", "n_missing", "n_distinct", "min_value", "max_value", "total_chars")
+    return union_tagged(totals, "table_name").select("table_name", "column_name", "data_type", *figures)
+
+
+def csv_folder_load(spark: SparkSession, data_dir: str, output_dir: str | None = None, **options) -> DataFrame:
+    """Load a folder of CSV tables with types inferred from all their records, and report what was found.
+
+    ``options`` are those of ``load_csv_folder``.
+    """
+    store = Store.for_job(spark, "csv_folder_load", output_dir)
+    loaded = load_csv_folder(spark, data_dir, store, infer=True, **options)
+    return union_tagged({table: control_totals(df) for table, df in loaded.items()}, "table_name")
 
 
 def application_csv_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -63,9 +79,14 @@ def application_csv_ingest(spark: SparkSession, data_dir: str, output_dir: str |
     store = Store.for_job(spark, "application_csv_ingest", output_dir)
     lines = read_table(spark, data_dir, "application_csv")
     is_ok = F.col("status") == OK
-    with cached(parse_lines(lines, DELIVERED_APPLICATION, CLIENT)) as parsed:
-        accepted = store.write("applications", parsed.where(is_ok).select("line_id", *DELIVERED_APPLICATION))
-        rejected = store.write("quarantine", parsed.where(~is_ok).select(*lines.columns, "status"))
+    rejected_text = F.when(~is_ok, F.col("line_text"))
+    parsed = materialize(parse_lines(lines, DELIVERED_APPLICATION, CLIENT).withColumn("line_text", rejected_text))
+    accepted, rejected = store.write_all(
+        {
+            "applications": parsed.where(is_ok).select("line_id", *DELIVERED_APPLICATION),
+            "quarantine": parsed.where(~is_ok).select(*lines.columns, "status"),
+        }
+    ).values()
     return accepted.select("line_id", F.lit(OK).alias("status"), *DELIVERED_APPLICATION).unionByName(
         rejected.select("line_id", "status"), allowMissingColumns=True
     )

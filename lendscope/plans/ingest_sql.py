@@ -1,29 +1,7 @@
 """The results of CSV ingest, restated in DuckDB SQL."""
 
-from lendscope.plans.shared_sql import MISSING_TOKENS, numbers, stack, strings, table, union
-from lendscope.sources.schemas import COLUMNS, DELIVERED_APPLICATION, SOURCE_TABLES
-
-_COUNTS = "count(*) AS n_rows, count(*) - count(v) AS n_missing, count(DISTINCT v) AS n_distinct"
-
-
-def _number_totals(name: str) -> str:
-    whole = [column for column, kind in COLUMNS[name].items() if kind == "bigint"]
-    return f"""
-    SELECT '{name}' AS table_name, column_name, if(column_name IN {whole}, 'bigint', 'double') AS data_type, {_COUNTS},
-        min(v) AS min_value, max(v) AS max_value, NULL::BIGINT AS total_chars
-    FROM {stack(table(name), numbers(name, exclude=()), "column_name")} GROUP BY column_name"""
-
-
-def _string_totals(name: str) -> str:
-    loaded = {column: f"if({column} IN {MISSING_TOKENS}, NULL, {column})" for column in strings(name)}
-    return f"""
-    SELECT '{name}', column_name, 'string', {_COUNTS}, NULL, NULL, coalesce(sum(length(v)), 0)::BIGINT
-    FROM {stack(name, loaded, "column_name", "VARCHAR")} GROUP BY column_name"""
-
-
-CSV_TABLES_LOAD = "SELECT * FROM " + union(
-    [*map(_number_totals, SOURCE_TABLES), *map(_string_totals, filter(strings, SOURCE_TABLES))]
-)
+from lendscope.plans.shared_sql import MISSING_TOKENS
+from lendscope.sources.schemas import DELIVERED_APPLICATION
 
 _FIELD = '"(?:[^"]|"")*"|[^",][^,]*|'
 _SPLIT_LINES = f"""(

@@ -18,6 +18,8 @@ _DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+# With column pruning, the parser would not notice a record with too few or too many fields.
+_STRICT = {"enforceSchema": False, "mode": "FAILFAST", "columnPruning": False, "unescapedQuoteHandling": "RAISE_ERROR"}
 
 
 def find_csv(spark: SparkSession, folder: str, table: str) -> str | None:
@@ -38,19 +40,21 @@ def read_csv(
     *,
     known_types: Mapping[str, str] | None = None,
     order_column: str | None = None,
-    multiline: bool = False,
+    splittable: bool = False,
 ) -> DataFrame:
     """Read a CSV table with lower-case column names and null for every missing token.
 
+    Quoted text may hold commas, doubled quotes and line breaks. A broken record is an error, whichever columns a
+    job goes on to use.
+
     Args:
         columns: Names and types to read. A column that the header lacks, or a field that is not of its
             type, is an error. Without it, every column of the header is read.
         known_types: Without ``columns``, the types that need no inference. Any others cost one more pass.
         order_column: A column to hold each row's place in the files, unless they have it already.
-        multiline: Whether quoted text may hold line breaks. Spark cannot split such files, so leave it off
-            for a few very large ones.
+        splittable: Let several tasks read one very large file. A line break in quoted text is then an error.
     """
-    reader = spark.read.options(**_DIALECT, multiLine=multiline, enforceSchema=False, mode="FAILFAST")
+    reader = spark.read.options(**_DIALECT, **_STRICT, multiLine=not splittable)
     written = reader.csv(path)
     if order_column and order_column not in map(str.lower, written.columns):
         written = _numbered(written, order_column)
@@ -59,10 +63,20 @@ def read_csv(
     absent = [name for name in columns or () if name not in text.columns]
     if absent:
         raise ValueError(f"{path} lacks the column(s) {', '.join(absent)}.")
-    types = columns or _complete_types(text, known_types or {})
+    order = {order_column: "bigint"} if order_column else {}
+    types = {**columns, **order} if columns else _complete_types(text, {**(known_types or {}), **order})
     return text.select(*(_typed(name, kind).alias(name) for name, kind in types.items()))
 
 
+def check_quotes(path: str, parsed: DataFrame) -> None:
+    """Fail if a file ends inside quoted text, all of which the parser has then taken for one last field."""
+    last, kind = parsed.dtypes[-1]
+    if kind == "string" and not parsed.where(column(last).contains("\n")).isEmpty():
+        files = parsed.sparkSession.read.text(path).groupBy(F.col("_metadata.file_path").alias("file"))
+        if broken := files.agg(F.sum(F.regexp_count("value", F.lit('"'))).alias("n")).where("n % 2 = 1").first():
+            raise ValueError(f"{broken.file} has a quote that is never closed.")
+
+
 def _typed(name: str, data_type: str) -> Column:
     field = column(name)
     if data_type == "string":

@@ -3,24 +3,44 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lendscope.functions.columns import nan_to_null
 from lendscope.runtime import concurrent_map
 from lendscope.sources.csv_files import find_csv, read_csv
-from lendscope.sources.filesystem import exists, join_path
+from lendscope.sources.filesystem import exists, is_folder, join_path
 from lendscope.sources.schemas import COLUMNS, ROW_ORDER
 from lendscope.sources.store import Store
 
+ROW_NO = "_row_no"
+
 
 def read_csv_table(
-    spark: SparkSession, path: str, table: str, columns: Mapping[str, str] | None = None, multiline: bool = False
+    spark: SparkSession,
+    path: str,
+    table: str,
+    columns: Mapping[str, str] | None = None,
+    infer: bool = False,
+    numbered: bool = False,
+    splittable: bool = False,
 ) -> DataFrame:
-    """One of the lender's tables from CSV, with its standard types and, where it matters, its file order."""
+    """One of the lender's tables from CSV. Where ``row_order`` matters and the files lack it, it is their order.
+
+    Args:
+        columns: Names and types to read. Without it, all columns are read.
+        infer: Judge even the standard columns' types from the files.
+        numbered: Append ``ROW_NO``, each row's place in the files.
+    """
     standard = COLUMNS.get(table, {})
-    order_column = ROW_ORDER if ROW_ORDER in standard else None
-    return read_csv(spark, path, columns, known_types=standard, order_column=order_column, multiline=multiline)
+    known = {} if infer else standard
+    order = ROW_NO if numbered else ROW_ORDER if ROW_ORDER in standard else None
+    rows = read_csv(spark, path, known_types=known, order_column=order, splittable=splittable, columns=columns)
+    if ROW_ORDER in standard and ROW_ORDER not in rows.columns:
+        rows = rows.select(F.col(ROW_NO).alias(ROW_ORDER), "*")
+    return rows
 
 
 def find_parquet(spark: SparkSession, data_dir: str, table: str) -> str | None:
@@ -40,6 +60,26 @@ def read_raw(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return read_csv_table(spark, csv, table)
 
 
+def first_rows(spark: SparkSession, data_dir: str, table: str, count: int) -> DataFrame:
+    """The first rows in stored order, by file path and then place in the file, numbered from 1 in ``ROW_NO``.
+
+    Of a Parquet table, only as many files are opened as it takes.
+    """
+    rows, stored = read_raw(spark, data_dir, table), find_parquet(spark, data_dir, table)
+    if stored is None:
+        numbered = read_csv_table(spark, find_csv(spark, data_dir, table), table, numbered=True)
+        return numbered.where(F.col(ROW_NO) <= count)
+    found, first = 0, rows.withColumn(ROW_NO, F.lit(0)).limit(0)
+    for file in sorted(map(unquote, rows.inputFiles())):
+        if found == count:
+            break
+        reader = spark.read.schema(rows.schema).option("basePath", stored if is_folder(spark, stored) else data_dir)
+        part = reader.parquet(file).withColumn(ROW_NO, F.col("_metadata.row_index") + found + 1)
+        first = first.union(part.where(F.col(ROW_NO) <= count))
+        found += len(part.select(ROW_NO).take(count - found))
+    return first
+
+
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """The table with null as its only missing marker."""
     return nan_to_null(read_raw(spark, data_dir, table))

@@ -7,7 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from lendscope.functions.csv_fields import split_fields
-from lendscope.plans.ingest import application_csv_ingest, load_csv_folder
+from lendscope.plans.applications import application_features
+from lendscope.plans.counts import head_rows, table_previews, threshold_shares
+from lendscope.plans.ingest import application_csv_ingest, csv_folder_load, csv_tables_load, load_csv_folder
 from lendscope.plans.previous_loans import pos_rollup
 from lendscope.sources.csv_files import read_csv, write_csv
 from lendscope.sources.csv_lines import infer_file_schemas, parse_lines
@@ -90,7 +92,7 @@ def test_values_survive_writing_and_reading(spark, tmp_path):
     rows = [(text, 2**63 - 1 - at, numbers[at % len(numbers)]) for at, text in enumerate(texts)] + [(None,) * 3] * 2
     df = spark.createDataFrame(rows, "text string, id bigint, x double")
     write_csv(df, str(tmp_path / "t.csv"))
-    loaded = read_csv(spark, str(tmp_path / "t.csv"), dict(df.dtypes), multiline=True)
+    loaded = read_csv(spark, str(tmp_path / "t.csv"), dict(df.dtypes))
     assert sorted(map(repr, loaded.collect())) == sorted(map(repr, df.collect()))
 
 
@@ -121,3 +123,40 @@ def test_jobs_run_on_a_folder_of_csv_files_and_on_its_loaded_copy(spark, tiny_di
         assert_same_table(pos_rollup(spark, folder), pos_rollup(spark, tiny_dir))
     with pytest.raises(FileNotFoundError, match="no table bureau"):
         read_table(spark, str(tmp_path), "bureau")
+
+
+def test_a_quoted_line_break_gives_the_answers_of_the_parquet_twin_or_else_an_error(spark, tiny_dir, tmp_path):
+    broken = F.when(F.col("sk_id_curr") % 50 == 0, "two\nlines").otherwise(F.col("occupation_type"))
+    applicants = read_table(spark, tiny_dir, "application_train").withColumn("occupation_type", broken)
+    text, twin = tmp_path / "text", tmp_path / "twin"
+    write_csv(applicants, str(text / "application_train.csv"))
+    applicants.write.parquet(str(twin / "application_train.parquet"))
+    for job in (threshold_shares, application_features):
+        assert_same_table(job(spark, str(text)), job(spark, str(twin)))
+    with pytest.raises(Exception, match="MALFORMED"):
+        read_csv(spark, str(text / "application_train.csv"), {"target": "string"}, splittable=True).collect()
+
+
+def test_a_folder_is_loaded_with_inferred_types_and_in_file_order(spark, tmp_path, store):
+    folder = tmp_path / "delivery" / "BUREAU.csv"
+    folder.mkdir(parents=True)
+    (folder / "a.csv").write_text('ID,Gappy,NOTE\n9,1," a,\nb ""c"" "\n8,NA,XNA\n')
+    (folder / "b.csv").write_text("ID,Gappy,NOTE\n" + "".join(f"{n},2,\n" for n in range(500, 0, -1)))
+    report = csv_folder_load(spark, str(folder.parent), store.root, tables=["bureau"])
+    assert sorted(row[1:] for row in report.collect()) == [
+        ("gappy", 2, "double", 502, 1, 1.0, 2.0, None, None),
+        ("id", 1, "bigint", 502, 0, 1.0, 500.0, None, None),
+        ("note", 3, "string", 502, 500, None, None, 13, 1),
+    ]
+    assert [row.id for row in head_rows(spark, store.root, "bureau").collect()] == [9, 8, 500, 499, 498]
+    assert_same_table(*(table_previews(spark, place, ["bureau"]) for place in (store.root, str(folder.parent))))
+    totals = csv_tables_load(spark, str(folder.parent), tables=["bureau"], columns={"bureau": {"gappy": "bigint"}})
+    assert totals.collect() == [("bureau", "gappy", "bigint", 502, 1, 2, 1.0, 2.0, None)]
+
+
+@pytest.mark.parametrize("record", ["2", "2,b,c", '2,"never closed'])
+def test_a_broken_record_stops_the_load(spark, tmp_path, store, record):
+    (tmp_path / "bureau.csv").write_text(f"ID,NOTE\n1,a\n{record}\n3,c\n")
+    with pytest.raises(Exception, match="MALFORMED|never closed"):
+        csv_folder_load(spark, str(tmp_path), store.root, tables=["bureau"])
+    assert store.find("bureau") is None
