@@ -16,8 +16,10 @@ from lendscope.sources.schemas import CLIENT, LABEL
 FEATURES, IS_TEST, FOLD = "features", "is_test", "fold"
 
 # Fitting makes hundreds of passes. A task should hold enough numbers to repay its launch, and few enough to
-# stay in memory.
-_CELLS_PER_TASK = 1_000_000
+# stay in memory. Tasks stay small until there are so many of them.
+_LEAST_CELLS_PER_TASK = 1_000_000
+_MOST_CELLS_PER_TASK = 16_000_000
+_MOST_SMALL_TASKS = 1024
 
 
 @dataclass(frozen=True)
@@ -58,7 +60,8 @@ class Examples:
         """
         parts = (part.alias(name) for name, part in split.columns.items())
         rows = applicants.select(CLIENT, LABEL, *parts, design.features().alias(FEATURES))
-        n_tasks = 1 + split.n_rows * len(design) // _CELLS_PER_TASK
+        n_cells = split.n_rows * len(design)
+        n_tasks = 1 + max(min(n_cells // _LEAST_CELLS_PER_TASK, _MOST_SMALL_TASKS), n_cells // _MOST_CELLS_PER_TASK)
         return cls(checkpoint(rows.repartition(n_tasks, CLIENT).sortWithinPartitions(CLIENT)), design)
 
     def take(self, positions: Sequence[int]) -> Examples:

@@ -87,12 +87,12 @@ def forest_scores(spark) -> list[float]:
 
 
 def test_a_seeded_forest_is_the_same_on_another_number_of_cores(spark, monkeypatch):
-    monkeypatch.setattr("lendscope.models.examples._CELLS_PER_TASK", 10_000)
+    monkeypatch.setattr("lendscope.models.examples._LEAST_CELLS_PER_TASK", 10_000)
     script = """if True:
         from pyspark.sql import SparkSession
         from lendscope.models import examples
         from tests.test_models import forest_scores
-        examples._CELLS_PER_TASK = 10_000
+        examples._LEAST_CELLS_PER_TASK = 10_000
         options = {"spark.ui.enabled": "false", "spark.sql.shuffle.partitions": "3"}
         print(*forest_scores(SparkSession.builder.master("local[1]").config(map=options).getOrCreate()))"""
     printed = subprocess.check_output([sys.executable, "-c", script], cwd=Path(__file__).parents[1], text=True)
