@@ -74,6 +74,7 @@ def _forest(settings: Settings, facts: TrainingFacts) -> Estimator:
         maxDepth=settings["max_depth"],
         minInstancesPerNode=_least_rows_per_leaf(settings),
         featureSubsetStrategy="sqrt",
+        cacheNodeIds=True,
         maxBins=facts.bins,
         seed=SEED,
     )
