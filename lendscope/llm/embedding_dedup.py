@@ -29,9 +29,11 @@ from lendscope.sources.scratch import materialize
 _SLABS = 256
 # Bounds are widened by far more than rounding can move them.
 _MARGIN = 1e-6
+# A tile is worked through in square patches of this many vectors a side.
+_PATCH = 1024
 
 
-def embedding_groups(embeddings: DataFrame, threshold: float = 0.95, block_rows: int = 2048) -> DataFrame:
+def embedding_groups(embeddings: DataFrame, threshold: float = 0.95, block_numbers: int = 4 << 20) -> DataFrame:
     """``(vec_id, n_links, component_id, kept)`` for every row of ``embeddings(vec_id, embedding)``.
 
     Rows are linked if their cosine in double precision is ``threshold`` or more. ``n_links`` counts the other
@@ -43,8 +45,8 @@ def embedding_groups(embeddings: DataFrame, threshold: float = 0.95, block_rows:
     empty table gives no rows.
 
     Args:
-        block_rows: About how many vectors one side of a tile holds. Larger blocks shuffle less and need more
-            memory. It does not affect the result.
+        block_numbers: About the most numbers that one side of a tile holds. Larger blocks shuffle less and need
+            more memory. It does not affect the result.
     """
     if not 0 < threshold <= 1:
         raise ValueError("The threshold must lie in (0, 1].")
@@ -56,7 +58,7 @@ def embedding_groups(embeddings: DataFrame, threshold: float = 0.95, block_rows:
     # Equal vectors are compared once. The tag keeps different vectors apart that were given the same id.
     folded = rows.where(usable).groupBy(vector).agg(F.min("vec_id").alias("id"), F.count("*").alias("copies"))
     distinct = materialize(folded.withColumn("tag", F.xxhash64(vector)))
-    found = materialize(_compare(distinct, principal_axes(distinct), threshold, block_rows))
+    found = materialize(_compare(distinct, principal_axes(distinct), threshold, block_numbers))
 
     counts = distinct.join(found.groupBy("id", "tag").agg(F.sum("n_links").alias("others")), ["id", "tag"], "left")
     n_links = F.coalesce("others", F.lit(0)) + F.col("copies") - 1
@@ -90,12 +92,29 @@ def principal_axes(vectors: DataFrame) -> np.ndarray:
 
 
 def close_pairs(
-    left: np.ndarray, right: np.ndarray, axes: np.ndarray, threshold: float
-) -> tuple[np.ndarray, np.ndarray]:
-    """Row numbers of the pairs whose cosine reaches ``threshold``. Vectors that ``axes`` do not fit stay unturned."""
-    length = left.shape[1]
-    ours, theirs = (_units(side) @ axes if length == len(axes) else _units(side) for side in (left, right))
-    rows, columns, partial = np.arange(len(left)), np.arange(len(right)), None
+    left: np.ndarray, right: np.ndarray | None, axes: np.ndarray, threshold: float
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Row numbers of the pairs whose cosine reaches ``threshold``, one patch at a time.
+
+    Without ``right``, these are the pairs within ``left``, each once. Vectors that ``axes`` do not fit stay unturned.
+    """
+    alone, right = right is None, left if right is None else right
+    ours, theirs = (_units(side) @ axes if side.shape[1] == len(axes) else _units(side) for side in (left, right))
+    for top in range(0, len(left), _PATCH):
+        for start in range(top if alone else 0, len(right), _PATCH):
+            rows, columns = _within_bounds(ours[top : top + _PATCH], theirs[start : start + _PATCH], threshold)
+            rows, columns = rows + top, columns + start
+            a, b = left[rows], right[columns]
+            close = a @ b.T / np.sqrt(np.outer(np.square(a).sum(axis=1), np.square(b).sum(axis=1))) >= threshold
+            close_rows, close_columns = np.nonzero(close & (rows[:, None] < columns) if alone else close)
+            if len(close_rows):
+                yield rows[close_rows], columns[close_columns]
+
+
+def _within_bounds(ours: np.ndarray, theirs: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray]:
+    """Row numbers of the turned unit vectors on either side that may still reach ``threshold`` with some other."""
+    length = ours.shape[1]
+    rows, columns, partial = np.arange(len(ours)), np.arange(len(theirs)), None
     for start, stop in pairwise(sorted({0, length // 4, length // 2, 3 * length // 4})):
         our_rest, their_rest = (np.linalg.norm(side[:, stop:], axis=1, keepdims=True) for side in (ours, theirs))
         # With the remaining norm as one more axis, a single product gives the upper bound.
@@ -108,38 +127,39 @@ def close_pairs(
         rows, ours, columns, theirs = rows[live_rows], ours[live_rows], columns[live_columns], theirs[live_columns]
         if not len(rows):
             break
-    left, right = left[rows], right[columns]
-    cosines = left @ right.T / np.sqrt(np.outer(np.square(left).sum(axis=1), np.square(right).sum(axis=1)))
-    close_rows, close_columns = np.nonzero(cosines >= threshold)
-    return rows[close_rows], columns[close_columns]
+    return rows, columns
 
 
-def _compare(distinct: DataFrame, axes: np.ndarray, threshold: float, block_rows: int) -> DataFrame:
+def _compare(distinct: DataFrame, axes: np.ndarray, threshold: float, block_numbers: int) -> DataFrame:
     """Per tile and linked vector: how many rows it links with there, and the smallest id it reaches there."""
 
-    def compare_tile(tile: pa.Table) -> pa.Table:
-        vectors, copies = tile["embedding"].combine_chunks(), tile["copies"].to_numpy()
-        lengths, (left, right) = vectors.value_lengths().to_numpy(), tile_sides(tile)
-        pairs = [np.empty((2, 0), np.int64)]
+    def linked_rows(tile: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        vectors, (left, right) = tile["embedding"].combine_chunks(), tile_sides(tile)
+        lengths = vectors.value_lengths().to_numpy()
         for length in np.intersect1d(lengths[left], lengths[right]):
             ours, theirs = left[lengths[left] == length], right[lengths[right] == length]
-            sides = (_matrix(vectors.take(side), length) for side in (ours, theirs))
-            rows, columns = close_pairs(*sides, axes, threshold)
-            pairs.append(np.stack([ours[rows], theirs[columns]]))
-        a, b = np.hstack(pairs)
-        if np.array_equal(left, right):
-            a, b = a[a < b], b[a < b]
-        n_links = np.bincount(a, copies[b], len(tile)) + np.bincount(b, copies[a], len(tile))
-        roots = smallest_connected(tile["id"].to_numpy(), a, b)
+            others = None if np.array_equal(ours, theirs) else _matrix(vectors.take(theirs), length)
+            for rows, columns in close_pairs(_matrix(vectors.take(ours), length), others, axes, threshold):
+                yield ours[rows], theirs[columns]
+
+    def compare_tile(tile: pa.Table) -> pa.Table:
+        copies, roots, n_links = tile["copies"].to_numpy(), tile["id"].to_numpy().copy(), np.zeros(len(tile))
+        for a, b in linked_rows(tile):
+            n_links += np.bincount(a, copies[b], len(tile)) + np.bincount(b, copies[a], len(tile))
+            linked = np.flatnonzero(n_links)
+            roots[linked] = smallest_connected(roots[linked], linked.searchsorted(a), linked.searchsorted(b))
         found = pa.table({"id": tile["id"], "tag": tile["tag"], "n_links": n_links.astype(np.int64), "root": roots})
         return found.filter(n_links > 0)
 
-    tiles = _tiles(distinct, axes[:, 0], threshold, block_rows)
+    tiles = _tiles(distinct, axes[:, 0], threshold, block_numbers)
     return tiles.applyInArrow(compare_tile, "id long, tag long, n_links long, root long")
 
 
-def _tiles(distinct: DataFrame, first_axis: np.ndarray, threshold: float, block_rows: int) -> GroupedData:
-    """Cut the vectors into blocks along the first axis, and pair each with the blocks within its reach."""
+def _tiles(distinct: DataFrame, first_axis: np.ndarray, threshold: float, block_numbers: int) -> GroupedData:
+    """Cut the vectors into blocks along the first axis, and pair each with the blocks within its reach.
+
+    A vector is shuffled once per block, so there are only as many as memory needs or as give each task two tiles.
+    """
 
     @F.arrow_udf("int")
     def slab_of(vectors: pa.Array) -> pa.Array:
@@ -150,6 +170,8 @@ def _tiles(distinct: DataFrame, first_axis: np.ndarray, threshold: float, block_
 
     slabbed, slab = materialize(distinct.withColumn("slab", slab_of("embedding"))), F.col("slab")
     sizes = dict(slabbed.groupBy(slab).count().collect())
+    tasks = int(distinct.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    block_rows = 1 + min(sum(sizes.values()) // math.isqrt(4 * tasks), block_numbers // len(first_axis))
     starts = F.lit(np.array([0, *accumulate(sizes.get(number, 0) for number in range(_SLABS))], np.int64))
     # Unit vectors with this cosine are at most sqrt(2 - 2 cos) apart on any axis.
     reach = math.ceil((math.sqrt(2 - 2 * threshold) + _MARGIN) * _SLABS / 2)

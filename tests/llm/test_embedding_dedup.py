@@ -24,13 +24,14 @@ def clustered(n: int, length: int) -> np.ndarray:
     return (centres + 0.3 * random.normal(size=(n, length))) * spread * random.uniform(0.1, 10, (n, 1))
 
 
-def test_links_and_groups_equal_those_of_all_pairs(spark):
+def test_links_and_groups_equal_those_of_all_pairs(spark, monkeypatch):
+    monkeypatch.setattr("lendscope.llm.embedding_dedup._PATCH", 7)
     vectors = clustered(450, 24).astype(np.float32)
     vectors[::3] = vectors[0]
     ids = np.random.default_rng(0).permutation(450).tolist()
     linked = (cosines(*[vectors.astype(np.float64)] * 2) >= 0.95) & ~np.eye(450, dtype=bool)
     least = components(ids, [(ids[a], ids[b]) for a, b in zip(*linked.nonzero())])
-    found = embedding_groups(embeddings_of(spark, zip(ids, vectors.tolist())), block_rows=16)
+    found = embedding_groups(embeddings_of(spark, zip(ids, vectors.tolist())), block_numbers=16 * 24)
     assert sorted(found.collect()) == sorted((v, n, least[v], v == least[v]) for v, n in zip(ids, linked.sum(axis=1)))
 
 
@@ -39,7 +40,7 @@ def test_the_bounds_lose_no_pair(length):
     vectors = clustered(300, length)
     axes = np.linalg.svd(vectors, full_matrices=False).Vh.T
     expected = np.nonzero(cosines(vectors[:100], vectors[100:]) >= 0.95)
-    np.testing.assert_array_equal(close_pairs(vectors[:100], vectors[100:], axes, 0.95), expected)
+    np.testing.assert_array_equal(list(close_pairs(vectors[:100], vectors[100:], axes, 0.95)), [expected])
 
 
 def test_the_strongest_axis_comes_first(spark):
