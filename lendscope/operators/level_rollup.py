@@ -29,16 +29,17 @@ class SparseFeatures(NamedTuple):
     """A group of features that are never negative and mostly zero, with the statistics wanted of them.
 
     ``entries`` is an array with a ``sparse_entry`` for each of a row's positive values. It is null if the row lacks
-    the whole group.
+    the whole group. In a group that is ``exclusive``, every row has exactly one entry, which ``entries`` then is.
     """
 
     names: Sequence[str]
     entries: Column
     statistics: Sequence[str]
+    exclusive: bool = False
 
 
 def sparse_entry(position: Column, value: Column) -> Column:
-    """The value of the feature at a zero-based position of its group."""
+    """The value of the feature at a zero-based position of its group. One just past the features sets none."""
     return F.struct(position.alias("position"), value.cast("double").alias("value"))
 
 
@@ -46,9 +47,9 @@ def indicators(vocabulary: Vocabulary, statistics_of: Callable[[str], Sequence[s
     """For each column, the 0/1 indicators of its levels and of null. An unseen level sets none."""
     groups = []
     for name, levels in vocabulary.levels_and_null().items():
-        position = level_position(name, levels) - 1
-        entries = F.slice(F.array(sparse_entry(position, F.lit(1))), 1, (position >= 0).cast("int"))
-        groups.append(SparseFeatures([indicator_name(name, level) for level in levels], entries, statistics_of(name)))
+        entry = sparse_entry(F.pmod(level_position(name, levels) - 1, F.lit(len(levels) + 1)), F.lit(1))
+        names = [indicator_name(name, level) for level in levels]
+        groups.append(SparseFeatures(names, entry, statistics_of(name), exclusive=True))
     return groups
 
 
@@ -61,17 +62,14 @@ def rollup_sparse(df: DataFrame, keys: Sequence[str], prefix: str, groups: Seque
     keyed, array = df.dropna(subset=list(keys)), f"{prefix}_levels"
     if not groups:
         return WideTable(keyed.select(*keys).distinct())
-    # A last entry, just past the group's features, counts the rows that have the group.
-    closed = (F.array_append(g.entries, sparse_entry(F.lit(len(g.names)), F.lit(1))) for g in groups)
-    by_group = keyed.select(*keys, F.posexplode(F.array(*closed)).alias("group", "entries"))
-    cells = by_group.select(*keys, "group", F.inline_outer("entries")).groupBy(*keys, "group", "position")
+    cells = keyed.select(*keys, F.inline(_cells(groups))).groupBy(*keys, "group", "position")
     totals = cells.agg(
         F.count("*").alias("n"),
         F.sum("value").alias("total"),
         F.min("value").alias("low"),
         F.max("value").alias("high"),
     )
-    entry = F.when(F.col("position").isNotNull(), F.struct("group", "position", "n", "total", "low", "high"))
+    entry = F.struct("group", "position", "n", "total", "low", "high")
     listed = totals.groupBy(*keys).agg(F.sort_array(F.collect_list(entry)).alias("entries"))
     split = listed.selectExpr(*keys, *(f"filter(entries, e -> e.group = {n}) AS group{n}" for n in range(len(groups))))
 
@@ -92,8 +90,27 @@ def densify(entries: Column, length: int, values_of: Callable[[Column], Sequence
     return F.slice(F.concat(laid_out, F.array_repeat(F.lit(0.0), length * width)), 1, length * width)
 
 
+def _cells(groups: Sequence[SparseFeatures]) -> Column:
+    """A row's entries of all groups. Where it may have any number, one more, past the features, counts the row."""
+
+    def cell(number: int, entry: Column) -> Column:
+        return F.struct(F.lit(number).alias("group"), *(entry[field].alias(field) for field in ("position", "value")))
+
+    def closed(number: int, group: SparseFeatures) -> Column:
+        entries = F.array_append(group.entries, sparse_entry(F.lit(len(group.names)), F.lit(1)))
+        return F.coalesce(F.transform(entries, lambda entry: cell(number, entry)), F.array())
+
+    single = (cell(number, group.entries) for number, group in enumerate(groups) if group.exclusive)
+    return F.concat(F.array(*single), *(closed(n, group) for n, group in enumerate(groups) if not group.exclusive))
+
+
 def _statistics_of(group: SparseFeatures, entries: Column) -> Column:
-    n_rows = F.element_at(entries, -1)["n"]
-    found = densify(entries, len(group.names), lambda e: [_STATISTICS[name](e, n_rows) for name in group.statistics])
+    def count_rows(so_far: Column, entry: Column) -> Column:
+        return so_far + entry["n"] if group.exclusive else entry["n"]
+
+    def lay_out(n_rows: Column) -> Column:
+        return densify(entries, len(group.names), lambda e: [_STATISTICS[name](e, n_rows) for name in group.statistics])
+
+    found = F.aggregate(entries, F.lit(0).cast("bigint"), count_rows, lay_out)
     lacking = [0 if name == "sum" else None for name in group.statistics] * len(group.names)
     return F.when(F.size(entries) > 0, found).otherwise(constant_array(lacking, "double"))

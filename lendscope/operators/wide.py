@@ -53,7 +53,8 @@ class WideTable:
         added = {array: names for rollup in rollups for array, names in rollup.level_arrays.items()}
         vocabularies = {name: levels for table in (self, *rollups) for name, levels in table.vocabularies.items()}
         missing = F.lit(None).cast("double")
-        joined = attach(self.frame, [rollup.frame for rollup in rollups], keys).withColumns(
+        # Spark takes an array for a single number, so left to itself it would broadcast rollups of any width.
+        joined = attach(self.frame, [rollup.frame.hint("merge") for rollup in rollups], keys).withColumns(
             {array: F.coalesce(array, F.array_repeat(missing, len(names))) for array, names in added.items()}
         )
         return WideTable(joined, {**self.level_arrays, **added}, vocabularies)

@@ -62,7 +62,7 @@ def build_bureau_features(
     plain = rollup(as_doubles(detailed, measures), [CLIENT], "bureau", dict.fromkeys(measures, CLIENT_STATISTICS))
 
     groups = [_status_mix(statuses), *indicators(vocabulary, lambda name: CLIENT_STATISTICS)]
-    levels = rollup_sparse(attach(credits, [histories], [CREDIT]), [CLIENT], "bureau", groups)
+    levels = rollup_sparse(attach(credits, [histories.hint("merge")], [CREDIT]), [CLIENT], "bureau", groups)
     learned = {"bureau": vocabulary, "bureau_balance": statuses}
     return replace(WideTable(plain).attach([levels], [CLIENT]), vocabularies=learned)
 
