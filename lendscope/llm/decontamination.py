@@ -21,7 +21,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lendscope.llm.frames import carry, lookup_table, restore
+from lendscope.llm.frames import carry, restore
+from lendscope.llm.lookups import Lookup
 from lendscope.llm.running_totals import RunningTotal
 from lendscope.llm.shingles import SHINGLE_WORDS, hashed_shingles, plain_words, shingle_hashes, shingle_set
 from lendscope.operators.unions import union_all
@@ -63,10 +64,8 @@ def drop_leaks(
 ) -> DataFrame:
     """The rows of ``documents`` in which ``find_leaks`` finds nothing, whatever other rows with their id hold."""
     matches = _matches(documents, benchmark, threshold, width, BLOCK_BYTES)
-    leaked = lookup_table(matches.select("doc_id", "text_hash").distinct())
-    rows = carry(documents, id=F.col("doc_id"), hash=F.xxhash64("text"))
-    same = F.col("id").eqNullSafe(F.col("doc_id")) & (F.col("hash") == F.col("text_hash"))
-    return restore(rows.join(leaked, same, "left_anti"), documents)
+    leaked = Lookup.of(matches.select("doc_id", "text_hash").distinct(), "doc_id", "text_hash")
+    return restore(leaked.exclude(carry(documents, doc_id=F.col("doc_id"), text_hash=F.xxhash64("text"))), documents)
 
 
 def bin_width(document_partition: int, item_partition: int, threshold: float) -> int | None:

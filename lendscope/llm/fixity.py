@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lendscope.llm.frames import lookup_table
+from lendscope.llm.lookups import Lookup
 from lendscope.sources.scratch import materialize
 
 
@@ -72,8 +72,8 @@ class MerkleTrees:
         differing = _differing(roots, len(replicas))
         for level, shift in zip(reversed(lower), reversed(self.shifts)):
             # A clash of these hashes only opens one more branch, whose nodes then turn out to agree.
-            branches = lookup_table(differing.select(F.xxhash64("file", "node").alias("branch")))
-            opened = level.join(branches, F.xxhash64("file", F.shiftright("node", shift)) == F.col("branch"), "semi")
+            branches = Lookup.of(differing.select(F.xxhash64("file", "node").alias("branch")).distinct(), "branch")
+            opened = branches.join(level.withColumn("branch", F.xxhash64("file", F.shiftright("node", shift))))
             differing = _differing(opened, len(replicas))
         return _faults(differing, replicas)
 

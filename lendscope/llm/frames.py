@@ -1,4 +1,4 @@
-"""Broadcasting behind a check of size, and carrying a caller's columns through an operator."""
+"""Carrying a caller's columns through an operator."""
 
 from __future__ import annotations
 
@@ -6,23 +6,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lendscope.functions.columns import column
-from lendscope.sources.scratch import materialize
-
-BROADCAST_BYTES = 16 << 20
-
-
-def fits_broadcast(table: DataFrame) -> bool:
-    """Measure a stored table of numbers, strings and bytes against ``BROADCAST_BYTES``."""
-    varying = [name for name, kind in table.dtypes if kind in ("string", "binary")]
-    fixed = F.lit(8 + 8 * len(table.columns)).cast("long")
-    row_bytes = sum((F.coalesce(F.octet_length(column(name)), F.lit(0)) for name in varying), fixed)
-    return (table.agg(F.sum(row_bytes)).first()[0] or 0) <= BROADCAST_BYTES
-
-
-def lookup_table(df: DataFrame) -> DataFrame:
-    """Store the narrow side of a join. It is broadcast if it proves small, and shuffled otherwise."""
-    table = materialize(df)
-    return F.broadcast(table) if fits_broadcast(table) else table
 
 
 def carry(df: DataFrame, **working: Column) -> DataFrame:

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from lendscope.functions.columns import column
 from lendscope.llm.components import connected_components, links_to_first, with_components
-from lendscope.llm.frames import lookup_table
+from lendscope.llm.lookups import Lookup
 from lendscope.llm.minhash import BBitMinHash
 from lendscope.llm.shingles import SHINGLE_WORDS, hashed_shingles, shingle_hashes, shingle_set, spaced_words
 from lendscope.llm.tiles import links_within_groups
@@ -54,7 +54,7 @@ def near_duplicate_groups(
     linkable = sketches.where(F.col("id").isNotNull() & (F.col("n_shingles") > 0))
 
     suspects = _suspects(_band_candidates(linkable), scheme, block_rows)
-    suspect_texts = materialize(texts.where(F.col("text").isNotNull()).join(lookup_table(suspects), "id"))
+    suspect_texts = materialize(Lookup.of(suspects, "id").join(texts.where(F.col("text").isNotNull())))
     hopeful = _without_loners(suspect_texts, F.col("group_size") > block_rows, threshold, width)
     links = _confirmed_links(hopeful, Fraction(str(threshold)), width, block_rows)
     copies = links_to_first(linkable.select("id", "digest"), "id", "digest")
@@ -68,11 +68,11 @@ def drop_near_duplicates(documents: DataFrame, threshold: float = 0.8, width: in
     """
     groups = near_duplicate_groups(documents, threshold, width).where(F.col("doc_id").isNotNull())
     counted = groups.groupBy("doc_id", "kept").count()
-    exceptions = lookup_table(counted.where(~F.col("kept") | (F.col("count") > 1)).drop("count"))
+    exceptions = Lookup.of(counted.where(~F.col("kept") | (F.col("count") > 1)).drop("count"), "doc_id")
     columns = [column(name) for name in documents.columns]
-    repeated = documents.join(exceptions.where("kept"), "doc_id", "left_semi")
+    repeated = Lookup.of(exceptions.table.where("kept").select("doc_id"), "doc_id").join(documents)
     chosen = repeated.groupBy("doc_id").agg(F.min_by(F.struct(*columns), F.xxhash64("text")).alias("row"))
-    return documents.join(exceptions, "doc_id", "left_anti").select(*columns).union(chosen.select("row.*"))
+    return exceptions.exclude(documents).union(chosen.select("row.*"))
 
 
 def _sketch(texts: DataFrame, scheme: BBitMinHash, width: int) -> DataFrame:
@@ -133,7 +133,7 @@ def _without_loners(suspects: DataFrame, examined: Column, threshold: float, wid
     shareable = F.col("size") - F.col("unshared")
     least_union = F.col("size") + F.greatest("least_unshared", F.col("least_size") - shareable)
     loners = with_group_summary(counts, "group", "member", *least).where(shareable / least_union < threshold - 1e-9)
-    return suspects.join(lookup_table(loners.select("member")), member == F.col("member"), "left_anti")
+    return Lookup.of(loners.select("member"), "member").exclude(suspects.withColumn("member", member)).drop("member")
 
 
 def _confirmed_links(suspects: DataFrame, threshold: Fraction, width: int, block_rows: int) -> DataFrame:

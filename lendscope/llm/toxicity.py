@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from lendscope.llm.arrays import bind
 from lendscope.llm.dictionaries import coded_windows, gain_meter, train_dictionaries
-from lendscope.llm.frames import lookup_table
+from lendscope.llm.lookups import Lookup
 from lendscope.sources.scratch import materialize
 
 THRESHOLD = 0.7
@@ -57,7 +57,7 @@ class ToxicityModel:
             dictionary_bytes: The room for what sets toxic text apart.
         """
         marked = labels.where(F.col("toxic").isin(0, 1)).groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-        examples = documents.select("doc_id", "text").join(lookup_table(marked), "doc_id")
+        examples = Lookup.of(marked, "doc_id").join(documents.select("doc_id", "text"))
         fold = F.pmod(F.xxhash64("text"), F.lit(_FOLDS))
         examples = materialize(examples.select("text", F.col("toxic").cast("int"), fold.alias("fold")))
 

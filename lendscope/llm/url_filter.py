@@ -13,7 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lendscope.llm.frames import carry, fits_broadcast, restore
+from lendscope.llm.frames import carry, restore
+from lendscope.llm.lookups import fits_broadcast
 from lendscope.operators.skew import salt, salted_join
 from lendscope.sources.scratch import materialize
 

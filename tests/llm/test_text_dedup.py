@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from lendscope.llm import frames, text_dedup
+from lendscope.llm import lookups, text_dedup
 from lendscope.llm.minhash import BBitMinHash
 from lendscope.llm.text_dedup import drop_near_duplicates, near_duplicate_groups
 from lendscope.runtime import small_table
@@ -42,7 +42,7 @@ def hard_texts() -> list[str | None]:
 
 
 def test_groups_equal_those_of_all_pairs_even_in_tiny_tiles(spark, monkeypatch):
-    monkeypatch.setattr(frames, "BROADCAST_BYTES", 0)
+    monkeypatch.setattr(lookups, "BROADCAST_BYTES", 0)
     texts = hard_texts()
     texts = dict(zip(Random(4).sample(range(-50, 5000), len(texts)), texts))
     sets = {doc_id: shingles(text) for doc_id, text in texts.items()}

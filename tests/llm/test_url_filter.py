@@ -4,7 +4,7 @@ from random import Random
 
 import pytest
 
-from lendscope.llm import frames
+from lendscope.llm import lookups
 from lendscope.llm.jobs import URL_RULES
 from lendscope.llm.url_filter import judge_urls
 from lendscope.runtime import small_table
@@ -43,9 +43,9 @@ def test_odd_urls(spark):
     assert extras_survive(judged, "host", "path", "rule")
 
 
-@pytest.mark.parametrize("broadcast_bytes", [0, frames.BROADCAST_BYTES])
+@pytest.mark.parametrize("broadcast_bytes", [0, lookups.BROADCAST_BYTES])
 def test_clashing_prefixes_and_precedence_with_and_without_a_broadcast(spark, monkeypatch, broadcast_bytes):
-    monkeypatch.setattr(frames, "BROADCAST_BYTES", broadcast_bytes)
+    monkeypatch.setattr(lookups, "BROADCAST_BYTES", broadcast_bytes)
     random = Random(7)
 
     def address(longest: int) -> tuple[str, str]:
