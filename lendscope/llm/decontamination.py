@@ -4,7 +4,8 @@ A short item inside a long document has a tiny Jaccard similarity with it, so no
 all sizes. As in LSH Ensemble (Zhu et al., 2016), documents and items are partitioned by set size, and each pair
 of partitions gets the signature length that its size bounds call for. Signatures come from one-permutation
 hashing (Li et al., 2012): the hash range is cut into bins and each bin keeps its minimum, so any length costs one
-pass. Items that share a minimum with a document are then verified on the words themselves.
+pass. Items that share a minimum with a document are then screened on all their shingle hashes, and verified on the
+words themselves.
 
 The items are searched for in blocks of bounded size. Documents are only scanned, never shuffled.
 """
@@ -103,8 +104,8 @@ def _matches(documents: DataFrame, benchmark: DataFrame, threshold: float, width
     items = materialize(_item_blocks(benchmark, width, block_bytes))
     found = []
     for number in sorted(row.block for row in items.select("block").distinct().collect()) or [0]:
-        block = items.where(F.col("block") == number).toArrow()
-        shared = documents.sparkSession.sparkContext.broadcast((_index(block), block.select(["item_id", "text"])))
+        block = items.where(F.col("block") == number).toArrow().combine_chunks()
+        shared = documents.sparkSession.sparkContext.broadcast((_index(block), block))
         leaks = F.inline(_searcher(shared, threshold, width)("text"))
         found.append(materialize(documents.select("doc_id", F.xxhash64("text").alias("text_hash"), leaks)))
         shared.unpersist()
@@ -150,6 +151,20 @@ def _candidates(hashes: np.ndarray, index: _Index, width_of) -> set[int]:
     return candidates
 
 
+def _screened(hashes: np.ndarray, candidates: set[int], item_hashes: pa.ChunkedArray, threshold: float) -> list[int]:
+    """The candidates, in order, of whose shingle hashes the document has enough.
+
+    A stock phrase can make thousands of items candidates for one document, so they are counted in one step.
+    """
+    if not candidates:
+        return []
+    rows = np.sort(np.fromiter(candidates, np.int64))
+    listed = item_hashes.take(rows).combine_chunks()
+    wanted, sizes = listed.flatten().to_numpy().view(np.uint64), listed.value_lengths().to_numpy()
+    held = hashes.take(hashes.searchsorted(wanted), mode="clip") == wanted
+    return rows[np.add.reduceat(held, sizes.cumsum() - sizes, dtype=np.int64) / sizes >= threshold - 1e-9].tolist()
+
+
 def _searcher(shared, threshold: float, width: int):
     """A column function that lists the items of one broadcast block which a text contains."""
     least = Fraction(str(threshold))
@@ -160,9 +175,10 @@ def _searcher(shared, threshold: float, width: int):
         width_of = cache(partial(bin_width, threshold=threshold))
 
         def contained(words: list[bytes]) -> Iterator[tuple]:
-            candidates = _candidates(shingle_hashes(words, width), index, width_of)
+            hashes = shingle_hashes(words, width)
+            candidates = _screened(hashes, _candidates(hashes, index, width_of), items["hashes"], threshold)
             present = shingle_set(words, width) if candidates else set()
-            for row in sorted(candidates):
+            for row in candidates:
                 wanted = shingle_set(plain_words(items["text"][row].as_py()), width)
                 if (n_shared := len(wanted & present)) >= least * len(wanted):
                     yield items["item_id"][row].as_py(), n_shared, len(wanted)

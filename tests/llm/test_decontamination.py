@@ -31,6 +31,14 @@ def test_items_of_all_sizes_are_found_in_documents_of_all_sizes_across_blocks(sp
     assert 100 < len(expected) < 240 and any(row[-1] == 0.8 for row in expected)
 
 
+def test_a_stock_phrase_of_all_items_marks_no_document(spark):
+    phrase = "which of the following statements is true"
+    items = [(n, f"{phrase} {prose(f'item {n}', 20)}") for n in range(2000)]
+    texts = [f"{prose(n, 50)} {items[n][1] if n % 100 == 0 else phrase}" for n in range(300)]
+    found = find_leaks(documents_of(spark, enumerate(texts)), benchmark_of(spark, items))
+    assert sorted(row[:2] for row in found.collect()) == [(0, 0), (100, 100), (200, 200)]
+
+
 def test_signatures_grow_with_the_document_and_shrink_with_the_item():
     assert bin_width(15, 4, 0.8) < bin_width(10, 4, 0.8) < bin_width(10, 7, 0.8)
     assert bin_width(3, 7, 0.8) is None
