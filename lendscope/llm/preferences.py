@@ -18,7 +18,14 @@ import tiktoken
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lendscope.functions.columns import column
 from lendscope.llm.frames import carry, restore
+from lendscope.llm.lookups import Lookup
+from lendscope.operators.ranking import rank_within
+from lendscope.operators.skew import with_group_summary
+from lendscope.sources.scratch import materialize
+
+PART_TURNS = 4096
 
 # How byte-level BPE vocabularies expect text to be split before merging.
 _SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -45,20 +52,39 @@ class ChatTemplate:
         return F.array_join(F.transform(messages, lambda m: F.concat(start, m["role"], line, m["text"], end, line)), "")
 
 
-def gather_conversations(turns: DataFrame) -> DataFrame:
-    """``(conv_id, messages)`` from ``turns(conv_id, turn, role, text)``, each conversation as one array.
+def gather_conversations(turns: DataFrame, part_turns: int = PART_TURNS) -> DataFrame:
+    """``(conv_id, messages, part, n_parts)`` from ``turns(conv_id, turn, role, text)``, the messages as an array.
+
+    A conversation is one row, unless it has more than ``part_turns`` turns. It is then cut into parts of that many,
+    numbered from 0, so that no task has to hold all of it.
 
     Messages go by turn, then role and text, with null turns last. Repeated rows count once. Rows without a
     ``conv_id`` belong to no conversation.
     """
     entry = F.struct(F.col("turn").isNull().alias("unnumbered"), "turn", "role", "text")
-    ordered = F.sort_array(F.collect_set(entry))
-    messages = F.transform(ordered, lambda m: F.struct(m["role"].alias("role"), m["text"].alias("text")))
-    return turns.where(F.col("conv_id").isNotNull()).groupBy("conv_id").agg(messages.alias("messages"))
+    entries = turns.where(F.col("conv_id").isNotNull()).select("conv_id", entry.alias("entry"))
+    uncut = {"part": F.lit(0).cast("long"), "n_parts": F.lit(1).cast("long")}
+    crowded = entries.groupBy("conv_id").count().where(F.col("count") > part_turns).drop("count")
+    if crowded.isEmpty():
+        return _gathered(entries).withColumns(uncut)
+
+    overlong = Lookup.of(crowded, "conv_id")
+    ranked = rank_within(overlong.join(entries).distinct().withColumn("n", F.lit(1)), ["conv_id"], ["entry"], "n")
+    cut = {"part": F.floor((F.col("place") - 1) / part_turns), "n_parts": F.ceil(F.col("total") / part_turns)}
+    return _gathered(overlong.exclude(entries)).withColumns(uncut).unionByName(_gathered(ranked.withColumns(cut), *cut))
+
+
+def pair_conversations(chosen: DataFrame, rejected: DataFrame, part_turns: int = PART_TURNS) -> DataFrame:
+    """``(conv_id, part, n_parts, chosen, rejected)`` from two tables of turns. What one side lacks is null."""
+    ours = gather_conversations(chosen, part_turns).toDF("conv_id", "chosen", "part", "our_parts")
+    theirs = gather_conversations(rejected, part_turns).toDF("conv_id", "rejected", "part", "their_parts")
+    paired = ours.join(theirs, ["conv_id", "part"], "full")
+    n_parts = F.greatest("our_parts", "their_parts").alias("n_parts")
+    return materialize(paired.select("conv_id", "part", n_parts, "chosen", "rejected"))
 
 
 def format_preferences(
-    pairs: DataFrame, vocabulary: str | None = None, template: ChatTemplate = ChatTemplate()
+    pairs: DataFrame, vocabulary: str | None = None, template: ChatTemplate = ChatTemplate(), key: str | None = None
 ) -> DataFrame:
     """Turn ``pairs(chosen, rejected)``, two arrays of ``(role, text)``, into a prompt and two masked completions.
 
@@ -67,36 +93,68 @@ def format_preferences(
     on the text and end marker of the trained role. ``status`` is ``identical`` if the conversations do not differ,
     ``no_reply`` if a completion has no turn of that role, and otherwise ``ok``.
 
-    Every row gives one row, repeated or not, and nothing is cut, however long. A null conversation has no turns, and
-    a null role or text is empty. Other columns are kept unless they have the name of a new one.
+    Every row gives one row, repeated or not, and nothing is dropped, however long. A null conversation has no turns,
+    and a null role or text is empty. Other columns are kept unless they have the name of a new one.
 
     Args:
         vocabulary: A file of byte-level BPE ranks in the tiktoken format. By default, ``byte_bpe_50k.tiktoken``
             in the folder that the environment variable ``TOKENIZER_DIR`` names.
+        key: The column that names a pair, if pairs may come in several rows with ``part`` and ``n_parts``. Their
+            results, joined in the order of ``part``, are those of the whole pair, and each has the pair's status.
     """
     ranks = Path(vocabulary or Path(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")).read_bytes()
-    rows = carry(pairs, ours=_filled(F.col("chosen")), theirs=_filled(F.col("rejected")))
-    agreeing = F.array_append(F.zip_with("ours", "theirs", lambda a, b: a.eqNullSafe(b)), False)
-    rows = rows.withColumn("prompt_turns", (F.array_position(agreeing, False) - 1).cast("int"))
+    pair, part, n_parts = map(column, (key, "part", "n_parts")) if key else map(F.lit, (0, 0, 1))
+    ours, theirs = _filled(F.col("chosen")), _filled(F.col("rejected"))
+    rows = _with_fork(carry(pairs, ours=ours, theirs=theirs, pair=pair, part=part, n_parts=n_parts), template)
 
     shared = F.col("prompt_turns")
-    parts = {
+    sections = {
         "prompt": F.slice("ours", 1, shared),
         "chosen": F.slice("ours", shared + 1, F.size("ours")),
         "rejected": F.slice("theirs", shared + 1, F.size("theirs")),
     }
-    ours_replies, theirs_replies = (
-        F.array_contains(parts[side]["role"], template.trained_role) for side in ("chosen", "rejected")
-    )
-    status = F.when(F.col("ours") == F.col("theirs"), "identical").when(ours_replies & theirs_replies, "ok")
     formatted = rows.withColumns(
         {
-            "status": status.otherwise("no_reply"),
-            **{name: template.render(messages) for name, messages in parts.items()},
-            "tokens": _tokenizer(ranks, template)(F.array(*parts.values())),
+            **{name: template.render(messages) for name, messages in sections.items()},
+            "tokens": _tokenizer(ranks, template)(F.array(*sections.values())),
+        }
+    )
+    return restore(formatted.select("*", "tokens.*"), pairs, "status", "prompt_turns", *sections, *_TOKEN_COLUMNS)
+
+
+def _gathered(entries: DataFrame, *keys: str) -> DataFrame:
+    ordered = F.sort_array(F.collect_set("entry"))
+    messages = F.transform(ordered, lambda m: F.struct(m["role"].alias("role"), m["text"].alias("text")))
+    return entries.groupBy("conv_id", *keys).agg(messages.alias("messages"))
+
+
+def _with_fork(rows: DataFrame, template: ChatTemplate) -> DataFrame:
+    """Append ``prompt_turns`` and ``status``, from where a pair first differs and where each side last replies."""
+
+    def place(turn: Column) -> Column:
+        return F.struct("part", turn.alias("turn"))
+
+    def last_reply(side: str) -> Column:
+        from_end = F.array_position(F.reverse(F.col(side)["role"]), template.trained_role)
+        return F.when(from_end > 0, place(F.size(side) - from_end))
+
+    agreeing = F.array_append(F.zip_with("ours", "theirs", lambda a, b: a.eqNullSafe(b)), False)
+    compared = rows.withColumn("agreed", F.array_position(agreeing, False) - 1)
+    difference = F.when(F.col("ours") != F.col("theirs"), place(F.col("agreed")))
+    replies = {"our_reply": last_reply("ours"), "their_reply": last_reply("theirs")}
+    over_parts = [F.min(difference).alias("fork"), *(F.max(reply).alias(name) for name, reply in replies.items())]
+    is_cut = F.coalesce((F.col("n_parts") > 1) & F.col("pair").isNotNull(), F.lit(False))
+    whole = compared.where(~is_cut).withColumns({"fork": difference, **replies})
+    marked = whole.unionByName(with_group_summary(compared.where(is_cut), "pair", "part", *over_parts))
+
+    fork = F.col("fork")
+    both_reply = (F.col("our_reply") >= fork) & (F.col("their_reply") >= fork)
+    return marked.withColumns(
+        {
+            "prompt_turns": F.when(F.col("part") > fork["part"], 0).otherwise(F.col("agreed")).cast("int"),
+            "status": F.when(fork.isNull(), "identical").when(both_reply, "ok").otherwise("no_reply"),
         }
     )
-    return restore(formatted.select("*", "tokens.*"), pairs, "status", "prompt_turns", *parts, *_TOKEN_COLUMNS)
 
 
 def _filled(messages: Column) -> Column:

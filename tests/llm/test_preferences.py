@@ -1,13 +1,15 @@
 """Preference formatting, by exact round trips. All chat turns are made up for the tests."""
 
 import base64
+from functools import reduce
 from itertools import compress
+from operator import add
 from os.path import commonprefix
 from random import Random
 
 import pytest
 
-from lendscope.llm.preferences import format_preferences, gather_conversations
+from lendscope.llm.preferences import format_preferences, gather_conversations, pair_conversations
 from lendscope.runtime import small_table
 from tests.llm.support import extras_survive, with_clashing_columns
 
@@ -74,10 +76,35 @@ def test_odd_pairs_get_a_status(spark, vocabulary):
     assert format_preferences(pairs_of(spark, []), vocabulary).collect() == []
 
 
+def test_the_parts_of_long_conversations_add_up_to_the_whole_pair(spark, vocabulary):
+    random = Random(2)
+
+    def turns(count: int) -> list:
+        return [(random.choice(["user", "assistant"]), random.choice(["hi", "ho"])) for _ in range(count)]
+
+    starts = [turns(count) for count in (600, *random.choices(range(10), k=120))]
+    pairs = [[start + turns(random.choice([0, 1, 2, 7])) for _ in range(2)] for start in starts]
+    sides = ([(n, at, *turn) for n, pair in enumerate(pairs) for at, turn in enumerate(pair[side])] for side in (0, 1))
+    tables = (small_table(spark, rows, "conv_id long, turn long, role string, text string") for rows in sides)
+    paired = pair_conversations(*tables, part_turns=3)
+    assert paired.where("size(chosen) > 3 OR size(rejected) > 3").isEmpty()
+
+    parts = sorted(format_preferences(paired, vocabulary, key="conv_id").collect())
+    wholes = sorted(format_preferences(pairs_of(spark, pairs), vocabulary).collect())
+    assert {whole.status for whole in wholes} == {"ok", "identical", "no_reply"}
+    for whole in compress(wholes, map(any, pairs)):
+        own = [part for part in parts if part.conv_id == whole.pair_id]
+        assert {part.status for part in own} == {whole.status}
+        for name in whole.asDict().keys() - {"pair_id", "status"}:
+            assert reduce(add, (part[name] for part in own)) == whole[name]
+
+
 def test_turns_are_gathered_in_order(spark):
     rows = [(1, None, "user", "last"), (1, 2, "user", "b"), (1, 2, "user", "a")]
     rows += [(1, 0, None, None), (None, 0, "user", "stray")]
     turns = with_clashing_columns(small_table(spark, rows * 2, "conv_id long, turn long, role string, text string"))
     (conversation,) = gather_conversations(turns.repartition(3)).collect()
-    assert conversation == (1, [(None, None), ("user", "a"), ("user", "b"), ("user", "last")])
+    assert conversation == (1, [(None, None), ("user", "a"), ("user", "b"), ("user", "last")], 0, 1)
+    parts = sorted(gather_conversations(turns.repartition(3), part_turns=3).collect(), key=lambda row: row.part)
+    assert parts == [(1, conversation.messages[:3], 0, 2), (1, conversation.messages[3:], 1, 2)]
     assert gather_conversations(turns.limit(0)).collect() == []
