@@ -27,10 +27,10 @@ from lendscope.sources.scratch import materialize
 
 # Equal steps into which the first axis is cut, from -1 to 1.
 _SLABS = 256
-# Bounds are widened by far more than rounding can move them.
+# Bounds are widened by this much per axis, far more than rounding to single precision can move them.
 _MARGIN = 1e-6
 # A tile is worked through in square patches of this many vectors a side.
-_PATCH = 1024
+_PATCH = 512
 
 
 def embedding_groups(embeddings: DataFrame, threshold: float = 0.95, block_numbers: int = 4 << 20) -> DataFrame:
@@ -99,11 +99,12 @@ def close_pairs(
     Without ``right``, these are the pairs within ``left``, each once. Vectors that ``axes`` do not fit stay unturned.
     """
     alone, right = right is None, left if right is None else right
-    ours, theirs = (_units(side) @ axes if side.shape[1] == len(axes) else _units(side) for side in (left, right))
-    for top in range(0, len(left), _PATCH):
-        for start in range(top if alone else 0, len(right), _PATCH):
-            rows, columns = _within_bounds(ours[top : top + _PATCH], theirs[start : start + _PATCH], threshold)
-            rows, columns = rows + top, columns + start
+    ours = _patches(left, axes)
+    theirs = ours if alone else _patches(right, axes)
+    for down in range(len(ours)):
+        for across in range(down if alone else 0, len(theirs)):
+            rows, columns = _within_bounds(ours[down], theirs[across], threshold)
+            rows, columns = rows + down * _PATCH, columns + across * _PATCH
             a, b = left[rows], right[columns]
             close = a @ b.T / np.sqrt(np.outer(np.square(a).sum(axis=1), np.square(b).sum(axis=1))) >= threshold
             close_rows, close_columns = np.nonzero(close & (rows[:, None] < columns) if alone else close)
@@ -111,22 +112,37 @@ def close_pairs(
                 yield rows[close_rows], columns[close_columns]
 
 
-def _within_bounds(ours: np.ndarray, theirs: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray]:
-    """Row numbers of the turned unit vectors on either side that may still reach ``threshold`` with some other."""
-    length = ours.shape[1]
-    rows, columns, partial = np.arange(len(ours)), np.arange(len(theirs)), None
-    for start, stop in pairwise(sorted({0, length // 4, length // 2, 3 * length // 4})):
-        our_rest, their_rest = (np.linalg.norm(side[:, stop:], axis=1, keepdims=True) for side in (ours, theirs))
-        # With the remaining norm as one more axis, a single product gives the upper bound.
-        bound = np.hstack([ours[:, start:stop], our_rest]) @ np.hstack([theirs[:, start:stop], their_rest]).T
+def _patches(vectors: np.ndarray, axes: np.ndarray) -> list[list[np.ndarray]]:
+    """The turned unit vectors in single precision, per patch and step of a quarter of the axes.
+
+    Each step ends in the norm of the axes after it, so that a single product gives an upper bound.
+    """
+    length = vectors.shape[1]
+    turned = _units(vectors) @ axes if length == len(axes) else _units(vectors)
+    steps = [
+        np.hstack([turned[:, start:stop], np.linalg.norm(turned[:, stop:], axis=1, keepdims=True)], dtype=np.float32)
+        for start, stop in pairwise(quarter * length // 4 for quarter in range(4))
+    ]
+    return [[step[top : top + _PATCH] for step in steps] for top in range(0, len(vectors), _PATCH)]
+
+
+def _within_bounds(ours: list[np.ndarray], theirs: list[np.ndarray], threshold: float) -> tuple[np.ndarray, np.ndarray]:
+    """Row numbers of the vectors of either patch that may still reach ``threshold`` with some other."""
+    least = threshold - _MARGIN * sum(step.shape[1] for step in ours)
+    rows, columns, partial = np.arange(len(ours[0])), np.arange(len(theirs[0])), None
+    for our_step, their_step in zip(ours, theirs):
+        bound = our_step[rows] @ their_step[columns].T
         if partial is not None:
             bound += partial
-        possible = bound >= threshold - _MARGIN
-        live_rows, live_columns = possible.any(axis=1), possible.any(axis=0)
-        partial = bound[np.ix_(live_rows, live_columns)] - our_rest[live_rows] @ their_rest[live_columns].T
-        rows, ours, columns, theirs = rows[live_rows], ours[live_rows], columns[live_columns], theirs[live_columns]
+        elif ours is theirs:
+            np.fill_diagonal(bound, -np.inf)
+        live_rows = bound.max(axis=1) >= least
+        bound = bound[live_rows]
+        live_columns = (bound >= least).any(axis=0)
+        rows, columns = rows[live_rows], columns[live_columns]
         if not len(rows):
             break
+        partial = bound[:, live_columns] - np.outer(our_step[rows, -1], their_step[columns, -1])
     return rows, columns
 
 

@@ -43,6 +43,16 @@ def test_the_bounds_lose_no_pair(length):
     np.testing.assert_array_equal(list(close_pairs(vectors[:100], vectors[100:], axes, 0.95)), [expected])
 
 
+@pytest.mark.parametrize("length", [8, 64, 1024])
+def test_cosines_closer_to_the_threshold_than_single_precision_can_tell_are_judged_exactly(length):
+    # All the energy lies on two axes, so that the bounds are tight.
+    angles = np.random.default_rng(0).uniform(0, 2 * np.pi, 400)
+    turned = angles + np.arccos(0.95 + np.resize([1e-12, -1e-12], 400))
+    left, right = (np.pad(np.c_[np.cos(side), np.sin(side)], [(0, 0), (0, length - 2)]) for side in (angles, turned))
+    found = [list(close_pairs(left[[n]], right[[n]], np.eye(length), 0.95)) != [] for n in range(400)]
+    assert found == [True, False] * 200
+
+
 def test_the_strongest_axis_comes_first(spark):
     rows = [(n, [0.1 * (-1) ** n, 1.0, 0.0]) for n in range(10)]
     np.testing.assert_allclose(abs(principal_axes(embeddings_of(spark, rows))), np.eye(3)[:, [1, 0, 2]], atol=1e-9)
