@@ -55,18 +55,21 @@ def embedding_groups(embeddings: DataFrame, threshold: float = 0.95, block_numbe
     usable = F.coalesce(F.col("vec_id").isNotNull() & finite & F.exists(vector, lambda x: x != 0), F.lit(False))
     rows = embeddings.select(F.col("vec_id").cast("long"), vector)
 
-    # Equal vectors are compared once. The tag keeps different vectors apart that were given the same id.
-    folded = rows.where(usable).groupBy(vector).agg(F.min("vec_id").alias("id"), F.count("*").alias("copies"))
-    distinct = materialize(folded.withColumn("tag", F.xxhash64(vector)))
+    # Equal vectors are compared once, and find their result by a 128-bit digest. Its first half, the tag, keeps
+    # different vectors apart that were given the same id.
+    digest = F.struct(F.xxhash64(vector).alias("tag"), F.xxhash64(F.lit(1), vector).alias("rest"))
+    summary = F.first(vector).alias("embedding"), F.min("vec_id").alias("id"), F.count("*").alias("copies")
+    folded = materialize(rows.where(usable).groupBy(digest.alias("digest")).agg(*summary)).select("*", "digest.tag")
+    distinct = folded.drop("digest")
     found = materialize(_compare(distinct, principal_axes(distinct), threshold, block_numbers))
 
-    counts = distinct.join(found.groupBy("id", "tag").agg(F.sum("n_links").alias("others")), ["id", "tag"], "left")
+    counts = folded.join(found.groupBy("id", "tag").agg(F.sum("n_links").alias("others")), ["id", "tag"], "left")
     n_links = F.coalesce("others", F.lit(0)) + F.col("copies") - 1
-    per_vector = counts.select(vector, "id", n_links.alias("n_links"))
-    counted = materialize(salted_join(rows.where(usable), per_vector, "embedding", "vec_id").drop("embedding"))
-    every_row = counted.select("vec_id", "n_links").union(rows.where(~usable).select("vec_id", F.lit(0)))
+    per_vector = counts.select("digest", "id", n_links.alias("n_links"))
+    members = materialize(rows.select("vec_id", F.when(usable, digest).alias("digest")))
+    counted = materialize(salted_join(members, per_vector, "digest", "vec_id", "left").drop("digest"))
     links = found.select("id", "root").union(counted.select("vec_id", "id")).toDF("a", "b")
-    return with_components(every_row, "vec_id", links)
+    return with_components(counted.select("vec_id", "n_links").fillna(0, "n_links"), "vec_id", links)
 
 
 def principal_axes(vectors: DataFrame) -> np.ndarray:
