@@ -39,3 +39,9 @@ def test_a_search_prepares_each_fold_once_and_frees_it(spark, planted_dir, fits)
     tuning.parameter_search(spark, planted_dir, n_trials=2, n_folds=2)
     assert [fit.kept for fit in fits] == [True] * 4 and len({id(fit.vectors) for fit in fits}) == 2
     assert not any(fit.vectors.storageLevel.useDisk for fit in fits)
+
+
+def test_tuning_a_feature_set_prepares_each_fold_once_and_frees_it(spark, planted_dir, fits):
+    tuning.feature_set_tuning(spark, planted_dir, feature_sets=["raw"], n_trials=2, n_folds=2)
+    assert [fit.kept for fit in fits] == [True] * 4 + [False]
+    assert not any(fit.vectors.storageLevel.useDisk for fit in fits)
