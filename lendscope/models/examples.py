@@ -15,11 +15,13 @@ from lendscope.sources.schemas import CLIENT, LABEL
 
 FEATURES, IS_TEST, FOLD = "features", "is_test", "fold"
 
-# Fitting makes hundreds of passes. A task should hold enough numbers to repay its launch, and few enough to
-# stay in memory. Tasks stay small until there are so many of them.
+# Fitting makes hundreds of passes, and in each of them every task is launched and reports to the driver. A task
+# should hold enough numbers to repay that, and few enough to stay in memory.
 _LEAST_CELLS_PER_TASK = 1_000_000
 _MOST_CELLS_PER_TASK = 16_000_000
-_MOST_SMALL_TASKS = 1024
+# Tasks grow once there are so many. Folds are fitted side by side, so each needs fewer to keep the cores busy.
+_TASKS_PER_WAVE = 12
+_TASKS_PER_WAVE_WITH_FOLDS = 4
 
 
 @dataclass(frozen=True)
@@ -60,8 +62,7 @@ class Examples:
         """
         parts = (part.alias(name) for name, part in split.columns.items())
         rows = applicants.select(CLIENT, LABEL, *parts, design.features().alias(FEATURES))
-        n_cells = split.n_rows * len(design)
-        n_tasks = 1 + max(min(n_cells // _LEAST_CELLS_PER_TASK, _MOST_SMALL_TASKS), n_cells // _MOST_CELLS_PER_TASK)
+        n_tasks = count_tasks(split, len(design))
         return cls(checkpoint(rows.repartition(n_tasks, CLIENT).sortWithinPartitions(CLIENT)), design)
 
     def take(self, positions: Sequence[int]) -> Examples:
@@ -72,3 +73,10 @@ class Examples:
         """A checksum of ids, labels, folds and features that ignores row order and summation noise."""
         content = F.xxhash64(CLIENT, LABEL, FOLD, F.col(FEATURES).cast("array<float>"))
         return self.rows.agg(F.hex(F.zeroifnull(F.bit_xor(content)))).first()[0].lower()
+
+
+def count_tasks(split: Split, n_predictors: int) -> int:
+    """The number of tasks in a pass over the examples: one wave of small ones at most, or else whole waves."""
+    n_cells, wave = split.n_rows * n_predictors, _TASKS_PER_WAVE_WITH_FOLDS if split.n_folds else _TASKS_PER_WAVE
+    n_waves = 1 + n_cells // (wave * _MOST_CELLS_PER_TASK)
+    return min(1 + n_cells // _LEAST_CELLS_PER_TASK, n_waves * wave)

@@ -45,3 +45,10 @@ def test_tuning_a_feature_set_prepares_each_fold_once_and_frees_it(spark, plante
     tuning.feature_set_tuning(spark, planted_dir, feature_sets=["raw"], n_trials=2, n_folds=2)
     assert [fit.kept for fit in fits] == [True] * 4 + [False]
     assert not any(fit.vectors.storageLevel.useDisk for fit in fits)
+
+
+def test_tasks_grow_before_they_multiply_and_stay_within_their_size():
+    sizes = (1_000, 160_000, 1_600_000, 10_000_000, 10**9)
+    counts = [examples.count_tasks(examples.Split({}, n_rows, 3), 150) for n_rows in sizes]
+    assert counts[:4] == [1, 4, 16, 96]
+    assert all(n_rows * 150 / n_tasks <= 16_000_000 for n_rows, n_tasks in zip(sizes, counts))
