@@ -3,14 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendscope.operators.summaries import control_totals, distinct_counts
 from lendscope.operators.unions import union_tagged
-from lendscope.runtime import concurrent_map
-from lendscope.sources.csv_files import check_quotes, find_csv
+from lendscope.runtime import concurrent_map, session_with
+from lendscope.sources.csv_files import SPLIT, UNSORTED_WRITES, check_quotes, find_csv, write_in_file_order
 from lendscope.sources.csv_lines import OK, infer_file_schemas, parse_lines
 from lendscope.sources.schemas import CLIENT, DELIVERED_APPLICATION, SOURCE_TABLES
 from lendscope.sources.scratch import materialize
@@ -38,14 +39,21 @@ def load_csv_folder(
     if absent:
         raise FileNotFoundError(f"{csv_dir} lacks {', '.join(absent)}.")
 
-    def parse(table: str) -> tuple[str, DataFrame]:
-        wanted = columns[table] if columns else None
-        rows = read_csv_table(spark, paths[table], table, wanted, infer, numbered=True, splittable=splittable)
-        parsed = materialize(rows)
-        check_quotes(paths[table], parsed.drop(ROW_NO))
-        return table, parsed.orderBy(ROW_NO).drop(ROW_NO)
+    loading = session_with(spark, UNSORTED_WRITES)
 
-    return store.write_all(dict(concurrent_map(spark, parse, tables)))
+    def load(table: str, folder: str) -> DataFrame:
+        wanted = columns[table] if columns else None
+        rows = read_csv_table(
+            loading, paths[table], table, wanted, infer, numbered=True, splittable=splittable, located=True
+        ).drop(ROW_NO)
+        write_in_file_order(rows, paths[table], folder)
+        stored = spark.read.schema(rows.drop(*SPLIT).schema).parquet(folder)
+        check_quotes(paths[table], stored)
+        return stored
+
+    with ExitStack() as versions:
+        folders = {table: versions.enter_context(store.new_version(table)) for table in paths}
+        return dict(zip(folders, concurrent_map(spark, lambda entry: load(*entry), folders.items())))
 
 
 def csv_tables_load(spark: SparkSession, data_dir: str, output_dir: str | None = None, **options) -> DataFrame:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
@@ -33,6 +33,16 @@ def shared_folder(spark: SparkSession) -> str:
     return folder
 
 
+def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A session like ``spark`` but for ``settings``, so that jobs running beside it are not affected."""
+    session = spark.newSession()
+    changed = spark.conf.getAll.items() - session.conf.getAll.items()
+    for name, value in [*changed, *settings.items()]:
+        if session.conf.isModifiable(name) or not name.startswith("spark."):
+            session.conf.set(name, value)
+    return session
+
+
 def checkpoint(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into the shared folder, so that later passes survive the loss of an executor."""
     shared_folder(df.sparkSession)

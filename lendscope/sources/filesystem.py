@@ -57,6 +57,13 @@ def make_temporary(spark: SparkSession, folder: str) -> None:
     filesystem.deleteOnExit(location)
 
 
+def move_file(spark: SparkSession, source: str, target: str) -> None:
+    """Move a file to an unused path on the same file system."""
+    (filesystem, old), (_, new) = _locate(spark, source), _locate(spark, target)
+    if filesystem.exists(new) or not filesystem.rename(old, new):
+        raise OSError(f"{source} could not be moved to {target}.")
+
+
 def remove_folder(spark: SparkSession, folder: str) -> None:
     """Remove a folder with all it holds. It is only for folders that the caller has made in this run."""
     filesystem, location = _locate(spark, folder)

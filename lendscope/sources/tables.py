@@ -26,6 +26,7 @@ def read_csv_table(
     infer: bool = False,
     numbered: bool = False,
     splittable: bool = False,
+    located: bool = False,
 ) -> DataFrame:
     """One of the lender's tables from CSV. Where ``row_order`` matters and the files lack it, it is their order.
 
@@ -33,11 +34,12 @@ def read_csv_table(
         columns: Names and types to read. Without it, all columns are read.
         infer: Judge even the standard columns' types from the files.
         numbered: Append ``ROW_NO``, each row's place in the files.
+        located: Append the columns that say which split of which file each row is from.
     """
     standard = COLUMNS.get(table, {})
     known = {} if infer else standard
     order = ROW_NO if numbered else ROW_ORDER if ROW_ORDER in standard else None
-    rows = read_csv(spark, path, known_types=known, order_column=order, splittable=splittable, columns=columns)
+    rows = read_csv(spark, path, columns, known_types=known, order_column=order, splittable=splittable, located=located)
     if ROW_ORDER in standard and ROW_ORDER not in rows.columns:
         rows = rows.select(F.col(ROW_NO).alias(ROW_ORDER), "*")
     return rows

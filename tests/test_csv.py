@@ -4,6 +4,7 @@ import csv
 from random import Random
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from lendscope.functions.csv_fields import split_fields
@@ -160,3 +161,31 @@ def test_a_broken_record_stops_the_load(spark, tmp_path, store, record):
     with pytest.raises(Exception, match="MALFORMED|never closed"):
         csv_folder_load(spark, str(tmp_path), store.root, tables=["bureau"])
     assert store.find("bureau") is None
+
+
+@pytest.fixture
+def written_plans(monkeypatch, capsys):
+    """The plan of each Parquet write."""
+    plans, parquet = [], DataFrameWriter.parquet
+
+    def recorded(writer, *arguments):
+        writer._df.explain()
+        plans.append(capsys.readouterr().out)
+        parquet(writer, *arguments)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recorded)
+    return plans
+
+
+@pytest.mark.parametrize("splittable", [False, True])
+def test_many_files_keep_their_order_in_one_unsorted_write(spark, tmp_path, store, written_plans, splittable):
+    folder = tmp_path / "a delivery" / "pos_cash_balance.csv"
+    folder.mkdir(parents=True)
+    for part in range(13):
+        (folder / f"{part:02d} é.csv").write_text("\n".join(["N", *map(str, range(part**3, (part + 1) ** 3))]))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "1000", "spark.sql.files.openCostInBytes": "0"}):
+        csv_folder_load(spark, str(folder.parent), store.root, tables=["pos_cash_balance"], splittable=splittable)
+    (plan,) = written_plans
+    assert "rangepartitioning" not in plan and "SortMergeJoin" not in plan
+    stored = store.read("pos_cash_balance").select("_metadata.file_path", "_metadata.row_index", "*")
+    assert [row[2:] for row in sorted(stored.collect())] == [(n + 1, n) for n in range(13**3)]
