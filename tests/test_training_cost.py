@@ -52,3 +52,9 @@ def test_tasks_grow_before_they_multiply_and_stay_within_their_size():
     counts = [examples.count_tasks(examples.Split({}, n_rows, 3), 150) for n_rows in sizes]
     assert counts[:4] == [1, 4, 16, 96]
     assert all(n_rows * 150 / n_tasks <= 16_000_000 for n_rows, n_tasks in zip(sizes, counts))
+
+
+def test_a_baseline_on_many_cells_makes_one_wave_of_tasks_over_kept_vectors(spark, planted_dir, fits, monkeypatch):
+    monkeypatch.setattr(examples, "_LEAST_CELLS_PER_TASK", 100)
+    (run,) = scoring.baseline_evaluation(spark, planted_dir, "logistic").collect()
+    assert run.n_train + run.n_test == 600 and [(fit.n_tasks, fit.kept) for fit in fits] == [(12, True)]
