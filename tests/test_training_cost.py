@@ -58,3 +58,10 @@ def test_a_baseline_on_many_cells_makes_one_wave_of_tasks_over_kept_vectors(spar
     monkeypatch.setattr(examples, "_LEAST_CELLS_PER_TASK", 100)
     (run,) = scoring.baseline_evaluation(spark, planted_dir, "logistic").collect()
     assert run.n_train + run.n_test == 600 and [(fit.n_tasks, fit.kept) for fit in fits] == [(12, True)]
+
+
+def test_boosting_on_many_cells_makes_one_wave_of_tasks_per_level(spark, planted_dir, fits, store, monkeypatch):
+    monkeypatch.setattr(examples, "_LEAST_CELLS_PER_TASK", 100)
+    applications = spark.read.parquet(f"{planted_dir}/application_train.parquet")
+    scores = scoring.fit_and_score(applications, GRADIENT_BOOSTING.name, {"n_estimators": 2}, store)
+    assert scores.count() == 600 and [(fit.n_tasks, fit.kept) for fit in fits] == [(12, True)]
