@@ -189,3 +189,12 @@ def test_many_files_keep_their_order_in_one_unsorted_write(spark, tmp_path, stor
     assert "rangepartitioning" not in plan and "SortMergeJoin" not in plan
     stored = store.read("pos_cash_balance").select("_metadata.file_path", "_metadata.row_index", "*")
     assert [row[2:] for row in sorted(stored.collect())] == [(n + 1, n) for n in range(13**3)]
+
+
+@pytest.mark.parametrize("ids", [[], [3, 1, 2]])
+def test_a_table_with_given_types_is_read_once_and_written_once(spark, tmp_path, store, written_plans, ids):
+    (tmp_path / "bureau.csv").write_text("\n".join(["ID", *map(str, ids)]))
+    csv_tables_load(spark, str(tmp_path), store.root, tables=["bureau"], columns={"bureau": {"id": "bigint"}})
+    assert "".join(written_plans).count("FileScan csv") == 1 and "FileScan parquet" not in "".join(written_plans)
+    assert store.read("bureau").dtypes == [("id", "bigint")]
+    assert [row.id for row in store.read("bureau").collect()] == ids
