@@ -6,13 +6,16 @@ filled in once per key. Neither the plan nor the work per row grows with the num
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
-from lendscope.functions.columns import constant_array, double_array
 from lendscope.operators.vocabulary import Vocabulary, indicator_name, level_position
 from lendscope.operators.wide import WideTable
 
@@ -20,9 +23,10 @@ from lendscope.operators.wide import WideTable
 _STATISTICS = {
     "mean": lambda entry, n_rows: entry["total"] / n_rows,
     "max": lambda entry, n_rows: entry["high"],
-    "min": lambda entry, n_rows: F.when(entry["n"] == n_rows, entry["low"]).otherwise(0.0),
+    "min": lambda entry, n_rows: np.where(entry["n"] == n_rows, entry["low"], 0.0),
     "sum": lambda entry, n_rows: entry["total"],
 }
+_CELLS_PER_BATCH = 2**20
 
 
 class SparseFeatures(NamedTuple):
@@ -69,13 +73,17 @@ def rollup_sparse(df: DataFrame, keys: Sequence[str], prefix: str, groups: Seque
         F.min("value").alias("low"),
         F.max("value").alias("high"),
     )
-    entry = F.struct("group", "position", "n", "total", "low", "high")
-    listed = totals.groupBy(*keys).agg(F.sort_array(F.collect_list(entry)).alias("entries"))
-    split = listed.selectExpr(*keys, *(f"filter(entries, e -> e.group = {n}) AS group{n}" for n in range(len(groups))))
-
-    blocks = (_statistics_of(group, F.col(f"group{number}")) for number, group in enumerate(groups))
     names = [f"{prefix}_{name}_{wanted}" for group in groups for name in group.names for wanted in group.statistics]
-    return WideTable(split.select(*keys, F.concat(double_array([]), *blocks).alias(array)), {array: names})
+    shapes = [(len(group.names), tuple(group.statistics), group.exclusive) for group in groups]
+    keys_per_batch = 1 + _CELLS_PER_BATCH // (1 + len(names))
+
+    def lay_out(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for entries, starts in _whole_keys(batches, keys, keys_per_batch):
+            features = _dense_statistics(entries, starts, shapes)
+            yield entries.select(list(keys)).take(starts).append_column(array, features)
+
+    schema = StructType([*totals.select(*keys).schema, StructField(array, ArrayType(DoubleType()))])
+    return WideTable(totals.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(lay_out, schema), {array: names})
 
 
 def densify(entries: Column, length: int, values_of: Callable[[Column], Sequence[Column]]) -> Column:
@@ -104,13 +112,39 @@ def _cells(groups: Sequence[SparseFeatures]) -> Column:
     return F.concat(F.array(*single), *(closed(n, group) for n, group in enumerate(groups) if not group.exclusive))
 
 
-def _statistics_of(group: SparseFeatures, entries: Column) -> Column:
-    def count_rows(so_far: Column, entry: Column) -> Column:
-        return so_far + entry["n"] if group.exclusive else entry["n"]
-
-    def lay_out(n_rows: Column) -> Column:
-        return densify(entries, len(group.names), lambda e: [_STATISTICS[name](e, n_rows) for name in group.statistics])
-
-    found = F.aggregate(entries, F.lit(0).cast("bigint"), count_rows, lay_out)
-    lacking = [0 if name == "sum" else None for name in group.statistics] * len(group.names)
-    return F.when(F.size(entries) > 0, found).otherwise(constant_array(lacking, "double"))
+def _whole_keys(
+    batches: Iterable[pa.RecordBatch], keys: Sequence[str], limit: int
+) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+    """Recut batches sorted by ``keys`` to hold all rows of up to ``limit`` keys, with the first row of each."""
+    rest = None
+    for arrived in filter(len, batches):
+        batch = arrived if rest is None else pa.concat_batches([rest, arrived])
+        changes = [pc.not_equal(batch[key][1:], batch[key][:-1]).to_numpy(zero_copy_only=False) for key in keys]
+        starts = np.flatnonzero(np.r_[True, np.any(changes, axis=0)])
+        for first in range(0, len(starts) - 1, limit):
+            bounds = starts[first : first + limit + 1]
+            yield batch[bounds[0] : bounds[-1]], bounds[:-1] - bounds[0]
+        rest = batch[starts[-1] :]
+    if rest is not None:
+        yield rest, np.zeros(1, int)
+
+
+def _dense_statistics(entries: pa.RecordBatch, starts: np.ndarray, shapes: Sequence[tuple]) -> pa.ListArray:
+    """Each key's array of statistics. ``shapes`` has each group's size, statistics and whether it is exclusive."""
+    owner = np.repeat(np.arange(len(starts)), np.diff(starts, append=len(entries)))
+    group, position = entries["group"].to_numpy(), entries["position"].to_numpy()
+    totals = {name: entries[name].to_numpy(zero_copy_only=False) for name in ("n", "total", "low", "high")}
+    blocks = []
+    for number, (size, statistics, exclusive) in enumerate(shapes):
+        counting = (group == number) & (exclusive | (position == size))
+        n_rows = np.bincount(owner[counting], totals["n"][counting], len(starts))
+        at = np.flatnonzero((group == number) & (position < size))
+        entry = {name: values[at] for name, values in totals.items()}
+        block = np.zeros((len(starts), size, len(statistics)))
+        for place, name in enumerate(statistics):
+            block[owner[at], position[at], place] = _STATISTICS[name](entry, n_rows[owner[at]])
+            block[n_rows == 0, :, place] = 0 if name == "sum" else np.nan
+        blocks.append(block.reshape(len(starts), size * len(statistics)))
+    dense = np.hstack(blocks)
+    offsets = np.arange(len(starts) + 1, dtype=np.int32) * dense.shape[1]
+    return pa.ListArray.from_arrays(offsets, pa.array(dense.ravel(), from_pandas=True))

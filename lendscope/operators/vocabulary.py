@@ -18,6 +18,9 @@ from lendscope.sources.scratch import materialize
 
 # How a missing value is spelt in the name of an indicator.
 NULL_LEVEL = "nan"
+# Levels within both limits are small enough to travel with every task.
+_MOST_CONSTANT_LEVELS = 5_000
+_MOST_CONSTANT_BYTES = 250_000
 
 
 class TooManyLevels(ValueError):
@@ -94,8 +97,9 @@ def level_position(name: str, levels: Sequence[str | None]) -> Column:
 def category_codes(df: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
     """Replace each string by the zero-based place of its level, and give the table of levels and codes.
 
-    The levels stay distributed. All strings are coded by one salted join in long form, and the table itself is
-    joined once. ``key`` only spreads its rows, so it may repeat or be null.
+    Few levels are looked up in place, so the rows are not shuffled. Many stay distributed: all strings are then coded
+    by one salted join in long form, and the table itself is joined once. ``key`` only spreads its rows, so it may
+    repeat or be null.
     """
     names = string_columns(df)
     ranked = rank_within(value_counts(df, names, "level"), ["column_name"], ["level"])
@@ -104,6 +108,11 @@ def category_codes(df: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
     if not names:
         return df, levels
 
+    n_levels, n_bytes = levels.agg(F.count("*"), F.zeroifnull(F.sum(F.octet_length("level")))).first()
+    if n_levels <= _MOST_CONSTANT_LEVELS and n_bytes <= _MOST_CONSTANT_BYTES:
+        vocabulary = Vocabulary._of_rows(names, sorted(levels.collect()))
+        return df.withColumns({name: vocabulary.code(name) for name in names}), levels
+
     texts = F.array(*map(column, names))
     rows = df.withColumn("_row", F.unhex(F.md5(F.to_json(F.struct(column(key), texts)))))
     cells = rows.select("_row", F.posexplode(texts).alias("position", "level"))
@@ -111,7 +120,8 @@ def category_codes(df: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
     lookup = levels.select(F.struct("column_name", "level").alias("cell"), "code")
     coded = salted_join(cells.select("_row", "position", cell.alias("cell")), lookup, "cell", "_row", "left")
     in_order = F.sort_array(F.collect_set(F.struct("position", "code")))["code"]
-    joined = rows.join(coded.groupBy("_row").agg(in_order.alias("_codes")), "_row")
+    # Spark takes an array for a single number, so left to itself it would broadcast rows of any width.
+    joined = rows.join(coded.groupBy("_row").agg(in_order.alias("_codes")).hint("merge"), "_row")
     replaced = joined.withColumns({name: F.col("_codes")[position] for position, name in enumerate(names)})
     return replaced.select(*map(column, df.columns)), levels
 

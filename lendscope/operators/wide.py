@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -61,14 +63,25 @@ class WideTable:
 
     def gaps(self) -> DataFrame:
         """``(feature, n_rows, n_missing)`` for every column and level feature, from one pass."""
-        plain = (f"{quote(name)} IS NULL" for name in self.frame.columns if name not in self.level_arrays)
-        markers = F.expr(f"CAST(array({', '.join(f'if({gap}, NULL, 0)' for gap in plain)}) AS array<double>)")
-        cells = self.frame.select(F.posexplode(F.concat(markers, *self.level_arrays)).alias("position", "value"))
-        counts = cells.groupBy("position").agg(F.count("*").alias("n_rows"), F.count("value").alias("n_present"))
+        plain = [f"{quote(name)} IS NULL" for name in self.frame.columns if name not in self.level_arrays]
+
+        def count_gaps(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            n_rows, n_missing = 0, 0
+            for batch in filter(len, batches):
+                flags = [*batch.columns[: len(plain)], *(a.flatten().is_null() for a in batch.columns[len(plain) :])]
+                found = [gaps.to_numpy(zero_copy_only=False).reshape(len(batch), -1).sum(axis=0) for gaps in flags]
+                n_rows, n_missing = n_rows + len(batch), n_missing + np.concatenate([np.zeros(0, np.int64), *found])
+            if n_rows:
+                yield pa.record_batch({"n_rows": [n_rows], "gaps": [n_missing]})
+
+        flagged = self.frame.selectExpr(*plain, *map(quote, self.level_arrays))
+        numbered = flagged.toDF(*(f"c{at}" for at in range(len(flagged.columns))))
+        by_task = numbered.mapInArrow(count_gaps, "n_rows bigint, gaps array<bigint>")
+        cells = by_task.select("n_rows", F.posexplode("gaps").alias("position", "n_missing"))
+        counts = cells.groupBy("position").agg(*(F.sum(name).alias(name) for name in ("n_rows", "n_missing")))
         names = constant_array(self.feature_names(), "string")
         listed = self.frame.sparkSession.range(1).select(F.posexplode(names).alias("position", "feature"))
-        known = listed.join(counts, "position", "left").fillna(0)
-        return known.select("feature", "n_rows", (F.col("n_rows") - F.col("n_present")).alias("n_missing"))
+        return listed.join(counts, "position", "left").fillna(0).select("feature", "n_rows", "n_missing")
 
     def packed(self) -> DataFrame:
         """The level features as one map by verbatim name, so that the schema is the same for any data."""

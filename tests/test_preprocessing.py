@@ -5,13 +5,14 @@ from pyspark.sql import functions as F
 
 from lendscope.operators.cleaning import Cleaner
 from lendscope.operators.design import Design
+from lendscope.operators.level_rollup import indicators, rollup_sparse
 from lendscope.operators.scaling import fill_columns, learn_medians, learn_scales, standardise_columns
 from lendscope.operators.series import SeriesSet
 from lendscope.operators.vocabulary import TooManyLevels, Vocabulary, category_codes
 from lendscope.operators.wide import WideTable
 from lendscope.plans.applications import APPLICATION_CLEANING
 from lendscope.plans.training_tables import drop_empty_columns, drop_sparse_columns
-from tests.support import assert_same_table, read_pandas
+from tests.support import assert_same_table, read_pandas, settings
 
 NAN = float("nan")
 
@@ -101,3 +102,23 @@ def test_filling_and_scaling_use_training_statistics(spark):
     scaled = standardise_columns(new, dict(zip(training.columns, learn_scales(series, len(rows)))))
     assert tuple(filled.first()) == (2.5, 3.0, 1.1, None)
     assert tuple(scaled.first()) == (pytest.approx(-1.5 / 12.5**0.5), pytest.approx(1), pytest.approx(1), None)
+
+
+def test_few_levels_are_coded_without_joining_the_rows(spark, capsys):
+    rows = [(1, "b", None), (1, "B", None), (None, None, None), (2, "é", None)]
+    coded, _ = category_codes(spark.createDataFrame(rows, "key int, level string, `no.text` string"), "key")
+    coded.explain()
+    assert "Join" not in capsys.readouterr().out
+    assert coded.dtypes == [("key", "int"), ("level", "int"), ("no.text", "int")]
+    assert coded.collect() == [(1, 1, None), (1, 0, None), (None, None, None), (2, 2, None)]
+
+
+@pytest.mark.parametrize("batch_rows", ["1", "7", "1000"])
+def test_level_features_and_their_gaps_do_not_depend_on_where_batches_end(spark, monkeypatch, batch_rows):
+    monkeypatch.setattr("lendscope.operators.level_rollup._CELLS_PER_BATCH", 10)
+    history = spark.range(30).selectExpr("id DIV 3 AS key", "if(id % 3 = 0, 'a', 'b') AS kind")
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": batch_rows}):
+        rolled = rollup_sparse(history, ["key"], "h", indicators(Vocabulary.learn(history), lambda name: ["mean"]))
+        table = WideTable(spark.range(12).toDF("key")).attach([rolled], ["key"])
+        assert sorted(rolled.frame.collect()) == [(key, [1 / 3, 2 / 3, 0]) for key in range(10)]
+        assert sorted(table.gaps().collect()) == [*((name, 12, 2) for name in rolled.level_names), ("key", 12, 0)]
