@@ -6,7 +6,9 @@ import pytest
 
 from lendscope.models import examples
 from lendscope.models.families import GRADIENT_BOOSTING
+from lendscope.models.preparation import GapMarker, Standardiser
 from lendscope.models.training import TrainingSet, fits_at_once
+from lendscope.operators.scaling import Scale
 from lendscope.plans import scoring, tuning
 from tests.support import planted_applicants
 
@@ -65,3 +67,18 @@ def test_boosting_on_many_cells_makes_one_wave_of_tasks_per_level(spark, planted
     applications = spark.read.parquet(f"{planted_dir}/application_train.parquet")
     scores = scoring.fit_and_score(applications, GRADIENT_BOOSTING.name, {"n_estimators": 2}, store)
     assert scores.count() == 600 and [(fit.n_tasks, fit.kept) for fit in fits] == [(12, True)]
+
+
+@pytest.mark.parametrize(
+    "preparation, expected",
+    [
+        (Standardiser([Scale(3.0, 1.0, 2.0), Scale(), Scale(0.0, 4.0, 8.0)]), [[1, 0.5], [2, -0.5]]),
+        (GapMarker([0, 3, 0], [2]), [[-1e300, 1, 8, 0], [5, 2, -1e300, 1]]),
+    ],
+)
+def test_vectors_are_prepared_without_interpreting_each_entry(spark, capsys, preparation, expected):
+    rows = spark.createDataFrame([([None, 1.0, 8.0],), ([5.0, 2.0, None],)], "features array<double>")
+    vectors = rows.select(preparation.vector())
+    vectors.explain()
+    assert "lambdafunction" not in capsys.readouterr().out
+    assert [list(row.vector) for row in vectors.collect()] == expected
