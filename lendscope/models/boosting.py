@@ -6,6 +6,7 @@ tree of each model. Here the rows are binned and bundled once, and one job adds
 
 from __future__ import annotations
 
+import math
 import pickle
 from collections.abc import Callable, Iterable, Iterator, Sequence
 
@@ -26,6 +27,8 @@ from lendscope.sources.schemas import LABEL
 
 # A task holds this many sums at most. A level with more nodes takes several passes.
 _SUMS_PER_PASS = 2**23
+_BYTES_PER_TASK = 2**26
+_BYTES_PER_ROW_AND_MODEL = 12
 # Taking a few steps again is cheaper than caching the rows after each.
 _PASSES_PER_CACHE = 5
 _PASSES_PER_CHECKPOINT = 60
@@ -46,7 +49,10 @@ def boost(
     shared_folder(spark)
     bins = Bins.learn(rows, preparation, n_rows)
     sizes, unordered = bins.sizes, np.flatnonzero(bins.arities).tolist()
-    cached = _blocks(rows, preparation, bins, max(candidate.depth for candidate in candidates))
+    n_bytes = n_rows * (len(sizes) + _BYTES_PER_ROW_AND_MODEL * len(candidates))
+    n_cores = spark.sparkContext.defaultParallelism
+    blocks = _blocks(rows, preparation, bins, max(candidate.depth for candidate in candidates))
+    cached = blocks.coalesce(n_cores * math.ceil(n_bytes / _BYTES_PER_TASK / n_cores))
     n_passes, saved = 0, None
     try:
         while growing := {model: growth for model, growth in growing.items() if wanted(model)}:

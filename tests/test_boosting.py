@@ -23,6 +23,19 @@ def bundled(monkeypatch):
     monkeypatch.setattr(boosting, "_PASSES_PER_CHECKPOINT", 4)
 
 
+@pytest.fixture
+def passes(monkeypatch):
+    """The number of tasks and of models in each pass."""
+    seen, find_splits = [], boosting.find_splits
+
+    def recorded(rows, requests, *layout):
+        seen.append((rows.getNumPartitions(), len(requests)))
+        return find_splits(rows, requests, *layout)
+
+    monkeypatch.setattr(boosting, "find_splits", recorded)
+    return seen
+
+
 def prepare(spark, applicants: pd.DataFrame, family) -> TrainingSet:
     encoded = Applicants.of(frame(spark, applicants), test_share=0).encode(family.encoding)
     return TrainingSet.prepare(encoded, family.encoding, F.lit(True))
@@ -57,3 +70,11 @@ def test_bundled_boosting_grows_the_trees_of_mllib(spark, bundled, monkeypatch,
     assert isinstance(model.classifier, BoostedTrees) and isinstance(expected.classifier, family.model_class)
     assert_same_table(model.score_features(rows.examples.rows), expected.score_features(rows.examples.rows))
     assert model.importances() == pytest.approx(expected.importances(), abs=1e-9)
+
+
+def test_many_small_blocks_share_one_wave_of_tasks(spark, bundled, passes, monkeypatch):
+    n_cores = spark.sparkContext.defaultParallelism
+    monkeypatch.setattr(examples, "count_tasks", lambda *size: 2 * n_cores)
+    rows = prepare(spark, planted_applicants(600), GRADIENT_BOOSTING)
+    rows.fit(GRADIENT_BOOSTING, {"n_estimators": 1, "max_depth": 2})
+    assert passes == [(n_cores, 1)] * 2
