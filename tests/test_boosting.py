@@ -10,7 +10,10 @@ from lendscope.models.applicants import Applicants
 from lendscope.models.binned import Block
 from lendscope.models.boosted_trees import BoostedTrees
 from lendscope.models.families import GRADIENT_BOOSTING, WEIGHTED_BOOSTING
+from lendscope.models.search import Budget, search
+from lendscope.models.space import Choice
 from lendscope.models.training import TrainingSet
+from lendscope.models.validation import CrossValidation
 from tests.support import assert_same_table, frame, planted_applicants
 
 
@@ -41,6 +44,14 @@ def prepare(spark, applicants: pd.DataFrame, family) -> TrainingSet:
     return TrainingSet.prepare(encoded, family.encoding, F.lit(True))
 
 
+def small_search(spark, monkeypatch, family) -> CrossValidation:
+    """Two folds, for trials of two trees with three levels."""
+    monkeypatch.setitem(family.space, "n_estimators", Choice([2]))
+    monkeypatch.setitem(family.space, "max_depth", Choice([3]))
+    applicants = Applicants.of(frame(spark, planted_applicants(1000)), test_share=0, n_folds=2)
+    return CrossValidation.prepare(applicants.encode(family.encoding), family.encoding, 2)
+
+
 def test_the_indicators_of_a_column_share_one_code_and_keep_their_own_sums():
     random = np.random.default_rng(0)
     levels, slots, amounts = random.integers(40, size=500), random.integers(3, size=500), random.random(500) + 1j
@@ -78,3 +89,20 @@ def test_many_small_blocks_share_one_wave_of_tasks(spark, bundled, passes, monke
     rows = prepare(spark, planted_applicants(600), GRADIENT_BOOSTING)
     rows.fit(GRADIENT_BOOSTING, {"n_estimators": 1, "max_depth": 2})
     assert passes == [(n_cores, 1)] * 2
+
+
+@pytest.mark.parametrize("family", [GRADIENT_BOOSTING, WEIGHTED_BOOSTING], ids=lambda family: family.name)
+def test_trials_share_their_passes_and_score_as_they_would_alone(spark, store, bundled, passes, monkeypatch, family):
+    folds = small_search(spark, monkeypatch, family)
+    trials = search(folds, family, Budget(3, parallel_trials=1), store)
+    assert [n_models for _, n_models in passes] == [3] * 12
+    monkeypatch.setattr(boosting, "_SUMS_PER_PASS", 1)
+    assert folds.fold_aucs(family, trials[2].settings) == pytest.approx(trials[2].fold_aucs)
+
+
+def test_a_faulty_trial_does_not_fail_those_that_share_its_passes(spark, store, bundled, monkeypatch):
+    folds = small_search(spark, monkeypatch, GRADIENT_BOOSTING)
+    candidates = [{"n_estimators": 1, "max_depth": 2, "subsample": share} for share in (7.0, 0.7)]
+    monkeypatch.setattr("lendscope.models.search.propose", lambda family, number, seed: candidates[number])
+    faulty, sound = search(folds, GRADIENT_BOOSTING, Budget(2), store)
+    assert faulty.cv_auc == 0 and sound.cv_auc > 0.6
