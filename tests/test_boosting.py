@@ -10,6 +10,7 @@ from lendscope.models.applicants import Applicants
 from lendscope.models.binned import Block
 from lendscope.models.boosted_trees import BoostedTrees
 from lendscope.models.families import GRADIENT_BOOSTING, WEIGHTED_BOOSTING
+from lendscope.models.risk_model import RiskModel
 from lendscope.models.search import Budget, search
 from lendscope.models.space import Choice
 from lendscope.models.training import TrainingSet
@@ -106,3 +107,11 @@ def test_a_faulty_trial_does_not_fail_those_that_share_its_passes(spark, store,
     monkeypatch.setattr("lendscope.models.search.propose", lambda family, number, seed: candidates[number])
     faulty, sound = search(folds, GRADIENT_BOOSTING, Budget(2), store)
     assert faulty.cv_auc == 0 and sound.cv_auc > 0.6
+
+
+def test_reloaded_bundled_trees_score_new_applicants_with_unseen_levels(spark, store, bundled):
+    model = prepare(spark, planted_applicants(600), GRADIENT_BOOSTING).fit(GRADIENT_BOOSTING, {"n_estimators": 2})
+    model.save(store)
+    saved, new = RiskModel.load(store), frame(spark, planted_applicants(50).assign(sector="unseen"))
+    assert isinstance(saved.classifier, BoostedTrees) and saved.importances() == model.importances()
+    assert_same_table(saved.score(new), model.score(new).where("probability BETWEEN 0 AND 1"))
