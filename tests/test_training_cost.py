@@ -7,6 +7,7 @@ import pytest
 from lendscope.models import examples
 from lendscope.models.families import GRADIENT_BOOSTING
 from lendscope.models.preparation import GapMarker, Standardiser
+from lendscope.models.risk_model import RiskModel
 from lendscope.models.training import TrainingSet, fits_at_once
 from lendscope.operators.scaling import Scale
 from lendscope.plans import scoring, tuning
@@ -82,3 +83,17 @@ def test_vectors_are_prepared_without_interpreting_each_entry(spark, capsys, pre
     vectors.explain()
     assert "lambdafunction" not in capsys.readouterr().out
     assert [list(row.vector) for row in vectors.collect()] == expected
+
+
+def test_all_trials_score_the_same_kept_vectors_of_a_held_out_fold(spark, planted_dir, monkeypatch):
+    kept, score_vectors = [], RiskModel.score_vectors
+
+    def recorded(model, rows):
+        if rows.storageLevel.useDisk:
+            kept.append(rows)
+        return score_vectors(model, rows)
+
+    monkeypatch.setattr(RiskModel, "score_vectors", recorded)
+    tuning.tuned_model(spark, planted_dir, n_trials=2, n_folds=2)
+    assert len(kept) == 4 and len(set(map(id, kept))) == 2
+    assert not any(rows.storageLevel.useDisk for rows in kept)
