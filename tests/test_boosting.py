@@ -101,6 +101,15 @@ def test_trials_share_their_passes_and_score_as_they_would_alone(spark, store, b
     assert folds.fold_aucs(family, trials[2].settings) == pytest.approx(trials[2].fold_aucs)
 
 
+def test_a_long_search_shares_its_passes_on_a_small_table_too_and_when_resumed(spark, store, passes, monkeypatch):
+    folds = small_search(spark, monkeypatch, WEIGHTED_BOOSTING)
+    trials = search(folds, WEIGHTED_BOOSTING, Budget(13), store)
+    assert [n_models for _, n_models in passes] == [13] * 12
+    assert len(trials) == 13 and all(trial.cv_auc > 0.6 for trial in trials)
+    assert search(folds, WEIGHTED_BOOSTING, Budget(15), store)[:13] == trials
+    assert [n_models for _, n_models in passes[12:]] == [2] * 12
+
+
 def test_a_faulty_trial_does_not_fail_those_that_share_its_passes(spark, store, bundled, monkeypatch):
     folds = small_search(spark, monkeypatch, GRADIENT_BOOSTING)
     candidates = [{"n_estimators": 1, "max_depth": 2, "subsample": share} for share in (7.0, 0.7)]
