@@ -9,7 +9,7 @@ from lendscope.models import boosting, examples, training
 from lendscope.models.applicants import Applicants
 from lendscope.models.binned import Block
 from lendscope.models.boosted_trees import BoostedTrees
-from lendscope.models.families import GRADIENT_BOOSTING, WEIGHTED_BOOSTING
+from lendscope.models.families import GRADIENT_BOOSTING, LEAF_BUDGET_BOOSTING, WEIGHTED_BOOSTING
 from lendscope.models.risk_model import RiskModel
 from lendscope.models.search import Budget, search
 from lendscope.models.space import Choice
@@ -110,6 +110,15 @@ def test_a_long_search_shares_its_passes_on_a_small_table_too_and_when_resumed(s
     assert [n_models for _, n_models in passes[12:]] == [2] * 12
 
 
+def test_trials_that_share_passes_on_a_small_table_each_keep_their_leaf_budget(spark, monkeypatch):
+    folds, budgets = small_search(spark, monkeypatch, LEAF_BUDGET_BOOSTING), range(4, 17)
+    candidates = [{"n_estimators": 1, "max_depth": 15, "num_leaves": budget} for budget in budgets]
+    with folds.sharing_passes(LEAF_BUDGET_BOOSTING, candidates, lambda place: True) as shared:
+        trees = [future.result().classifier.trees[0] for _, future in shared.under_way[0]]
+    leaves = [(len(tree.left) + 1) // 2 for tree in trees]
+    assert all(n_leaves <= budget for n_leaves, budget in zip(leaves, budgets, strict=True)) and leaves[-1] > 8
+
+
 def test_a_faulty_trial_does_not_fail_those_that_share_its_passes(spark, store, bundled, monkeypatch):
     folds = small_search(spark, monkeypatch, GRADIENT_BOOSTING)
     candidates = [{"n_estimators": 1, "max_depth": 2, "subsample": share} for share in (7.0, 0.7)]
