@@ -1,11 +1,14 @@
 """Boosting on bundled bins: the same trees as MLlib's, for less work."""
 
+import gc
+import sys
+
 import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from lendscope.models import boosting, examples, training
+from lendscope.models import boosting, boosting_passes, examples, training
 from lendscope.models.applicants import Applicants
 from lendscope.models.binned import Block
 from lendscope.models.boosted_trees import BoostedTrees
@@ -133,3 +136,39 @@ def test_reloaded_bundled_trees_score_new_applicants_with_unseen_levels(spark, s
     saved, new = RiskModel.load(store), frame(spark, planted_applicants(50).assign(sector="unseen"))
     assert isinstance(saved.classifier, BoostedTrees) and saved.importances() == model.importances()
     assert_same_table(saved.score(new), model.score(new).where("probability BETWEEN 0 AND 1"))
+
+
+def test_below_the_root_at_most_half_of_the_rows_are_summed(spark, bundled, monkeypatch):
+    weights, find_splits = [], boosting.find_splits
+
+    def recorded(rows, requests, sizes, *layout):
+        sums = sum(boosting_passes._residual_sums(block, *places[0], requests[0]) for block, places in rows.collect())
+        weights.append(sums[:, : sizes[0]].real.sum())
+        return find_splits(rows, requests, sizes, *layout)
+
+    monkeypatch.setattr(boosting, "find_splits", recorded)
+    rows = prepare(spark, planted_applicants(600), LEAF_BUDGET_BOOSTING)
+    rows.fit(LEAF_BUDGET_BOOSTING, {"n_estimators": 1, "max_depth": 4})
+    assert len(weights) == 4 and weights[0] == 600 and max(weights[1:]) <= 300
+
+
+@pytest.mark.parametrize("sums_per_reducer, sums_per_pass", [(2**20, 2**23), (1, 400)], ids=["whole", "in pieces"])
+def test_the_leaves_of_a_deep_tree_hold_the_mean_of_their_rows(
+    spark, bundled, monkeypatch, sums_per_reducer, sums_per_pass
+):
+    rows = prepare(spark, planted_applicants(2000), LEAF_BUDGET_BOOSTING)
+    settings = {"n_estimators": 1, "max_depth": 7, "num_leaves": 128, "scale_pos_weight": 3.7}
+    expected = rows.fit(LEAF_BUDGET_BOOSTING, settings).score_features(rows.examples.rows)
+    monkeypatch.setattr(boosting_passes, "_SUMS_PER_REDUCER", sums_per_reducer)
+    monkeypatch.setattr(boosting, "_SUMS_PER_PASS", sums_per_pass)
+    scores = rows.fit(LEAF_BUDGET_BOOSTING, settings).score_features(rows.examples.rows)
+    assert_same_table(scores, expected)
+    for probability, leaf in scores.toPandas().groupby("probability"):
+        mean = np.average(2 * leaf.target - 1, weights=np.where(leaf.target, 3.7, 1))
+        assert probability == pytest.approx(1 / (1 + np.exp(-2 * mean)))
+
+
+def test_the_tasks_of_a_pass_spare_the_collector_their_imported_modules(spark):
+    block = Block.pack(0, np.array([0, 1]), np.array([[0, 1]], np.uint8), np.array([2]), most_codes=32)
+    placed = boosting_passes.advance(spark.sparkContext.parallelize([(block, {})], 1), {0: ()})
+    assert placed.map(lambda _: any(tracked is sys.modules for tracked in gc.get_objects())).collect() == [False]
