@@ -172,3 +172,16 @@ def test_the_tasks_of_a_pass_spare_the_collector_their_imported_modules(spark):
     block = Block.pack(0, np.array([0, 1]), np.array([[0, 1]], np.uint8), np.array([2]), most_codes=32)
     placed = boosting_passes.advance(spark.sparkContext.parallelize([(block, {})], 1), {0: ()})
     assert placed.map(lambda _: any(tracked is sys.modules for tracked in gc.get_objects())).collect() == [False]
+
+
+def test_tasks_send_no_sums_of_bins_without_rows(spark, bundled, monkeypatch):
+    sent, add = [], boosting_passes.Shuffles.add
+
+    def recorded(shuffles, sums):
+        sent.append(np.concatenate([part[-1].ravel() for _, part in sums.collect()]))
+        return add(shuffles, sums)
+
+    monkeypatch.setattr(boosting_passes.Shuffles, "add", recorded)
+    rows = prepare(spark, planted_applicants(600), WEIGHTED_BOOSTING)
+    rows.fit(WEIGHTED_BOOSTING, {"n_estimators": 1, "max_depth": 8})
+    assert len(sent) == 8 and all((sums.real > 0).all() for sums in sent)
