@@ -23,6 +23,8 @@ from lendscope.sources.schemas import LABEL
 
 # As in MLlib, the edges of the bins come from about this many rows. All rows are then binned and fitted.
 _ROWS_FOR_EDGES = 10_000
+# Comparing a batch with so many edges is quicker than searching them for each of its values.
+_MOST_EDGES_TO_COMPARE = 64
 _BINS_FILE, _TREES_FOLDER = "bins.json", "trees"
 
 
@@ -56,7 +58,12 @@ class Bins:
         """The bin of each predictor and row."""
         binned = np.empty(vectors.shape[::-1], np.min_scalar_type(self.sizes.max()))
         for at, values in enumerate(np.ascontiguousarray(vectors.T)):
-            binned[at] = values if self.arities[at] else np.searchsorted(self.edges[at], values)
+            if self.arities[at]:
+                binned[at] = values
+            elif len(edges := np.asarray(self.edges[at])) <= _MOST_EDGES_TO_COMPARE:
+                binned[at] = len(edges) - (values <= edges[:, None]).view(np.uint8).sum(axis=0, dtype=np.uint8)
+            else:
+                binned[at] = np.searchsorted(edges, values)
         return binned
 
     def blocks(self, rows: DataFrame, preparation: Preparation, make: Callable[..., tuple]) -> RDD[tuple]:

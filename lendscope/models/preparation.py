@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import zip_longest
 
 import numpy as np
@@ -162,4 +162,6 @@ def _vector(preparation: Preparation) -> Column:
 
 
 def _leading_entries(rows: DataFrame, design: Design) -> SeriesSet:
-    return SeriesSet.of_array(rows, F.slice(FEATURES, 1, len(design)), [{"feature": name} for name in design.names])
+    entries = F.slice(FEATURES, 1, len(design))
+    series = SeriesSet.of_array(rows, entries, [{"feature": name} for name in design.names])
+    return replace(series, arrays=rows.select(entries))

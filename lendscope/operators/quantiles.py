@@ -10,11 +10,12 @@ from __future__ import annotations
 
 import math
 from collections import defaultdict
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,6 +27,8 @@ QUARTILES = {"q25": 0.25, "q50": 0.5, "q75": 0.75}
 # First-pass cells grow with the value, each about 1.6% wide, so they need no knowledge of the range.
 _CELLS_PER_LOG_UNIT = 64
 _BELOW_ANY_LOG = -750
+# Doubles that differ only in so many of their last bits make a cell of about that width.
+_BITS_WITHIN_CELL = 46
 # Later passes share this many cells among the ranges that are still open.
 _CELLS_PER_PASS = 2**18
 _LEAST_CELLS_PER_RANGE = 256
@@ -48,7 +51,10 @@ class _Range(NamedTuple):
 
 
 def select_ranks(
-    values: DataFrame, ranks_of: Callable[[int], Iterable[int]], rank_error: float = 0.0
+    values: DataFrame,
+    ranks_of: Callable[[int], Iterable[int]],
+    rank_error: float = 0.0,
+    arrays: DataFrame | None = None,
 ) -> dict[int, Selection]:
     """Find the values at given ranks in every series of ``values``.
 
@@ -57,10 +63,16 @@ def select_ranks(
             per pass and must be the same each time.
         ranks_of: Gives the zero-based ranks wanted in a series of a given size.
         rank_error: Accept a value whose rank is off by this share of the size, which saves passes.
+        arrays: The same values as one ``array<double>`` with an entry for each series. It speeds up the first pass.
     """
-    logarithm = F.log(F.abs(F.col("value").cast("double"))) - _BELOW_ANY_LOG
-    cell = F.zeroifnull(F.signum("value") * F.rint(logarithm * _CELLS_PER_LOG_UNIT))
-    cells = _count_cells(values.withColumnRenamed("series", "parent"), cell)
+    if arrays is None:
+        logarithm = F.log(F.abs(F.col("value").cast("double"))) - _BELOW_ANY_LOG
+        cell = F.zeroifnull(F.signum("value") * F.rint(logarithm * _CELLS_PER_LOG_UNIT))
+        cells = _count_cells(values.withColumnRenamed("series", "parent"), cell)
+    else:
+        by_batch = arrays.mapInArrow(_batch_cells, "parent bigint, cell bigint, n bigint, low double, high double")
+        merged = (F.sum("n").alias("n"), F.min("low").alias("low"), F.max("high").alias("high"))
+        cells = _by_parent(by_batch.groupBy("parent", "cell").agg(*merged))
     found = {series: Selection(int(table["n"].sum()), {}) for series, table in cells.items()}
     searches = {series: (_Range(series), set(ranks_of(found[series].n))) for series in found}
 
@@ -98,7 +110,7 @@ def quantiles(
         below, above = selection.values[math.floor(position)], selection.values[math.ceil(position)]
         return below if below == above else below + (above - below) * (position % 1)
 
-    found = select_ranks(series.values, neighbours, rank_error)
+    found = select_ranks(series.values, neighbours, rank_error, series.arrays)
     return [[interpolate(found.get(number), p) for p in probabilities] for number in range(len(series))]
 
 
@@ -135,5 +147,25 @@ def _count_cells(values: DataFrame, cell: Column) -> dict[int, pd.DataFrame]:
     counted = values.groupBy("parent", cell.alias("cell")).agg(
         F.count("*").alias("n"), F.min("value").alias("low"), F.max("value").alias("high")
     )
+    return _by_parent(counted)
+
+
+def _batch_cells(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The first-pass cells of each batch of arrays, which spares Spark a grouped row for every entry."""
+    for batch in filter(len, batches):
+        entries = batch.column(0).flatten().to_numpy(zero_copy_only=False).reshape(len(batch), -1)
+        # Adding 0 turns -0 into 0, whose bits are other ones.
+        series = np.add(entries.T, 0.0, order="C")
+        series.sort(axis=1)
+        cells, begins = series.view(np.int64) >> _BITS_WITHIN_CELL, np.ones(series.shape, bool)
+        np.not_equal(cells[:, 1:], cells[:, :-1], out=begins[:, 1:])
+        starts = np.flatnonzero(begins)
+        sizes = np.diff(starts, append=series.size)
+        lows, highs = series.take(starts), series.take(starts + sizes - 1)
+        found = {"parent": starts // len(batch), "cell": cells.take(starts), "n": sizes, "low": lows, "high": highs}
+        yield pa.record_batch(found).filter(~np.isnan(lows))
+
+
+def _by_parent(counted: DataFrame) -> dict[int, pd.DataFrame]:
     table = counted.drop("cell").toArrow().to_pandas().sort_values("low")
     return {int(parent): cells for parent, cells in table.groupby("parent")}

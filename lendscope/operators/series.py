@@ -31,10 +31,13 @@ class SeriesSet:
 
     The caller lists the series, so there are as many at any data size. That is what makes it safe to hold a
     few numbers per series locally and to send them back to the executors as constants.
+
+    ``arrays``, if given, has the same values as one ``array<double>`` with exactly one entry for each series.
     """
 
     values: DataFrame
     labels: Sequence[Label]
+    arrays: DataFrame | None = None
 
     @classmethod
     def of_array(cls, df: DataFrame, array: Column, labels: Sequence[Label]) -> SeriesSet:
@@ -81,7 +84,7 @@ class SeriesSet:
 
     def checkpointed(self) -> SeriesSet:
         """Store the values. Worth it where they are much smaller than the tables they derive from."""
-        return replace(self, values=checkpoint(self.values))
+        return SeriesSet(checkpoint(self.values), self.labels)
 
     def moments(self) -> list[Moments]:
         """The moments of each series, in one pass."""

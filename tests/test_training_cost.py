@@ -2,13 +2,17 @@
 
 from types import SimpleNamespace
 
+import numpy as np
 import pytest
 
 from lendscope.models import examples
+from lendscope.models.boosted_trees import Bins
 from lendscope.models.families import GRADIENT_BOOSTING
 from lendscope.models.preparation import GapMarker, Standardiser
 from lendscope.models.risk_model import RiskModel
 from lendscope.models.training import TrainingSet, fits_at_once
+from lendscope.operators import quantiles
+from lendscope.operators.design import NUMBER, Design, Predictor
 from lendscope.operators.scaling import Scale
 from lendscope.plans import scoring, tuning
 from tests.support import planted_applicants
@@ -97,3 +101,32 @@ def test_all_trials_score_the_same_kept_vectors_of_a_held_out_fold(spark, plante
     tuning.tuned_model(spark, planted_dir, n_trials=2, n_folds=2)
     assert len(kept) == 4 and len(set(map(id, kept))) == 2
     assert not any(rows.storageLevel.useDisk for rows in kept)
+
+
+def test_training_medians_are_exact_without_grouping_a_row_for_every_entry(spark, monkeypatch):
+    random, grouped, count_cells = np.random.default_rng(0), [], quantiles._count_cells
+    columns = [
+        random.normal(size=1000).tolist(),
+        (-random.lognormal(size=1000)).tolist(),
+        [-0.0, 0.0, 0.0, -1.0, 5e-324] * 200,
+        [None, np.nan, 3.0, 3.001] * 250,
+        [-np.inf, 2.0, 2.0, np.inf] * 250,
+        [None] * 1000,
+    ]
+
+    def recorded(values, cell):
+        grouped.append(values.count())
+        return count_cells(values, cell)
+
+    monkeypatch.setattr(quantiles, "_count_cells", recorded)
+    rows = spark.createDataFrame([(list(row),) for row in zip(*columns)], "features array<double>")
+    scales = Standardiser.learn(rows, Design([Predictor(name, NUMBER, name) for name in "abcdef"]), 1000).scales
+    assert [scale.median for scale in scales] == [*np.nanmedian(np.array(columns[:-1], float), axis=1), None]
+    # Only the two cells that hold a median among unequal values are split: the one at 0 and the one at 3.
+    assert grouped == [800 + 500]
+
+
+@pytest.mark.parametrize("n_edges", [0, 1, 64, 300])
+def test_a_value_falls_in_the_first_bin_whose_edge_it_does_not_pass(n_edges):
+    edges, values = np.arange(float(n_edges)), np.r_[np.arange(-1, 301, 0.5), -np.inf, np.inf, np.nan]
+    assert Bins([edges.tolist()], [0]).assign(values[:, None])[0].tolist() == np.searchsorted(edges, values).tolist()
