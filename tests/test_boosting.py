@@ -185,3 +185,12 @@ def test_tasks_send_no_sums_of_bins_without_rows(spark, bundled, monkeypatch):
     rows = prepare(spark, planted_applicants(600), WEIGHTED_BOOSTING)
     rows.fit(WEIGHTED_BOOSTING, {"n_estimators": 1, "max_depth": 8})
     assert len(sent) == 8 and all((sums.real > 0).all() for sums in sent)
+
+
+def test_a_shallow_model_sits_out_the_deeper_levels_and_equals_the_one_grown_alone(spark, bundled, passes):
+    rows = prepare(spark, planted_applicants(600), GRADIENT_BOOSTING)
+    candidates = [{"n_estimators": 3, "max_depth": 2, "subsample": 0.7}, {"n_estimators": 2, "max_depth": 3}]
+    together = dict(rows.fit_binned(GRADIENT_BOOSTING, candidates))[0]
+    assert [n_models for _, n_models in passes] == [2, 2, 1, 2, 2, 1, 1, 1]
+    alone = rows.fit(GRADIENT_BOOSTING, candidates[0])
+    assert_same_table(together.score_features(rows.examples.rows), alone.score_features(rows.examples.rows))
